@@ -121,3 +121,58 @@ CLEANING_STEPS = (
     (3, "positive_quantity", lambda: is_positive("quantity")),
     (4, "positive_price", lambda: is_positive("price")),
 )
+
+
+def steps_passed() -> Column:
+    """How many of the four filters, in order, a line passes before the first failure."""
+    return (
+        F.when(~is_complete(), F.lit(0))
+        .when(~is_not_cancelled(), F.lit(1))
+        .when(~is_positive("quantity"), F.lit(2))
+        .when(~is_positive("price"), F.lit(3))
+        .otherwise(F.lit(4))
+    )
+
+
+def cleaning_counts(lines: DataFrame, fences: dict) -> DataFrame:
+    """(step, name, rows, customers) for each cleaning step and the two capping counts.
+
+    Steps 0-4 count the lines left after each filter in order; steps 5 and 6
+    count clean lines whose quantity or price the fences change.  Lines first
+    combine per customer (map-side), so the distinct-customer counts need no
+    second distinct pass and a dominant customer costs one row per task.
+    """
+    q, p = fences["quantity"], fences["price"]
+    staged = lines.select(
+        "customer_id",
+        steps_passed().alias("stage"),
+        F.col("quantity"),
+        F.col("price"),
+    )
+    clean = F.col("stage") == 4
+    q_capped = clean & ((F.col("quantity") < F.lit(q.lower)) | (F.col("quantity") > F.lit(q.upper)))
+    p_capped = clean & ((F.col("price") < F.lit(p.lower)) | (F.col("price") > F.lit(p.upper)))
+    conditions = [F.col("stage") >= k for k in range(5)] + [q_capped, p_capped]
+    per_customer = staged.groupBy("customer_id").agg(
+        *[F.count_if(cond).alias(f"c{k}") for k, cond in enumerate(conditions)]
+    )
+    totals = per_customer.agg(
+        *[F.sum(f"c{k}").alias(f"rows{k}") for k in range(7)],
+        *[
+            F.count_if(F.col("customer_id").isNotNull() & (F.col(f"c{k}") > 0)).alias(f"cust{k}")
+            for k in range(7)
+        ],
+    )
+    names = [name for _, name, _ in CLEANING_STEPS] + ["quantity_capped", "price_capped"]
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(k).cast("int").alias("step"),
+                F.lit(name).alias("name"),
+                F.coalesce(F.col(f"rows{k}"), F.lit(0)).cast("bigint").alias("rows"),
+                F.col(f"cust{k}").cast("bigint").alias("customers"),
+            )
+            for k, name in enumerate(names)
+        ]
+    )
+    return totals.select(F.inline(rows))

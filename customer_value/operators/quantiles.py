@@ -41,17 +41,28 @@ def _valid(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def value_weights(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+def named_columns(columns: Sequence[str] | dict[str, Column]) -> dict[str, Column]:
+    """Column names, or a mapping of output names to expressions, as a mapping."""
+    if isinstance(columns, dict):
+        return dict(columns)
+    return {c: F.col(c) for c in columns}
+
+
+def value_weights(
+    df: DataFrame, columns: Sequence[str] | dict[str, Column], weight: str | None = None
+) -> DataFrame:
     """(name, v, w): distinct non-null, non-NaN values per column with their row counts.
 
-    ``weight`` names an optional column of row multiplicities (default 1).
+    ``columns`` are names or a mapping of names to expressions (an expression
+    that is null for a row leaves that row out).  ``weight`` names an
+    optional column of row multiplicities (default 1).
     """
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     pairs = F.explode(
         F.array(
             *[
-                F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v"), w.alias("w"))
-                for c in columns
+                F.struct(F.lit(name).alias("name"), expr.cast("double").alias("v"), w.alias("w"))
+                for name, expr in named_columns(columns).items()
             ]
         )
     )
@@ -180,7 +191,7 @@ def interpolate(lo: float, hi: float, frac: float) -> float:
 
 def exact_quantiles(
     df: DataFrame,
-    columns: Sequence[str],
+    columns: Sequence[str] | dict[str, Column],
     probs: Sequence[float],
     weight: str | None = None,
     max_group: int = DEFAULT_MAX_GROUP,
@@ -191,7 +202,7 @@ def exact_quantiles(
     Nulls and NaN are ignored; a column without values gives None.  Returns a
     small driver-side dict; see :func:`quantile_frame` for a DataFrame.
     """
-    spark = df.sparkSession
+    names = list(named_columns(columns))
     weights = value_weights(df, columns, weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         totals = {
@@ -199,7 +210,7 @@ def exact_quantiles(
             for r in weights.groupBy("name").agg(F.sum("w").alias("n")).collect()
         }
         ranks: dict[str, set[int]] = {}
-        for c in columns:
+        for c in names:
             n = totals.get(c, 0)
             if n:
                 for p in probs:
@@ -208,9 +219,8 @@ def exact_quantiles(
         stats = order_statistics(weights, ranks, max_group, fanout)
     finally:
         weights.unpersist()
-    del spark
     out: dict[str, list[float | None]] = {}
-    for c in columns:
+    for c in names:
         n = totals.get(c, 0)
         vals: list[float | None] = []
         for p in probs:
@@ -225,15 +235,24 @@ def exact_quantiles(
 
 
 def approx_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = APPROX_ACCURACY
+    df: DataFrame,
+    columns: Sequence[str] | dict[str, Column],
+    probs: Sequence[float],
+    accuracy: int = APPROX_ACCURACY,
 ) -> dict[str, list[float | None]]:
     """``percentile_approx`` of each column in one pass; rank error <= n/accuracy."""
+    named = named_columns(columns)
     aggs = [
-        F.percentile_approx(F.when(_valid(F.col(c)), F.col(c).cast("double")), list(probs), accuracy).alias(c)
-        for c in columns
+        F.percentile_approx(F.when(_valid(e.cast("double")), e.cast("double")), list(probs), accuracy).alias(
+            f"q{i}"
+        )
+        for i, e in enumerate(named.values())
     ]
     row = df.agg(*aggs).first()
-    return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
+    return {
+        name: (list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs))
+        for i, name in enumerate(named)
+    }
 
 
 def quantile_frame(spark, values: dict[str, list[float | None]], probs: Sequence[float]) -> DataFrame:

@@ -1,0 +1,78 @@
+"""Versioned state tables for ``foreachBatch`` streaming jobs.
+
+Micro-batch ``k`` reads the state committed by the latest earlier batch,
+combines it with its own rows and writes version ``k`` of every state table,
+then a commit marker.  A batch replayed after a failure recomputes the same
+version from the same inputs, so replays are harmless; a restart resumes
+from the stream checkpoint and the latest committed version.  State lives in
+the shared folder given by the caller, never on one machine.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from customer_value.session import path_exists
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+class VersionedState:
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+        self.spark = spark
+        self.root = root
+        self.schemas = schemas
+
+    def _version_dir(self, version: int) -> str:
+        return os.path.join(self.root, f"v{version:012d}")
+
+    def _fs(self):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def committed_versions(self) -> list[int]:
+        if not path_exists(self.spark, self.root):
+            return []
+        path, fs = self._fs()
+        versions = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("v") and path_exists(
+                self.spark, os.path.join(self.root, name, COMMIT_MARKER)
+            ):
+                versions.append(int(name[1:]))
+        return sorted(versions)
+
+    def latest_before(self, version: int) -> int | None:
+        earlier = [v for v in self.committed_versions() if v < version]
+        return earlier[-1] if earlier else None
+
+    def read(self, version: int | None, name: str) -> DataFrame:
+        """A state table at ``version``; empty when there is no state yet."""
+        schema = self.schemas[name]
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(os.path.join(self._version_dir(version), name))
+
+    def write(self, version: int, tables: dict[str, DataFrame], commit: bool = True) -> None:
+        """Write state tables of ``version``; ``commit`` marks the version complete."""
+        base = self._version_dir(version)
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(os.path.join(base, name))
+        if commit:
+            self.commit(version)
+
+    def commit(self, version: int) -> None:
+        marker = os.path.join(self._version_dir(version), COMMIT_MARKER)
+        jvm = self.spark._jvm
+        mpath = jvm.org.apache.hadoop.fs.Path(marker)
+        fs = mpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        fs.create(mpath, True).close()
+
+    def latest(self) -> int | None:
+        versions = self.committed_versions()
+        return versions[-1] if versions else None
