@@ -30,7 +30,7 @@ from customer_value.operators.optimize import StagedProjection, evaluate_points,
 from customer_value.session import reliable_checkpoint
 
 SERIES_EPS = 1e-17
-MAX_UNROLLED_TERMS = 256
+MAX_UNROLLED_TERMS = 96
 MAX_SERIES_TERMS = 100_000
 
 
@@ -213,15 +213,50 @@ def expected_purchases(
     return alive * (c * g - F.exp(F.lit(p.a - 1.0) * log1mz) * total)
 
 
+def _expected_from_parts(alive: Column, c: Column, z: Column, p: PurchaseParams, n: int) -> Column:
+    u = p.a + p.b - 1.0 - p.r
+    log1mz = F.log1p(-z)
+    if abs(p.a - 1.0) < 1e-12:
+        g = -log1mz
+    else:
+        g = -F.expm1(F.lit(p.a - 1.0) * log1mz) / F.lit(p.a - 1.0)
+    return alive * (c * g - F.exp(F.lit(p.a - 1.0) * log1mz) * _series_sum(u, p.a, c, z, n))
+
+
 def with_expected_purchases(
     summary: DataFrame, horizons: dict[str, float], p: PurchaseParams
 ) -> DataFrame:
-    """Add one expected-purchases column per named horizon (weeks)."""
-    cols = {
-        name: expected_purchases(F.col("frequency"), F.col("recency"), F.col("tenure"), t, p)
-        for name, t in horizons.items()
-    }
-    return summary.withColumns(cols)
+    """Add one expected-purchases column per named horizon (weeks).
+
+    Staged projections: alive, c and each horizon's z become columns first,
+    so the long series refers to plain columns and the generated code stays
+    small however many terms it needs.
+    """
+    if any(t < 0 for t in horizons.values()):
+        raise ValueError("horizons must be >= 0")
+    x = _x(F.col("frequency"))
+    staged = summary.withColumns(
+        {
+            "_ep_alive": probability_alive(F.col("frequency"), F.col("recency"), F.col("tenure"), p),
+            "_ep_c": F.lit(p.a + p.b - 1.0) + x,
+        }
+    )
+    positive = {name: t for name, t in horizons.items() if t > 0}
+    staged = staged.withColumns(
+        {
+            f"_ep_z{i}": F.lit(float(t)) / (F.lit(p.alpha) + F.col("tenure") + F.lit(float(t)))
+            for i, t in enumerate(positive.values())
+        }
+    )
+    n = series_terms(p, max(positive.values())) if positive else 1
+    cols = {}
+    for i, name in enumerate(positive):
+        cols[name] = _expected_from_parts(F.col("_ep_alive"), F.col("_ep_c"), F.col(f"_ep_z{i}"), p, n)
+    for name, t in horizons.items():
+        if t == 0:
+            cols[name] = F.lit(0.0)
+    temp = ["_ep_alive", "_ep_c", *[f"_ep_z{i}" for i in range(len(positive))]]
+    return staged.withColumns(cols).drop(*temp)
 
 
 def purchase_log_likelihood(summary: DataFrame, p: PurchaseParams) -> DataFrame:
@@ -295,27 +330,21 @@ def count_terms(xs: np.ndarray, ns: np.ndarray, r: float, alpha: float, a: float
     return total, grad
 
 
-def _validate_summary(summary: DataFrame) -> tuple[int, float]:
-    row = summary.agg(
-        F.count("*").alias("n"),
-        F.max("tenure").alias("s"),
-        F.count_if(
-            F.col("recency").isNull()
-            | F.col("tenure").isNull()
-            | (F.col("recency") < 0)
-            | (F.col("recency") > F.col("tenure"))
-        ).alias("bad_times"),
-        F.count_if(F.col("frequency").isNull() | (F.col("frequency") < 0)).alias("bad_freq"),
-    ).first()
-    if row["n"] == 0:
+def _check_histogram(histogram) -> tuple[int, float]:
+    """Customer count and largest tenure from the per-x statistics; raise on bad input."""
+    n = int(sum(h["n"] for h in histogram))
+    if n == 0:
         raise ValueError("cannot fit the purchase model on an empty summary")
-    if row["bad_times"]:
-        raise ValueError(f"{row['bad_times']} customers do not satisfy 0 <= recency <= tenure")
-    if row["bad_freq"]:
-        raise ValueError(f"{row['bad_freq']} customers have no valid frequency")
-    if not row["s"] or row["s"] <= 0:
+    bad_times = int(sum(h["bad"] for h in histogram))
+    if bad_times:
+        raise ValueError(f"{bad_times} customers do not satisfy 0 <= recency <= tenure")
+    bad_freq = int(sum(h["n"] for h in histogram if h["x"] is None or h["x"] < 0))
+    if bad_freq:
+        raise ValueError(f"{bad_freq} customers have no valid frequency")
+    s = max((h["s"] for h in histogram if h["s"] is not None), default=None)
+    if not s or s <= 0:
         raise ValueError("all tenures are zero; the purchase model cannot be fitted")
-    return row["n"], float(row["s"])
+    return n, float(s)
 
 
 def fit_purchase_model(
@@ -338,15 +367,24 @@ def fit_purchase_model(
     on x alone; they are summed over the small histogram of x (one row per
     distinct purchase count), so the per-customer expressions stay small.
     """
-    n, s = _validate_summary(summary)
-    compact = reliable_checkpoint(
+    stored = reliable_checkpoint(
         summary.groupBy(
-            F.col("frequency").cast("double").alias("x"),
-            (F.col("recency") / F.lit(s)).alias("tx"),
-            (F.col("tenure") / F.lit(s)).alias("t_age"),
+            F.col("frequency").cast("double").alias("x"), F.col("recency"), F.col("tenure")
         ).agg(F.count("*").cast("double").alias("w"))
     )
-    histogram = compact.groupBy("x").agg(F.sum("w").alias("n")).collect()
+    bad_times = (
+        F.col("recency").isNull() | F.col("tenure").isNull()
+        | (F.col("recency") < 0) | (F.col("recency") > F.col("tenure"))
+    )
+    histogram = stored.groupBy("x").agg(
+        F.sum("w").alias("n"),
+        F.max("tenure").alias("s"),
+        F.sum(F.when(bad_times, F.col("w")).otherwise(0.0)).alias("bad"),
+    ).collect()
+    n, s = _check_histogram(histogram)
+    compact = stored.select(
+        "x", (F.col("recency") / F.lit(s)).alias("tx"), (F.col("tenure") / F.lit(s)).alias("t_age"), "w"
+    )
     xs = np.array([h["x"] for h in histogram], dtype=float)
     ns = np.array([h["n"] for h in histogram], dtype=float)
     names = ("r", "alpha", "a", "b")

@@ -105,22 +105,29 @@ def order_statistics(
     ranks: dict[str, Iterable[int]],
     max_group: int = DEFAULT_MAX_GROUP,
     fanout: int = DEFAULT_FANOUT,
+    distinct_counts: dict[str, int] | None = None,
 ) -> dict[tuple[str, int], float]:
     """Exact ``rank``-th smallest value (0-based, counting weights) per column.
 
-    ``weights`` is a (name, v, w) table as built by :func:`value_weights`.
+    ``weights`` is a (name, v, w) table as built by :func:`value_weights`;
+    ``distinct_counts`` (rows per name), when known, saves the first count.
     """
     # Open brackets: (name, lo, hi, base rank, wanted ranks)
     pending = [
         (name, -math.inf, math.inf, 0, sorted(set(rs))) for name, rs in ranks.items() if rs
     ]
     found: dict[tuple[str, int], float] = {}
+    first = True
     while pending:
         spec = [(b[0], b[1], b[2]) for b in pending]
         tagged = weights.withColumn("bid", _bracket_id(spec)).where(F.col("bid").isNotNull())
-        sizes = {
-            r["bid"]: r["d"] for r in tagged.groupBy("bid").agg(F.count("*").alias("d")).collect()
-        }
+        if first and distinct_counts is not None:
+            sizes = {i: distinct_counts.get(b[0], 0) for i, b in enumerate(pending)}
+        else:
+            sizes = {
+                r["bid"]: r["d"] for r in tagged.groupBy("bid").agg(F.count("*").alias("d")).collect()
+            }
+        first = False
         small = [i for i in range(len(pending)) if sizes.get(i, 0) <= max_group]
         large = [i for i in range(len(pending)) if sizes.get(i, 0) > max_group]
 
@@ -205,10 +212,9 @@ def exact_quantiles(
     names = list(named_columns(columns))
     weights = value_weights(df, columns, weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        totals = {
-            r["name"]: r["n"]
-            for r in weights.groupBy("name").agg(F.sum("w").alias("n")).collect()
-        }
+        counted = weights.groupBy("name").agg(F.sum("w").alias("n"), F.count("*").alias("d")).collect()
+        totals = {r["name"]: r["n"] for r in counted}
+        distinct = {r["name"]: r["d"] for r in counted}
         ranks: dict[str, set[int]] = {}
         for c in names:
             n = totals.get(c, 0)
@@ -216,7 +222,7 @@ def exact_quantiles(
                 for p in probs:
                     h = (n - 1) * float(p)
                     ranks.setdefault(c, set()).update({math.floor(h), math.ceil(h)})
-        stats = order_statistics(weights, ranks, max_group, fanout)
+        stats = order_statistics(weights, ranks, max_group, fanout, distinct)
     finally:
         weights.unpersist()
     out: dict[str, list[float | None]] = {}

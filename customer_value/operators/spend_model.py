@@ -136,32 +136,33 @@ def fit_spend_model(
     checkpointed (x, m, count) table; the rest comes from sums fixed before
     the fit and from the histogram of x.
     """
-    check = summary.agg(
-        F.count("*").alias("n"),
-        F.count_if(
-            F.col("monetary").isNull() | F.isnan("monetary") | (F.col("monetary") <= 0)
-        ).alias("bad_m"),
-        F.count_if(F.col("frequency").isNull() | (F.col("frequency") <= 0)).alias("bad_x"),
-    ).first()
-    n = check["n"]
-    if n == 0:
-        raise ValueError("cannot fit the spend model on an empty summary")
-    if check["bad_m"]:
-        raise ValueError(f"{check['bad_m']} customers have monetary <= 0")
-    if check["bad_x"]:
-        raise ValueError(f"{check['bad_x']} customers have no purchases")
     compact = reliable_checkpoint(
         summary.groupBy(
             F.col("frequency").cast("double").alias("x"), F.col("monetary").alias("m")
         ).agg(F.count("*").cast("double").alias("w"))
     )
-
-    fixed = compact.agg(
-        F.sum(F.col("w") * F.col("x") * F.log("m")).alias("xlm"),
-        F.sum(F.col("w") * F.log("m")).alias("lm"),
-        F.sum(F.col("w") * F.col("x") * F.log("x")).alias("xlx"),
-    ).first()
-    histogram = compact.groupBy("x").agg(F.sum("w").alias("n")).collect()
+    bad_m = F.col("m").isNull() | F.isnan("m") | (F.col("m") <= 0)
+    safe_m = F.when(bad_m, F.lit(1.0)).otherwise(F.col("m"))
+    histogram = compact.groupBy("x").agg(
+        F.sum("w").alias("n"),
+        F.sum(F.when(bad_m, F.col("w")).otherwise(0.0)).alias("bad_m"),
+        F.sum(F.col("w") * F.col("x") * F.log(safe_m)).alias("xlm"),
+        F.sum(F.col("w") * F.log(safe_m)).alias("lm"),
+    ).collect()
+    n = int(sum(h["n"] for h in histogram))
+    if n == 0:
+        raise ValueError("cannot fit the spend model on an empty summary")
+    bad = int(sum(h["bad_m"] for h in histogram))
+    if bad:
+        raise ValueError(f"{bad} customers have monetary <= 0")
+    bad_x = int(sum(h["n"] for h in histogram if h["x"] is None or h["x"] <= 0))
+    if bad_x:
+        raise ValueError(f"{bad_x} customers have no purchases")
+    fixed = {
+        "xlm": sum(h["xlm"] for h in histogram),
+        "lm": sum(h["lm"] for h in histogram),
+        "xlx": sum(h["n"] * h["x"] * math.log(h["x"]) for h in histogram),
+    }
     xs = np.array([h["x"] for h in histogram], dtype=float)
     ns = np.array([h["n"] for h in histogram], dtype=float)
     lg = np.vectorize(math.lgamma)

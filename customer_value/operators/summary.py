@@ -91,10 +91,21 @@ def repeat_customers(lines: DataFrame, min_frequency: int = MIN_FREQUENCY) -> Da
     return counts.where(F.col("frequency") >= min_frequency)
 
 
-def latest_purchase_guard(history: DataFrame, as_of) -> None:
-    """Raise when any kept line is dated after ``as_of``: tenure would go negative."""
-    last = history.agg(F.max("last_ts").alias("m")).first()["m"]
+def latest_purchase_guard(history: DataFrame, as_of, min_frequency: int = MIN_FREQUENCY) -> int:
+    """Check a customer history before scoring; returns the number of repeat customers.
+
+    Raises when any kept line is dated after ``as_of`` (tenure would go
+    negative) or when no customer has ``min_frequency`` invoices.  One
+    aggregate over the history does both checks.
+    """
+    row = history.agg(
+        F.max("last_ts").alias("last"),
+        F.count_if(F.col("frequency") >= min_frequency).alias("repeat"),
+    ).first()
     limit = as_timestamp(as_of)
-    if last is not None and last > limit:
-        raise ValueError(f"purchases dated {last} fall after the analysis date {limit}")
+    if row["last"] is not None and row["last"] > limit:
+        raise ValueError(f"purchases dated {row['last']} fall after the analysis date {limit}")
+    if not row["repeat"]:
+        raise ValueError(f"no customer has {min_frequency} or more invoices")
+    return int(row["repeat"])
 

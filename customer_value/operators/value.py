@@ -19,7 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from customer_value.operators.purchase_model import PurchaseParams, expected_purchases, series_terms
+from customer_value.operators.purchase_model import (
+    PurchaseParams,
+    expected_purchases,
+    series_terms,
+    with_expected_purchases,
+)
 from customer_value.operators.quantiles import approx_quantiles, exact_quantiles
 from customer_value.operators.spend_model import SpendParams, expected_spend
 
@@ -66,20 +71,19 @@ def with_lifetime_value(
     weeks_per_month: float = WEEKS_PER_MONTH,
     name: str = "clv",
 ) -> DataFrame:
-    return summary.withColumn(
-        name,
-        lifetime_value(
-            F.col("frequency"),
-            F.col("recency"),
-            F.col("tenure"),
-            F.col("monetary"),
-            purchase,
-            spend,
-            months,
-            discount_rate,
-            weeks_per_month,
-        ),
-    )
+    """Add lifetime value ``name``, computing each month's forecast as its own column."""
+    if months < 1:
+        raise ValueError("months must be at least 1")
+    horizons = {f"_lv_e{k}": k * weeks_per_month for k in range(1, months + 1)}
+    staged = with_expected_purchases(summary, horizons, purchase)
+    total: Column = F.lit(0.0)
+    previous: Column = F.lit(0.0)
+    for k in range(1, months + 1):
+        current = F.col(f"_lv_e{k}")
+        total = total + (current - previous) / F.lit((1.0 + discount_rate) ** k)
+        previous = current
+    value = expected_spend(F.col("frequency"), F.col("monetary"), spend) * total
+    return staged.withColumn(name, value).drop(*horizons)
 
 
 def segment_edges(scored: DataFrame, column: str = "clv") -> tuple[float, float, float]:

@@ -254,3 +254,23 @@ SELECT CAST(ns.n AS INTEGER) AS n,
        (SELECT count(*) FROM summary WHERE frequency = ns.n) AS actual,
        coalesce((SELECT sum(pr) FROM prob WHERE prob.n = ns.n), 0.0) AS modelled
 FROM ns"""
+
+# Lines whose invoice time is over 7 days before the latest invoice time of any
+# line received strictly earlier are late; the rest that pass cleaning count.
+DAILY_REVENUE_SQL = """
+WITH seen AS (
+  SELECT *, max(invoice_ts) OVER (ORDER BY epoch_us(received_at)
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM invoice_lines),
+on_time AS (
+  SELECT * EXCLUDE (latest_before) FROM seen
+  WHERE NOT coalesce(invoice_ts < latest_before - INTERVAL 7 DAY, false)),
+kept AS (
+  SELECT * FROM on_time
+  WHERE invoice IS NOT NULL AND stock_code IS NOT NULL AND description IS NOT NULL
+    AND quantity IS NOT NULL AND NOT isnan(quantity) AND invoice_ts IS NOT NULL
+    AND price IS NOT NULL AND NOT isnan(price) AND customer_id IS NOT NULL AND country IS NOT NULL
+    AND NOT contains(invoice, 'C') AND quantity > 0 AND price > 0)
+SELECT CAST(invoice_ts AS DATE) AS day, count(*) AS lines, count(DISTINCT invoice) AS invoices,
+       sum(quantity * price) AS revenue
+FROM kept GROUP BY 1"""

@@ -8,8 +8,8 @@ Stages and where they cross a boundary:
 3. Refuse purchases after the analysis date.
 4. Fit the purchase and spend models on the repeat customers (one aggregate
    per optimiser step).
-5. Forecast, value and segment as projections over the checkpointed history;
-   the segment edges are one more small quantile job.
+5. Forecast and value as one projection, checkpointed so the forecasts are
+   computed once; the segment edges are one more small quantile job over it.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from customer_value.operators.purchase_model import (
     DEFAULT_PURCHASE_PARAMS,
     PurchaseFit,
     PurchaseParams,
-    expected_purchases,
     fit_purchase_model,
+    with_expected_purchases,
 )
 from customer_value.operators.spend_model import (
     DEFAULT_SPEND_PARAMS,
@@ -43,8 +43,8 @@ from customer_value.operators.summary import (
 from customer_value.operators.value import (
     MONTHLY_DISCOUNT_RATE,
     WEEKS_PER_MONTH,
-    lifetime_value,
     value_segments,
+    with_lifetime_value,
 )
 from customer_value.session import reliable_checkpoint
 
@@ -88,10 +88,7 @@ def checkpointed_summary(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """
     history = reliable_checkpoint(customer_history(prepared_lines(lines)))
     latest_purchase_guard(history, as_of)
-    summary = summary_from_history(history, as_of)
-    if summary.isEmpty():
-        raise ValueError("no customer has two or more invoices")
-    return summary
+    return summary_from_history(history, as_of)
 
 
 def score_summary(
@@ -102,12 +99,12 @@ def score_summary(
     discount_rate: float = MONTHLY_DISCOUNT_RATE,
     weeks_per_month: float = WEEKS_PER_MONTH,
 ) -> DataFrame:
-    """Forecasts, expected spend and lifetime value as one projection."""
-    f, r, t, m = (F.col(c) for c in ("frequency", "recency", "tenure", "monetary"))
-    cols = {name: expected_purchases(f, r, t, weeks, purchase) for name, weeks in PURCHASE_HORIZONS.items()}
-    cols["expected_average_profit"] = expected_spend(f, m, spend)
-    cols["clv"] = lifetime_value(f, r, t, m, purchase, spend, months, discount_rate, weeks_per_month)
-    return summary.withColumns(cols)
+    """Forecasts, expected spend and lifetime value, staged over a few projections."""
+    forecasts = with_expected_purchases(summary, PURCHASE_HORIZONS, purchase)
+    valued = with_lifetime_value(forecasts, purchase, spend, months, discount_rate, weeks_per_month)
+    return valued.withColumn(
+        "expected_average_profit", expected_spend(F.col("frequency"), F.col("monetary"), spend)
+    )
 
 
 def score_with_parameters(
@@ -119,7 +116,8 @@ def score_with_parameters(
 ) -> DataFrame:
     """Score every repeat customer with given model parameters."""
     summary = checkpointed_summary(lines, as_of)
-    return value_segments(score_summary(summary, purchase, spend, months)).select(*SCORE_COLUMNS)
+    scored = reliable_checkpoint(score_summary(summary, purchase, spend, months))
+    return value_segments(scored).select(*SCORE_COLUMNS)
 
 
 def score_customers(
@@ -135,6 +133,6 @@ def score_customers(
     summary = checkpointed_summary(lines, as_of)
     purchase_fit = fit_purchase_model(summary, purchase_penalty)
     spend_fit = fit_spend_model(summary, spend_penalty)
-    scored = score_summary(summary, purchase_fit.params, spend_fit.params, months)
+    scored = reliable_checkpoint(score_summary(summary, purchase_fit.params, spend_fit.params, months))
     scores = value_segments(scored).select(*SCORE_COLUMNS)
     return ScoringResult(scores, purchase_fit, spend_fit)
