@@ -14,11 +14,13 @@ import datetime as dt
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +60,11 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 SERIAL_EPOCH = dt.datetime(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
+# The parser needs only the standard library and pandas, so its functions are
+# sent to executors by value: parsing works whether or not this package is
+# installed on the executors' Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _column_index(letters: str) -> int:
     n = 0
