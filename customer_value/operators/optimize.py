@@ -45,18 +45,24 @@ def evaluate_points(
 ) -> list:
     """Aggregate ``sums`` over ``data`` at every parameter point, in one pass.
 
-    The points travel as a small table (one row per point, so its size is the
-    batch size, never the data size) joined to every data row through a
-    broadcast hash join on a constant key.  The parameters are therefore
-    data, not literals: every pass runs the same generated code.  Returns
-    one row of sums per point, in order.
+    The batch of points (a line search's trial steps and their neighbours,
+    a few dozen at most, never growing with the data) is one array literal;
+    ``inline`` pairs each data row with each point inside the same task, with
+    no join and no exchange before the aggregate.  An array literal is passed
+    to generated code by reference, so every pass reuses the same compiled
+    code.  Returns one row of sums per point, in order.
     """
-    spark = data.sparkSession
-    rows = [(1, i, *[float(v) for v in p]) for i, p in enumerate(points)]
-    schema = "param_key int, point_id int, " + ", ".join(f"param_{k} double" for k in names)
-    table = spark.createDataFrame(rows, schema)
-    joined = data.withColumn("param_key", F.lit(1)).join(F.broadcast(table), "param_key")
-    result = terms(joined).groupBy("point_id").agg(*sums).collect()
+    batch = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("point_id"),
+                *[F.lit(float(v)).alias(f"param_{k}") for k, v in zip(names, p)],
+            )
+            for i, p in enumerate(points)
+        ]
+    )
+    expanded = data.select("*", F.inline(batch))
+    result = terms(expanded).groupBy("point_id").agg(*sums).collect()
     by_id = {r["point_id"]: r for r in result}
     return [by_id[i] for i in range(len(points))]
 
