@@ -43,8 +43,18 @@ def is_not_cancelled() -> Column:
 
 def is_positive(name: str) -> Column:
     """True for a number above zero; null and NaN are false."""
+    return F.coalesce(_positive_filter(name), F.lit(False))
+
+
+def _positive_filter(name: str) -> Column:
+    """``is_positive`` for a filter, where a null outcome already drops the row.
+
+    Without the ``coalesce`` wrapper the comparison reaches the Parquet scan
+    as a pushed filter, so row groups whose values are all non-positive are
+    skipped.
+    """
     c = F.col(name)
-    return F.coalesce((c > 0) & ~F.isnan(c), F.lit(False))
+    return (c > 0) & ~F.isnan(c)
 
 
 def drop_incomplete(lines: DataFrame) -> DataFrame:
@@ -56,15 +66,16 @@ def drop_cancelled(lines: DataFrame) -> DataFrame:
 
 
 def positive_quantity(lines: DataFrame) -> DataFrame:
-    return lines.where(is_positive("quantity"))
+    return lines.where(_positive_filter("quantity"))
 
 
 def positive_price(lines: DataFrame) -> DataFrame:
-    return lines.where(is_positive("price"))
+    return lines.where(_positive_filter("price"))
 
 
 def is_clean() -> Column:
-    return is_complete() & is_not_cancelled() & is_positive("quantity") & is_positive("price")
+    """The four filters as one predicate, for ``where``: a null outcome drops the line."""
+    return is_complete() & is_not_cancelled() & _positive_filter("quantity") & _positive_filter("price")
 
 
 def clean_transactions(lines: DataFrame) -> DataFrame:
