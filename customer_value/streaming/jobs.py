@@ -192,28 +192,38 @@ def mark_late(batch: DataFrame, carried_max, allowance: dt.timedelta = LATE_ALLO
     """Add ``late``: the line's invoice time is more than ``allowance`` before the
     greatest invoice time among lines received strictly earlier.
 
-    ``carried_max`` is that maximum over earlier batches.  Within the batch the
-    running maximum is computed per hour of received_at (a window partitioned
-    by hour) and combined with the maxima of earlier hours, so no window spans
-    the whole batch.
+    ``carried_max`` is that maximum over earlier batches.  The running maximum
+    depends only on the receive time, so lines first collapse to one row per
+    distinct received_at (an aggregate that combines map-side, so a burst of
+    lines received together costs one row).  Over those rows the maximum is
+    taken per hour of received_at (a window partitioned by hour) and combined
+    with the maxima of earlier hours, so no window spans the whole batch and
+    none sorts lines.  The result joins back to the lines on received_at.
     """
     micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("received_at"))
-    hour = F.date_trunc("hour", F.col("received_at"))
-    rows = batch.withColumn("_recv", micros).withColumn("_hour", hour)
-    in_hour = Window.partitionBy("_hour").orderBy("_recv").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_prefix", F.max("invoice_ts").over(in_hour))
-    hourly = rows.groupBy("_hour").agg(F.max("invoice_ts").alias("_hour_max"))
+    rows = batch.withColumn("_recv", micros)
+    times = (
+        rows.groupBy("_recv")
+        .agg(F.max("invoice_ts").alias("_at_max"))
+        .withColumn("_hour", F.floor(F.col("_recv") / F.lit(3_600_000_000)))
+    )
+    in_hour = Window.partitionBy("_hour").orderBy("_recv").rowsBetween(Window.unboundedPreceding, -1)
+    times = times.withColumn("_prefix", F.max("_at_max").over(in_hour))
+    hourly = times.groupBy("_hour").agg(F.max("_at_max").alias("_hour_max"))
     # One row per hour of the batch: a small table, ordered on one task.
     earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hourly = hourly.withColumn("_before", F.max("_hour_max").over(earlier)).select("_hour", "_before")
-    rows = rows.join(F.broadcast(hourly), "_hour")
     carried = ts_literal(carried_max) if carried_max is not None else F.lit(None).cast("timestamp_ntz")
-    seen = F.greatest(carried, F.col("_before"), F.col("_prefix"))
+    seen = (
+        times.join(F.broadcast(hourly), "_hour")
+        .select("_recv", F.greatest(carried, F.col("_before"), F.col("_prefix")).alias("_seen"))
+    )
+    rows = rows.join(seen, rows["_recv"].eqNullSafe(seen["_recv"])).drop(seen["_recv"])
     late = F.coalesce(
-        F.col("invoice_ts") < seen - F.make_dt_interval(F.lit(allowance.days)),
+        F.col("invoice_ts") < F.col("_seen") - F.make_dt_interval(F.lit(allowance.days)),
         F.lit(False),
     )
-    return rows.withColumn("late", late).drop("_recv", "_hour", "_prefix", "_before")
+    return rows.withColumn("late", late).drop("_recv", "_seen")
 
 
 def daily_revenue_from_state(days: DataFrame) -> DataFrame:
