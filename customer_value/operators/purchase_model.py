@@ -213,14 +213,38 @@ def expected_purchases(
     return alive * (c * g - F.exp(F.lit(p.a - 1.0) * log1mz) * total)
 
 
-def _expected_from_parts(alive: Column, c: Column, z: Column, p: PurchaseParams, n: int) -> Column:
+def _sql_double(value: float) -> str:
+    """A Spark SQL double literal that reads back as exactly ``value``."""
+    return f"({float(value)!r}D)".replace("e", "E")
+
+
+def _series_sum_of_columns(u: float, a: float, c_name: str, z_name: str, n: int) -> Column:
+    """:func:`_series_sum` over the columns ``c_name`` and ``z_name``, as one SQL expression.
+
+    The unrolled series has a few hundred operators.  Parsing it from one
+    string is a single call into the JVM, where building it from Column
+    objects costs a call per operator; the expression tree is the same.
+    """
+    if n > MAX_UNROLLED_TERMS:
+        return _series_sum(u, a, F.col(c_name), F.col(z_name), n)
+    z, c = f"`{z_name}`", f"`{c_name}`"
+    inner = "1.0D"
+    for j in range(n - 1, 0, -1):
+        ratio = _sql_double((u + j) * (a + j - 1.0) / (j + 1.0))
+        inner = f"(1.0D + {ratio} * {z} / ({c} + {_sql_double(j)}) * {inner})"
+    return F.expr(f"{_sql_double(u)} * {z} * {inner}")
+
+
+def _expected_from_parts(alive: Column, c_name: str, z_name: str, p: PurchaseParams, n: int) -> Column:
     u = p.a + p.b - 1.0 - p.r
+    c, z = F.col(c_name), F.col(z_name)
     log1mz = F.log1p(-z)
     if abs(p.a - 1.0) < 1e-12:
         g = -log1mz
     else:
         g = -F.expm1(F.lit(p.a - 1.0) * log1mz) / F.lit(p.a - 1.0)
-    return alive * (c * g - F.exp(F.lit(p.a - 1.0) * log1mz) * _series_sum(u, p.a, c, z, n))
+    series = _series_sum_of_columns(u, p.a, c_name, z_name, n)
+    return alive * (c * g - F.exp(F.lit(p.a - 1.0) * log1mz) * series)
 
 
 def with_expected_purchases(
@@ -251,7 +275,7 @@ def with_expected_purchases(
     n = series_terms(p, max(positive.values())) if positive else 1
     cols = {}
     for i, name in enumerate(positive):
-        cols[name] = _expected_from_parts(F.col("_ep_alive"), F.col("_ep_c"), F.col(f"_ep_z{i}"), p, n)
+        cols[name] = _expected_from_parts(F.col("_ep_alive"), "_ep_c", f"_ep_z{i}", p, n)
     for name, t in horizons.items():
         if t == 0:
             cols[name] = F.lit(0.0)
