@@ -220,3 +220,33 @@ def test_scores_csv_round_trip(spark, folder_name):
     direct = model_jobs.score_with_fixed_parameters_job(spark, folder)
     assert written.dtypes == direct.dtypes
     assert_same_rows(written.collect(), direct.collect(), rel=1e-12, key_columns=1)
+
+
+def test_holdout_error_summary_aggregates_the_checks(spark):
+    from customer_value.plans import holdout
+
+    checks = holdout.holdout_purchase_check_job(spark, _folder("sf0.01")).collect()
+    summary = holdout.holdout_error_summary_job(spark, _folder("sf0.01")).collect()
+    assert len(summary) == 1
+    got = summary[0]
+    diffs = [r["predicted"] - r["actual"] for r in checks]
+    assert got["customers"] == len(checks)
+    assert got["actual_total"] == sum(r["actual"] for r in checks)
+    assert math.isclose(got["predicted_total"], sum(r["predicted"] for r in checks), rel_tol=1e-9)
+    assert math.isclose(got["mean_absolute_error"], sum(abs(d) for d in diffs) / len(diffs), rel_tol=1e-9)
+    assert math.isclose(got["rmse"], math.sqrt(sum(d * d for d in diffs) / len(diffs)), rel_tol=1e-9)
+
+
+def test_segment_forecasts_add_up_to_the_company_totals(spark):
+    folder = _folder("sf0.01")
+    scores = model_jobs.score_with_fixed_parameters_job(spark, folder).collect()
+    by_segment = {r["segment"]: r for r in model_jobs.forecast_by_segment_job(spark, folder).collect()}
+    totals = {r["t_weeks"]: r for r in model_jobs.total_expected_purchases_job(spark, folder).collect()}
+    for segment, row in by_segment.items():
+        members = [s for s in scores if s["segment"] == segment]
+        assert row["customers"] == len(members)
+        assert math.isclose(row["clv"], sum(s["clv"] for s in members), rel_tol=1e-9)
+    for t, column in ((1, "expected_purc_1_week"), (4, "expected_purc_1_month"), (12, "expected_purc_3_month")):
+        assert totals[t]["customers"] == len(scores)
+        assert math.isclose(sum(r[column] for r in by_segment.values()), totals[t]["expected_purchases"], rel_tol=1e-9)
+        assert math.isclose(totals[t]["expected_purchases"], sum(s[column] for s in scores), rel_tol=1e-9)
