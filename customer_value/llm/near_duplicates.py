@@ -231,3 +231,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, perc
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents table and the one document of each that training keeps."""
     return near_duplicate_groups(read_table(spark, folder, DOCUMENTS))
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The documents without those that resemble one with a smaller id, with all their columns."""
+    dropped = near_duplicate_groups(documents).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_doc_id"))
+    return documents.join(dropped, documents["doc_id"] == F.col("dropped_doc_id"), "left_anti")
