@@ -169,7 +169,7 @@ def benchmark_overlaps(
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that show no benchmark item, with all their columns."""
     leaked = benchmark_overlaps(documents, benchmark).select(F.col("text_hash").alias("leaked_text_hash")).distinct()
-    return documents.join(leaked, F.xxhash64(documents["text"]) == F.col("leaked_text_hash"), "left_anti")
+    return documents.join(leaked, F.xxhash64(documents["text"]) == leaked["leaked_text_hash"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

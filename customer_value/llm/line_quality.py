@@ -16,6 +16,7 @@ from functools import lru_cache
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,9 +188,7 @@ def good_documents(documents: DataFrame, model: QualityModel, threshold: float =
     """The documents whose text scores at least ``threshold``, with all their columns; null texts are judged as empty."""
 
     @F.pandas_udf("double")
-    def quality(parts: Iterator) -> Iterator:
-        import pandas as pd
-
+    def quality(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
             whole = texts.fillna("").tolist()
             yield pd.Series(np.concatenate([model.scores(whole[k : k + 1000]) for k in range(0, len(whole), 1000)] or [np.empty(0)]))

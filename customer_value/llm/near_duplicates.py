@@ -236,4 +236,4 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents without those that resemble one with a smaller id, with all their columns."""
     dropped = near_duplicate_groups(documents).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_doc_id"))
-    return documents.join(dropped, documents["doc_id"] == F.col("dropped_doc_id"), "left_anti")
+    return documents.join(dropped, documents["doc_id"] == dropped["dropped_doc_id"], "left_anti")

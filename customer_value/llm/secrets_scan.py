@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,7 +156,7 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
     """The documents with secrets replaced in ``text``; other columns stay, but ``n_chars`` follows the text."""
 
     @F.pandas_udf("string")
-    def clean(parts: Iterator) -> Iterator:
+    def clean(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
             yield texts.map(redacted, na_action="ignore")
 
