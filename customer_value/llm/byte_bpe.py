@@ -20,8 +20,12 @@ import numpy as np
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 MAX_PIECES = 800_000
-BLOCK_PIECES = 512
-_SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
+SPACE_SYMBOL = "Ġ"
+#: Marks the piece that opens a text; any other begins with a line feed or follows a space.
+OPENING = "\v"
+#: Marks that can follow a word in its piece; an apostrophe would take letters with it.
+WORD_ENDS = ".,;:!?#$%&*|()<>/\"-"
+_TWO_SPACES = re.compile(r"\s\s")
 _PIECE_START = re.compile(r" (?=\S)")
 
 
@@ -30,6 +34,13 @@ def default_tokenizer(name: str = DEFAULT_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
+
+
 class PieceIndex(dict):
     """Numbers pieces in order of first appearance and lists the new ones."""
 
@@ -44,10 +55,23 @@ class PieceIndex(dict):
 
 
 def split_pieces(text: str) -> list[str]:
-    """The text's pieces: the first as it is, each later one without its leading space."""
-    if _SPACE_BEFORE_SPACE.search(text):
-        return _PIECE_START.split(text)
-    return text.split(" ")
+    """The text's pieces: the opening one with its mark, each later one without its leading space.
+
+    Unless white space stands in a row, a line feed starts a piece too.
+    """
+    if _TWO_SPACES.search(text):
+        pieces = _PIECE_START.split(text)
+    else:
+        pieces = text.replace("\n", " \n").split(" ")
+    pieces[0] = OPENING + pieces[0]
+    return pieces
+
+
+def piece_text(piece: str) -> str:
+    """What a piece stands for in its text."""
+    if piece[:1] == OPENING:
+        return piece[1:]
+    return piece if piece[:1] == "\n" else " " + piece
 
 
 class ByteBpeEncoder:
@@ -68,13 +92,14 @@ class ByteBpeEncoder:
         )
         self.added = [t["content"] for t in config.get("added_tokens", [])]
         vocabulary = self.tokenizer.get_vocab()
-        self.opens_piece = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        for token, number in vocabulary.items():
-            self.opens_piece[number] = token.startswith("Ġ")  # the byte-level sign for a space
+        self.vocabulary_size = max(vocabulary.values(), default=0) + 1
+        self.symbols = dict(enumerate(byte_symbols()))
+        self.ends: dict[str, list[int]] = {}
         self.forget()
 
     def forget(self) -> None:
         self.pieces = PieceIndex()
+        self.ends.clear()
         self.ids = np.empty(1 << 20, dtype=np.uint32)
         self.used = 0
         self.begin = np.empty(1 << 18, dtype=np.int64)
@@ -94,9 +119,7 @@ class ByteBpeEncoder:
         words: list[str] = []
         ends = np.empty(len(texts), dtype=np.int64)
         for i, text in enumerate(texts):
-            pieces = split_pieces(text)
-            pieces[0] = "\n" + pieces[0]  # marks an opening piece: no later one starts with white space
-            words += pieces
+            words += split_pieces(text)
             ends[i] = len(words)
         numbers = np.fromiter(map(self.pieces.__getitem__, words), np.int64, len(words))
         self._learn()
@@ -120,25 +143,46 @@ class ByteBpeEncoder:
         return np.concatenate(parts), np.array([len(p) for p in parts], dtype=np.int64)
 
     def _learn(self) -> None:
-        """Encode the pieces met for the first time and keep their ids."""
+        """Encode the pieces met for the first time and keep their ids.
+
+        Most pieces are a word with marks behind it. Such a word is one unit of
+        merging, so it goes straight to the library's model, or is taken from a
+        piece that has it with another ending; the rest take the library's
+        whole path.
+        """
         new, self.pieces.new = self.pieces.new, []
         if not new:
             return
         first = len(self.pieces) - len(new)
-        inner = [i for i, p in enumerate(new) if not p.startswith("\n") and " " not in p]
-        blocks = [inner[k : k + BLOCK_PIECES] for k in range(0, len(inner), BLOCK_PIECES)]
-        lengths = np.zeros(len(new), dtype=np.int64)
-        begins = np.zeros(len(new), dtype=np.int64)
-        joined = ["".join([" " + new[i] for i in block]) for block in blocks]
-        for block, e in zip(blocks, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.asarray(e.ids, dtype=np.uint32)
-            starts = np.flatnonzero(self.opens_piece[ids])
-            begins[block] = starts + self._store(ids)
-            lengths[block] = np.diff(starts, append=len(ids))
-        done = set(inner)
-        single = [i for i in range(len(new)) if i not in done]
-        texts = [new[i][1:] if new[i].startswith("\n") else " " + new[i] for i in single]
-        for i, e in zip(single, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        tokenize, known = self.tokenizer.model.tokenize, self.pieces.get
+        lengths, found, rest = [0] * len(new), [], []
+        for i, piece in enumerate(new):
+            bare = piece.rstrip(WORD_ENDS)
+            spaced = bare[:1] != OPENING and bare[:1] != "\n"
+            word = bare if spaced else bare[1:]
+            if not word.isalpha():
+                rest.append(i)
+                continue
+            before = len(found)
+            for end in ("", ",", "."):
+                number = known(bare + end, first)
+                if number < first:
+                    at, size = int(self.begin[number]), int(self.length[number]) - len(end)
+                    found += self.ids[at : at + size].tolist()
+                    break
+            else:
+                if bare[:1] == "\n":
+                    found += self._end_ids("\n")
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(self.symbols)
+                found += [t.id for t in tokenize(SPACE_SYMBOL + word if spaced else word)]
+            if len(bare) < len(piece):
+                found += self._end_ids(piece[len(bare) :])
+            lengths[i] = len(found) - before
+        lengths = np.array(lengths, dtype=np.int64)
+        begins = np.cumsum(lengths) - lengths + self._store(np.array(found, dtype=np.uint32))
+        texts = [piece_text(new[i]) for i in rest]
+        for i, e in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.asarray(e.ids, dtype=np.uint32)
             begins[i], lengths[i] = self._store(ids), len(ids)
         while len(self.begin) < len(self.pieces):
@@ -147,6 +191,11 @@ class ByteBpeEncoder:
         self.begin[first : len(self.pieces)] = begins
         self.length[first : len(self.pieces)] = lengths
 
+    def _end_ids(self, marks: str) -> list[int]:
+        if marks not in self.ends:
+            self.ends[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        return self.ends[marks]
+
     def _store(self, ids: np.ndarray) -> int:
         at = self.used
         while at + len(ids) > len(self.ids):

@@ -47,8 +47,12 @@ def frequent_pairs(a: np.ndarray, b: np.ndarray, barrier: int, least: int) -> tu
 
     Counts by hash bucket first, so that only pairs of full buckets are sorted.
     """
-    bucket = (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA77)) >> np.uint32(32 - BUCKET_BITS)
-    bucket[(a == barrier) | (b == barrier)] = 1 << BUCKET_BITS
+    bucket = a * np.uint32(0x9E3779B1)
+    bucket += b
+    bucket *= np.uint32(0x85EBCA77)
+    bucket >>= np.uint32(32 - BUCKET_BITS)
+    closed = np.flatnonzero(b == barrier)
+    bucket[closed] = bucket[np.minimum(closed + 1, len(bucket) - 1)] = 1 << BUCKET_BITS
     counts = np.bincount(bucket, minlength=(1 << BUCKET_BITS) + 1)
     counts[-1] = 0
     floor = max(least, int(counts.max(initial=0)) // SPREAD)
@@ -174,7 +178,7 @@ def write_token_shards(
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        vocabulary = max(len(encode.opens_piece), end_id + 1)
+        vocabulary = max(encode.vocabulary_size, end_id + 1)
         part, shard, held = TaskContext.get().partitionId(), 0, []
         schema = pa.schema(
             [("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()), ("terminals", pa.int64()), ("width", pa.int32())]

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from customer_value.llm.byte_bpe import default_tokenizer, split_pieces
+from customer_value.llm.byte_bpe import byte_symbols, default_tokenizer, piece_text, split_pieces
 from customer_value.llm.tables import DOCUMENTS, read_table
 
 TOKEN_LIMIT = 512
@@ -28,18 +28,8 @@ MAX_WORDS = 2_000_000
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
-
-
 class MergeCounter(dict):
-    """Token counts by text piece, worked out when a piece is first asked for.
-
-    A piece that starts with a line feed opens a text; any other follows a space.
-    """
+    """Token counts by text piece, worked out when a piece is first asked for."""
 
     def __init__(self, path: str) -> None:
         super().__init__()
@@ -53,8 +43,7 @@ class MergeCounter(dict):
         self.added = regex.compile("|".join(added)) if added else None
 
     def __missing__(self, piece: str) -> int:
-        text = piece[1:] if piece.startswith("\n") else " " + piece
-        count = self[piece] = sum(map(self.merged_length, self.words.findall(text)))
+        count = self[piece] = sum(map(self.merged_length, self.words.findall(piece_text(piece))))
         return count
 
     def merged_length(self, word: str) -> int:
@@ -100,9 +89,7 @@ class MergeCounter(dict):
         return len(parts) - 1 + sum(map(self._count_plain, parts))
 
     def _count_plain(self, text: str) -> int:
-        pieces = split_pieces(text)
-        pieces[0] = "\n" + pieces[0]
-        return sum(map(self.__getitem__, pieces))
+        return sum(map(self.__getitem__, split_pieces(text)))
 
 
 @lru_cache(maxsize=2)
