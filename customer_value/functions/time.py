@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
+EPOCH = "1970-01-01 00:00:00"
 
 
 def as_timestamp(value: dt.datetime | str) -> dt.datetime:
@@ -32,9 +32,17 @@ def ts_literal(value: dt.datetime | str) -> Column:
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole elapsed days from ``start`` to ``end`` as BIGINT, floored.
 
-    Integer arithmetic throughout: the microsecond difference minus its
-    non-negative remainder is an exact multiple of a day.
+    The difference of two TIMESTAMP_NTZ values is an exact interval, whatever
+    the session's time zone and its clock changes.
     """
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    day = F.lit(MICROS_PER_DAY)
-    return ((micros - F.pmod(micros, day)) / day).cast("bigint")
+    elapsed = end - start
+    days = F.extract(F.lit("DAY"), elapsed)
+    return (days - F.when(F.make_dt_interval(days.cast("int")) > elapsed, 1).otherwise(0)).cast("bigint")
+
+
+def epoch_micros(moment: Column) -> Column:
+    """Microseconds from 1970 to a TIMESTAMP_NTZ, free of time zones."""
+    elapsed = moment - F.lit(EPOCH).cast("timestamp_ntz")
+    part = {unit: F.extract(F.lit(unit), elapsed) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    minutes = (part["DAY"].cast("bigint") * 24 + part["HOUR"]) * 60 + part["MINUTE"]
+    return minutes * 60_000_000 + (part["SECOND"] * 1_000_000).cast("bigint")

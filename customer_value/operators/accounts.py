@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from customer_value.functions.time import epoch_micros
 from customer_value.session import path_exists
 
 from customer_value.sources.ledger import ACCOUNT_UPDATE_SCHEMA
@@ -52,9 +53,7 @@ def current_channel(updates: DataFrame) -> DataFrame:
     microseconds since an epoch, channel-is-null, channel), so the choice is
     one ``min`` per customer.
     """
-    micros = F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("updated_at")
-    )
+    micros = epoch_micros(F.col("updated_at"))
     channel = normalised_channel(F.col("channel"))
     key = F.struct((-micros).alias("order"), channel.isNull().alias("missing"), channel.alias("channel"))
     best = updates.where(F.col("updated_at").isNotNull()).groupBy("customer_id").agg(F.min(key).alias("best"))

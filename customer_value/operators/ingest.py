@@ -12,9 +12,10 @@ touches (partition pruning), whatever the ledger's size.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,7 @@ from customer_value.sources.ledger import INVOICE_LINE_SCHEMA, LINE_COLUMNS
 
 LINE_KEY = [c for c in LINE_COLUMNS if c != "received_at"]
 MONTH = "invoice_month"
+LOG = logging.getLogger(__name__)
 
 
 @dataclass
@@ -48,6 +50,11 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.date_format(F.col("invoice_ts"), "yyyy-MM"))
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    """Rows with their month, dealt out so that a task writes few months and a large month has several tasks."""
+    return _with_month(df).hint("rebalance", MONTH)
+
+
 LEDGER_TABLE_SCHEMA = T.StructType([*INVOICE_LINE_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
 
 
@@ -65,11 +72,12 @@ def ingest_invoice_feed(lines: DataFrame, path: str) -> tuple[DataFrame, IngestR
 
     Returns a reader over the table and counts of rows read and written.
     """
-    spark = lines.sparkSession
-    rows_read = lines.count()
-    _with_month(drop_copies(lines)).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
-    ledger = read_ledger(spark, path)
-    return ledger, IngestReport(rows_read, ledger.count())
+    read, written = Observation(), Observation()
+    fresh = drop_copies(lines.observe(read, F.count(F.lit(1)).alias("n"))).observe(written, F.count(F.lit(1)).alias("n"))
+    _by_month(fresh).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+    report = IngestReport(read.get["n"], written.get["n"])
+    LOG.info("ledger %s: %d rows read, %d copies dropped", path, report.rows_read, report.copies_dropped)
+    return read_ledger(lines.sparkSession, path), report
 
 
 def merge_invoice_batch(batch: DataFrame, path: str) -> DataFrame:
@@ -89,5 +97,5 @@ def merge_invoice_batch(batch: DataFrame, path: str) -> DataFrame:
         held = stored.where(F.col(MONTH).isin(known_months) | (F.col(MONTH).isNull() if None in months else F.lit(False)))
         cond = [fresh[c].eqNullSafe(held[c]) for c in [MONTH, *LINE_KEY]]
         fresh = fresh.join(held, cond, "left_anti")
-    fresh.write.mode("append").partitionBy(MONTH).parquet(path)
+    fresh.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(path)
     return read_ledger(spark, path)

@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+FLAT_STEPS = 6
+
+
 class StagedProjection:
     """A fixed sequence of projections, built once and applied to many inputs.
 
@@ -101,7 +104,9 @@ def minimize_newton(
     ``fun_grads`` maps a batch of points (rows) to their objective values
     and gradients.  Each pass evaluates every trial step together with its
     coordinate neighbours at distance ``fd_step``, so an accepted point
-    arrives with its Hessian.  ``max_step`` caps the step length, which keeps
+    arrives with its Hessian.  When the objective stays flat over
+    ``FLAT_STEPS`` steps while the gradient does not vanish, a parameter is
+    running towards zero or infinity: the search ends unconverged.  ``max_step`` caps the step length, which keeps
     a fit on data without an interior optimum from running away.
     """
     x = np.asarray(x0, dtype=float)
@@ -126,6 +131,7 @@ def minimize_newton(
     passes = 1
     f, g, h = batch([x])[0]
     converged = False
+    flat_steps = 0
     it = 0
     for it in range(1, max_iter + 1):
         if not (np.isfinite(f) and np.all(np.isfinite(g))):
@@ -155,9 +161,13 @@ def minimize_newton(
             break
         s, f_new, g_new, h_new = accepted
         x = x + s * d
+        flat_steps = flat_steps + 1 if abs(f - f_new) <= 1e-10 * max(1.0, abs(f)) else 0
         flat = abs(f - f_new) <= 1e-15 * max(1.0, abs(f))
         f, g, h = f_new, g_new, h_new
         if flat and np.max(np.abs(g)) < 1e-7:
             converged = True
             break
+        if flat_steps >= FLAT_STEPS:
+            converged = bool(np.max(np.abs(g)) < 1e-7)
+            break
     return OptimumResult(x, float(f), g, it, passes, converged)

@@ -31,7 +31,6 @@ from customer_value.session import reliable_checkpoint
 
 SERIES_EPS = 1e-17
 MAX_UNROLLED_TERMS = 96
-MAX_SERIES_TERMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -144,14 +143,13 @@ def series_terms(p: PurchaseParams, max_t: float, min_frequency: float = 0.0) ->
     term = abs(u) * z
     total = term
     j = 1
-    while j < MAX_SERIES_TERMS:
+    while True:
         ratio = z * abs(u + j) * abs(p.a + j - 1.0) / ((c + j) * (j + 1.0))
         term *= ratio
         total += term
         j += 1
         if ratio < 1.0 and term <= SERIES_EPS * max(1.0, total) and term * ratio / (1.0 - ratio) <= SERIES_EPS * max(1.0, total):
             return j
-    raise ValueError(f"expected-purchase series needs more than {MAX_SERIES_TERMS} terms")
 
 
 def _series_sum(u: float, a: float, c: Column, z: Column, n: int) -> Column:

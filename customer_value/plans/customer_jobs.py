@@ -16,6 +16,7 @@ from customer_value.operators.summary import (
     repeat_customers,
 )
 from customer_value.plans.inputs import invoice_lines
+from customer_value.session import reliable_checkpoint
 
 
 def _measures(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -58,7 +59,7 @@ def repeat_customers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_profile_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    summary = customer_summary(invoice_lines(spark, folder), as_of)
+    summary = reliable_checkpoint(customer_summary(invoice_lines(spark, folder), as_of))
     return profiling.profile(summary, ["recency", "tenure", "frequency", "monetary"])
 
 
@@ -89,7 +90,7 @@ def formula_lifetime_value_job(spark: SparkSession, folder: str, margin: float =
     The churn rate is the share of customers with a single invoice: one
     global aggregate whose scalar enters the per-customer projection.
     """
-    measures = _measures(spark, folder).select("customer_id", "frequency", "monetary")
+    measures = reliable_checkpoint(_measures(spark, folder).select("customer_id", "frequency", "monetary"))
     totals = measures.agg(F.count("*").alias("n"), F.count_if(F.col("frequency") == 1).alias("once")).first()
     churn = (totals["once"] / totals["n"]) if totals["n"] else None
     churn_col = F.lit(churn).cast("double")

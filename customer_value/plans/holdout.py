@@ -1,4 +1,4 @@
-"""Out-of-sample checks of the purchase model.
+"""Out-of-sample checks of the purchase and spend models.
 
 History before a cutoff gives a calibration summary (cleaning, fences and
 capping on those lines alone); the purchases each customer makes between the
@@ -17,8 +17,18 @@ from pyspark.sql import functions as F
 from customer_value.functions.time import as_timestamp, ts_literal
 from customer_value.operators.cleaning import clean_transactions
 from customer_value.operators.purchase_model import expected_purchases, fit_purchase_model
-from customer_value.operators.summary import DEFAULT_AS_OF, SUMMARY_COLUMNS, customer_summary
+from customer_value.operators.outliers import cap_outliers, outlier_fences
+from customer_value.operators.spend_model import expected_spend, fit_spend_model
+from customer_value.operators.summary import (
+    DEFAULT_AS_OF,
+    SUMMARY_COLUMNS,
+    customer_history,
+    customer_summary,
+    line_total,
+    summary_from_history,
+)
 from customer_value.plans.inputs import invoice_lines
+from customer_value.plans.scoring import warn_if_unconverged
 from customer_value.session import reliable_checkpoint
 
 DEFAULT_CUTOFF = dt.datetime(2011, 6, 1)
@@ -55,6 +65,7 @@ def holdout_purchase_check(
     """Per calibration customer: forecast purchases over the holdout weeks and actual ones."""
     split = reliable_checkpoint(calibration_holdout_split(lines, cutoff, as_of))
     fit = fit_purchase_model(split.select(*SUMMARY_COLUMNS), penalty)
+    warn_if_unconverged(purchase=fit)
     weeks = holdout_weeks(cutoff, as_of)
     predicted = expected_purchases(F.col("frequency"), F.col("recency"), F.col("tenure"), weeks, fit.params)
     return split.select(
@@ -76,13 +87,54 @@ def holdout_error_summary(checks: DataFrame) -> DataFrame:
     )
 
 
-def calibration_holdout_split_job(spark: SparkSession, folder: str) -> DataFrame:
-    return calibration_holdout_split(invoice_lines(spark, folder))
+def holdout_spend_check(
+    lines: DataFrame, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF, penalty: float = 0.01
+) -> DataFrame:
+    """Expected spend per purchase against each customer's mean order value after the cutoff.
 
+    The spend model is fitted on the history before ``cutoff``. Later lines are
+    capped at the fences of that history, so both sides measure the same thing.
+    Customers without a purchase in the holdout are left out.
+    """
+    before = clean_transactions(lines.where(F.col("invoice_ts") < ts_literal(cutoff)))
+    fences = outlier_fences(before)
+    calibration = reliable_checkpoint(
+        summary_from_history(customer_history(line_total(cap_outliers(before, fences))), cutoff)
+    )
+    fit = fit_spend_model(calibration, penalty)
+    warn_if_unconverged(spend=fit)
+    after = clean_transactions(lines).where(
+        (F.col("invoice_ts") >= ts_literal(cutoff)) & (F.col("invoice_ts") < ts_literal(as_of))
+    )
+    orders = customer_history(line_total(cap_outliers(after, fences)))
+    actual = orders.select(
+        "customer_id",
+        F.col("frequency").alias("holdout_purchases"),
+        (F.col("total_spend") / F.col("frequency")).alias("actual"),
+    )
+    predicted = expected_spend(F.col("frequency"), F.col("monetary"), fit.params)
+    return calibration.select("customer_id", "frequency", "monetary", predicted.alias("predicted")).join(actual, "customer_id")
 
-def holdout_purchase_check_job(spark: SparkSession, folder: str) -> DataFrame:
-    return holdout_purchase_check(invoice_lines(spark, folder))
 
+def calibration_holdout_split_job(
+    spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    return calibration_holdout_split(invoice_lines(spark, folder), cutoff, as_of)
 
-def holdout_error_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return holdout_error_summary(holdout_purchase_check(invoice_lines(spark, folder)))
+
+def holdout_purchase_check_job(
+    spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    return holdout_purchase_check(invoice_lines(spark, folder), cutoff, as_of)
+
+
+def holdout_error_summary_job(
+    spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    return holdout_error_summary(holdout_purchase_check(invoice_lines(spark, folder), cutoff, as_of))
+
+
+def holdout_spend_check_job(
+    spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    return holdout_spend_check(invoice_lines(spark, folder), cutoff, as_of)

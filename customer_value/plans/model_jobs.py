@@ -28,7 +28,7 @@ from customer_value.plans.scoring import (
     score_with_parameters,
 )
 from customer_value.operators.accounts import current_channel
-from customer_value.session import work_path
+from customer_value.session import reliable_checkpoint, work_path
 from customer_value.sources.scores_csv import read_scores_csv, write_scores_csv
 
 SCORED_MEASURES = [c for c in SCORE_COLUMNS if c not in ("customer_id", "segment")]
@@ -39,55 +39,55 @@ def _summary(spark, folder, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def purchase_log_likelihood_job(
-    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS
+    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    return purchase_model.purchase_log_likelihood(_summary(spark, folder), params)
+    return purchase_model.purchase_log_likelihood(_summary(spark, folder, as_of), params)
 
 
 def spend_log_likelihood_job(
-    spark: SparkSession, folder: str, params: SpendParams = DEFAULT_SPEND_PARAMS
+    spark: SparkSession, folder: str, params: SpendParams = DEFAULT_SPEND_PARAMS, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    return spend_model.spend_log_likelihood(_summary(spark, folder), params)
+    return spend_model.spend_log_likelihood(_summary(spark, folder, as_of), params)
 
 
-def fit_purchase_model_job(spark: SparkSession, folder: str, penalty: float = 0.001) -> DataFrame:
-    summary = checkpointed_summary(invoice_lines(spark, folder))
+def fit_purchase_model_job(spark: SparkSession, folder: str, penalty: float = 0.001, as_of=DEFAULT_AS_OF) -> DataFrame:
+    summary = checkpointed_summary(invoice_lines(spark, folder), as_of)
     return purchase_model.fit_frame(spark, purchase_model.fit_purchase_model(summary, penalty))
 
 
-def fit_spend_model_job(spark: SparkSession, folder: str, penalty: float = 0.01) -> DataFrame:
-    summary = checkpointed_summary(invoice_lines(spark, folder))
+def fit_spend_model_job(spark: SparkSession, folder: str, penalty: float = 0.01, as_of=DEFAULT_AS_OF) -> DataFrame:
+    summary = checkpointed_summary(invoice_lines(spark, folder), as_of)
     return spend_model.fit_frame(spark, spend_model.fit_spend_model(summary, penalty))
 
 
 def expected_purchases_job(
-    spark: SparkSession, folder: str, t: float = 1.0, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS
+    spark: SparkSession, folder: str, t: float = 1.0, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    summary = _summary(spark, folder)
+    summary = _summary(spark, folder, as_of)
     e = purchase_model.expected_purchases(F.col("frequency"), F.col("recency"), F.col("tenure"), t, params)
     return summary.select("customer_id", e.alias("expected_purchases"))
 
 
 def probability_alive_job(
-    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS
+    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    summary = _summary(spark, folder)
+    summary = _summary(spark, folder, as_of)
     alive = purchase_model.probability_alive(F.col("frequency"), F.col("recency"), F.col("tenure"), params)
     return summary.select("customer_id", alive.alias("alive"))
 
 
 def purchase_horizons_job(
-    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS
+    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    return purchase_model.with_expected_purchases(_summary(spark, folder), PURCHASE_HORIZONS, params)
+    return purchase_model.with_expected_purchases(_summary(spark, folder, as_of), PURCHASE_HORIZONS, params)
 
 
 def total_expected_purchases_job(
-    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS
+    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """Company-wide expected purchases at 1, 4 and 12 weeks, in one aggregate."""
     horizons = {f"t{int(t)}": t for t in PURCHASE_HORIZONS.values()}
-    forecasts = purchase_model.with_expected_purchases(_summary(spark, folder), horizons, params)
+    forecasts = purchase_model.with_expected_purchases(_summary(spark, folder, as_of), horizons, params)
     totals = forecasts.agg(F.count("*").alias("n"), *[F.sum(k).alias(k) for k in horizons])
     rows = F.array(
         *[
@@ -103,15 +103,15 @@ def total_expected_purchases_job(
 
 
 def frequency_fit_table_job(
-    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS
+    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    return purchase_model.frequency_fit_table(_summary(spark, folder), params)
+    return purchase_model.frequency_fit_table(_summary(spark, folder, as_of), params)
 
 
 def expected_spend_job(
-    spark: SparkSession, folder: str, params: SpendParams = DEFAULT_SPEND_PARAMS
+    spark: SparkSession, folder: str, params: SpendParams = DEFAULT_SPEND_PARAMS, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    summary = _summary(spark, folder)
+    summary = _summary(spark, folder, as_of)
     spend = spend_model.expected_spend(F.col("frequency"), F.col("monetary"), params)
     return summary.select("customer_id", spend.alias("expected_average_profit"))
 
@@ -122,8 +122,9 @@ def lifetime_value_job(
     purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
     spend: SpendParams = DEFAULT_SPEND_PARAMS,
     months: int = 3,
+    as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
-    return with_lifetime_value(_summary(spark, folder), purchase, spend, months).select("customer_id", "clv")
+    return with_lifetime_value(_summary(spark, folder, as_of), purchase, spend, months).select("customer_id", "clv")
 
 
 def lifetime_value_horizons_job(
@@ -131,8 +132,9 @@ def lifetime_value_horizons_job(
     folder: str,
     purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
     spend: SpendParams = DEFAULT_SPEND_PARAMS,
+    as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
-    summary = _summary(spark, folder)
+    summary = _summary(spark, folder, as_of)
     for months in (1, 3, 6, 12):
         summary = with_lifetime_value(summary, purchase, spend, months, name=f"clv_{months}")
     return summary.select("customer_id", "clv_1", "clv_3", "clv_6", "clv_12")
@@ -144,12 +146,14 @@ def score_with_fixed_parameters_job(
     purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
     spend: SpendParams = DEFAULT_SPEND_PARAMS,
     months: int = 3,
+    as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
-    return score_with_parameters(invoice_lines(spark, folder), purchase, spend, DEFAULT_AS_OF, months)
+    return score_with_parameters(invoice_lines(spark, folder), purchase, spend, as_of, months)
 
 
-def value_segments_job(spark: SparkSession, folder: str) -> DataFrame:
-    return score_with_fixed_parameters_job(spark, folder).select("customer_id", "clv", "segment")
+def value_segments_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    scores = score_with_parameters(invoice_lines(spark, folder), as_of=as_of, refuse_later=False)
+    return scores.select("customer_id", "clv", "segment")
 
 
 def approx_value_segments_job(
@@ -158,30 +162,29 @@ def approx_value_segments_job(
     purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
     spend: SpendParams = DEFAULT_SPEND_PARAMS,
     months: int = 3,
+    as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Segments from ``percentile_approx`` edges: one pass, no exact selection."""
-    summary = checkpointed_summary(invoice_lines(spark, folder))
+    summary = checkpointed_summary(invoice_lines(spark, folder), as_of)
     valued = with_lifetime_value(summary, purchase, spend, months)
     edges = approx_segment_edges(valued)
     return valued.select("customer_id", "clv", segment_label(F.col("clv"), edges).alias("segment"))
 
 
-def attach_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+def attach_scores_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Left join of separately computed lifetime values onto the summary.
 
-    Both sides come out of an aggregation keyed by customer_id, so they are
-    already hash-partitioned on the join key and the join adds no exchange
-    beyond the aggregations themselves.
+    The summary is built once and read twice, as two stored tables would be.
     """
-    summary = _summary(spark, folder)
-    values = lifetime_value_job(spark, folder)
+    summary = reliable_checkpoint(_summary(spark, folder, as_of))
+    values = with_lifetime_value(summary, DEFAULT_PURCHASE_PARAMS, DEFAULT_SPEND_PARAMS).select("customer_id", "clv")
     return summary.join(values, "customer_id", "left")
 
 
 def top_expected_purchases_job(
-    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS, k: int = 10
+    spark: SparkSession, folder: str, params: PurchaseParams = DEFAULT_PURCHASE_PARAMS, k: int = 10, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    summary = _summary(spark, folder)
+    summary = _summary(spark, folder, as_of)
     parts = []
     for t in (1, 4):
         e = purchase_model.expected_purchases(F.col("frequency"), F.col("recency"), F.col("tenure"), float(t), params)

@@ -14,6 +14,7 @@ Stages and where they cross a boundary:
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -80,17 +81,31 @@ class ScoringResult:
     spend_fit: SpendFit | None
 
 
-def checkpointed_summary(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def checkpointed_summary(lines: DataFrame, as_of=DEFAULT_AS_OF, refuse_later: bool = False) -> DataFrame:
     """Repeat-customer summary from raw lines, read from a checkpointed history.
 
-    Raises when a kept line is dated after ``as_of`` or no customer has two
-    invoices.
+    With ``refuse_later``, raises when a kept line is dated after ``as_of`` or
+    no customer has two invoices.
     """
     history = reliable_checkpoint(customer_history(prepared_lines(lines)))
-    latest_purchase_guard(history, as_of)
+    if refuse_later:
+        latest_purchase_guard(history, as_of)
     return summary_from_history(history, as_of)
 
 
+class UnconvergedFit(UserWarning):
+    """A model is used whose fit did not reach a minimum."""
+
+
+def warn_if_unconverged(**fits: PurchaseFit | SpendFit) -> None:
+    """Warn for each fit that stopped without a minimum, as on customers who never leave."""
+    for name, fit in fits.items():
+        if not fit.converged:
+            warnings.warn(
+                f"the {name} model did not converge after {fit.iterations} steps: {fit.params}", UnconvergedFit, stacklevel=3
+            )
+
+
 def score_summary(
     summary: DataFrame,
     purchase: PurchaseParams,
@@ -113,9 +128,10 @@ def score_with_parameters(
     spend: SpendParams = DEFAULT_SPEND_PARAMS,
     as_of=DEFAULT_AS_OF,
     months: int = 3,
+    refuse_later: bool = True,
 ) -> DataFrame:
     """Score every repeat customer with given model parameters."""
-    summary = checkpointed_summary(lines, as_of)
+    summary = checkpointed_summary(lines, as_of, refuse_later)
     scored = reliable_checkpoint(score_summary(summary, purchase, spend, months))
     return value_segments(scored).select(*SCORE_COLUMNS)
 
@@ -130,9 +146,10 @@ def score_customers(
     """The whole scoring job, with both models fitted on the repeat customers."""
     if months < 1:
         raise ValueError("months must be at least 1")
-    summary = checkpointed_summary(lines, as_of)
+    summary = checkpointed_summary(lines, as_of, refuse_later=True)
     purchase_fit = fit_purchase_model(summary, purchase_penalty)
     spend_fit = fit_spend_model(summary, spend_penalty)
+    warn_if_unconverged(purchase=purchase_fit, spend=spend_fit)
     scored = reliable_checkpoint(score_summary(summary, purchase_fit.params, spend_fit.params, months))
     scores = value_segments(scored).select(*SCORE_COLUMNS)
     return ScoringResult(scores, purchase_fit, spend_fit)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 DEFAULT_SHEET = "Year 2010-2011"
 
-# Header cell text of each data column, mapped to the ledger column it fills.
+# Header cell text of each data column, in both published namings, and the ledger column it fills.
 HEADER_TO_COLUMN = {
     "Invoice": "invoice",
     "StockCode": "stock_code",
@@ -37,6 +37,9 @@ HEADER_TO_COLUMN = {
     "Price": "price",
     "Customer ID": "customer_id",
     "Country": "country",
+    "InvoiceNo": "invoice",
+    "UnitPrice": "price",
+    "CustomerID": "customer_id",
 }
 
 WORKBOOK_LINE_SCHEMA = T.StructType(
@@ -129,16 +132,19 @@ def sheet_rows(content: bytes, sheet: str) -> list[dict] | None:
     out = []
     for row in root.iter(f"{_MAIN}row"):
         cells = {}
+        at = -1
         for cell in row.iter(f"{_MAIN}c"):
             m = _CELL_REF.match(cell.get("r", ""))
-            if m:
-                cells[_column_index(m.group(1))] = _cell_value(cell, shared)
+            at = _column_index(m.group(1)) if m else at + 1  # a cell without a reference follows the one before
+            cells[at] = _cell_value(cell, shared)
         if header is None:
             header = {
                 i: HEADER_TO_COLUMN[str(v).strip()]
                 for i, (v, _) in cells.items()
                 if v is not None and str(v).strip() in HEADER_TO_COLUMN
             }
+            if missing := set(HEADER_TO_COLUMN.values()) - set(header.values()):
+                raise ValueError(f"sheet {sheet!r} lacks columns for {sorted(missing)}")
             continue
         record = {name: None for name in HEADER_TO_COLUMN.values()}
         for i, name in header.items():
@@ -166,20 +172,15 @@ def _convert(name: str, value, is_text: bool):
         return None if number is None else int(round(number))
     if name == "invoice_ts":
         if is_text:
-            try:
-                return dt.datetime.fromisoformat(value.strip())
-            except ValueError:
-                return None
+            return dt.datetime.fromisoformat(value.strip()) if value.strip() else None
         seconds = round(float(value) * 86400.0)
         return SERIAL_EPOCH + dt.timedelta(seconds=seconds)
     return value
 
 
 def _to_float(text: str):
-    try:
-        return float(text)
-    except ValueError:
-        return None
+    """The number that a text cell holds; blank is None, and any other text is an error, not a lost value."""
+    return float(text) if text.strip() else None
 
 
 def _parse_batches(sheet: str):

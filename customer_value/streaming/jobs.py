@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from customer_value.functions.time import ts_literal
+from customer_value.functions.time import epoch_micros, ts_literal
 from customer_value.operators.cleaning import clean_transactions
 from customer_value.operators.ingest import merge_invoice_batch, read_ledger
 from customer_value.operators.outliers import clamp, outlier_fences
@@ -184,15 +184,16 @@ DAY_STATE = T.StructType(
         T.StructField("revenue", T.DoubleType()),
     ]
 )
-MAX_STATE = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])
-EPOCH = "1970-01-01 00:00:00"
+MAX_STATE = T.StructType([T.StructField(c, T.TimestampNTZType()) for c in ("max_ts", "last_received", "max_before_last")])
 
 
-def mark_late(batch: DataFrame, carried_max, allowance: dt.timedelta = LATE_ALLOWANCE) -> DataFrame:
+def mark_late(batch: DataFrame, carried: tuple = (None, None, None), allowance: dt.timedelta = LATE_ALLOWANCE) -> DataFrame:
     """Add ``late``: the line's invoice time is more than ``allowance`` before the
     greatest invoice time among lines received strictly earlier.
 
-    ``carried_max`` is that maximum over earlier batches.  The running maximum
+    ``carried`` holds what earlier batches leave: the greatest invoice time,
+    the last receive time, and the greatest invoice time received before that.
+    Lines with one receive time may so be split over batches.  The running maximum
     depends only on the receive time, so lines first collapse to one row per
     distinct received_at (an aggregate that combines map-side, so a burst of
     lines received together costs one row).  Over those rows the maximum is
@@ -200,8 +201,7 @@ def mark_late(batch: DataFrame, carried_max, allowance: dt.timedelta = LATE_ALLO
     with the maxima of earlier hours, so no window spans the whole batch and
     none sorts lines.  The result joins back to the lines on received_at.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("received_at"))
-    rows = batch.withColumn("_recv", micros)
+    rows = batch.withColumn("_recv", epoch_micros(F.col("received_at")))
     times = (
         rows.groupBy("_recv")
         .agg(F.max("invoice_ts").alias("_at_max"))
@@ -213,19 +213,35 @@ def mark_late(batch: DataFrame, carried_max, allowance: dt.timedelta = LATE_ALLO
     # One row per hour of the batch: a small table, ordered on one task.
     earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hourly = hourly.withColumn("_before", F.max("_hour_max").over(earlier)).select("_hour", "_before")
-    carried = ts_literal(carried_max) if carried_max is not None else F.lit(None).cast("timestamp_ntz")
+    none = F.lit(None).cast("timestamp_ntz")
+    latest, last_received, before_last = (none if v is None else ts_literal(v) for v in carried)
+    same_time = F.coalesce(F.col("_recv") == epoch_micros(last_received), F.lit(False))
+    carried_max = F.when(same_time, before_last).otherwise(latest)
     seen = (
-        times.join(F.broadcast(hourly), "_hour")
-        .select("_recv", F.greatest(carried, F.col("_before"), F.col("_prefix")).alias("_seen"))
+        times.join(hourly, "_hour")
+        .select("_recv", F.greatest(carried_max, F.col("_before"), F.col("_prefix")).alias("_seen"))
     )
     rows = rows.join(seen, rows["_recv"].eqNullSafe(seen["_recv"])).drop(seen["_recv"])
     late = F.coalesce(
-        F.col("invoice_ts") < F.col("_seen") - F.make_dt_interval(F.lit(allowance.days)),
+        F.col("invoice_ts") < F.col("_seen") - F.lit(allowance),
         F.lit(False),
     )
     return rows.withColumn("late", late).drop("_recv", "_seen")
 
 
+def carry_on(batch: DataFrame, carried: tuple) -> tuple:
+    """What the next batch needs to know of all lines received so far; see :func:`mark_late`."""
+    latest, last_received, before_last = carried
+    batch_last = batch.agg(F.max("received_at")).first()[0]
+    if batch_last is None:
+        return carried
+    earlier = F.max(F.when(F.col("received_at") < ts_literal(batch_last), F.col("invoice_ts")))
+    batch_max, batch_earlier = batch.agg(F.max("invoice_ts"), earlier).first()
+    before = before_last if last_received == batch_last else latest
+    greatest = [max((v for v in pair if v is not None), default=None) for pair in ((latest, batch_max), (before, batch_earlier))]
+    return greatest[0], batch_last, greatest[1]
+
+
 def daily_revenue_from_state(days: DataFrame) -> DataFrame:
     return days.groupBy("day").agg(
         F.sum("lines").cast("bigint").alias("lines"),
@@ -243,7 +259,7 @@ def stream_daily_revenue(
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = state.latest_before(batch_id)
         carried_row = state.read(previous, "max").first() if previous is not None else None
-        carried = carried_row["max_ts"] if carried_row else None
+        carried = tuple(carried_row) if carried_row else (None, None, None)
         marked = mark_late(batch, carried)
         kept = clean_transactions(marked.where(~F.col("late")))
         per_invoice = kept.groupBy(F.to_date("invoice_ts").alias("day"), "invoice").agg(
@@ -254,12 +270,9 @@ def stream_daily_revenue(
             .groupBy("day", "invoice")
             .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
         )
-        batch_max = batch.agg(F.max("invoice_ts").alias("m")).first()["m"]
-        candidates = [v for v in (carried, batch_max) if v is not None]
-        new_max = max(candidates) if candidates else None
         state.write(
             batch_id,
-            {"days": days, "max": spark.createDataFrame([(new_max,)], MAX_STATE)},
+            {"days": days, "max": spark.createDataFrame([carry_on(batch, carried)], MAX_STATE)},
         )
 
     return _run(read_feed(spark, source), handle, checkpoint, available_now)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from customer_value.operators.purchase_model import PurchaseParams, expected_purchases
 from customer_value.operators.spend_model import SpendParams
-from customer_value.operators.value import lifetime_value
+from customer_value.operators.value import lifetime_value, value_segments
 from customer_value.plans import customer_jobs, model_jobs
 from customer_value.plans.model_jobs import DEFAULT_PURCHASE_PARAMS, DEFAULT_SPEND_PARAMS
 from tests.compare import assert_same_rows
@@ -192,8 +192,10 @@ def brute_segments(values):
     return out
 
 
-def test_segment_rule_on_the_documented_example(spark):
-    assert brute_segments([1, 2, 2, 2, 3, 4, 5, 6]) == ["D", "D", "D", "D", "B", "B", "A", "A"]
+def test_segment_rule_with_ties(spark):
+    values = [1, 2, 2, 2, 3, 4, 5, 6]
+    got = value_segments(spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "i int, clv double"))
+    assert [r["segment"] for r in got.orderBy("i").collect()] == ["D", "D", "D", "D", "B", "B", "A", "A"]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
