@@ -1,9 +1,9 @@
 """Toxicity scores from a lexicon that also catches misspelled terms, weighed by their context.
 
 The lexicon is learned from labelled documents: words far more frequent in
-toxic ones. It is kept as a trie. For each distinct word of a text, a
+toxic ones. It is kept as tries. For each distinct word of a text, a
 Levenshtein automaton (which accepts all strings within one edit) runs along
-the trie, so a word is compared with all terms at once. Words around a match
+them, so a word is compared with all terms in reach at once. Words around a match
 tell abuse from quotation: quotation marks and verbs of reporting near a term
 take it out of the direct matches, an address to the reader near it adds to
 them. A logistic model turns these sums into a probability.
@@ -12,9 +12,8 @@ them. A logistic model turns these sums into a probability.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,8 @@ from customer_value.llm.byte_bpe import text_slices
 from customer_value.llm.label_samples import held_out, labelled_texts
 from customer_value.llm.tables import DOCUMENTS, LABELS, read_table
 
-LEAST_DOCUMENTS = 4
+#: A term must appear between this many different pairs of words in toxic texts.
+LEAST_CONTEXTS = 4
 LEAST_WEIGHT = 2.0
 MAX_TERMS = 3000
 #: Shorter terms must be spelled right.
@@ -75,47 +75,57 @@ class LevenshteinAutomaton:
         return state.get(len(self.word))
 
 
-@dataclass
+def add_to_trie(trie: dict, letters: str, weight: float) -> None:
+    """Store the weight under ``None`` at the end of the letters' path."""
+    for letter in letters:
+        trie = trie.setdefault(letter, {})
+    trie[None] = max(weight, trie.get(None, weight))
+
+
+def within_one_edit(trie: dict, word: str) -> float | None:
+    """The largest weight among the trie's strings that the word's automaton accepts."""
+    automaton = LevenshteinAutomaton(word)
+    best, stack = None, [(trie, automaton.start())]
+    while stack:
+        node, state = stack.pop()
+        for letter, below in node.items():
+            if letter is None:
+                if automaton.accepted(state) is not None:
+                    best = max(best or 0.0, below)
+            elif after := automaton.step(state, letter):
+                stack.append((below, after))
+    return best
+
+
 class Lexicon:
-    """Terms with weights, in a trie; ``None`` as a key holds the weight where a term ends."""
-
-    terms: dict[str, float]
-    trie: dict = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        self.heads: set[str] = set()
-        self.tails: set[str] = set()
-        for term, weight in self.terms.items():
-            node = self.trie
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[None] = weight
+    """Terms with weights, kept as tries that an automaton can be run along.
+
+    One edit leaves the first or the second half of a term as it is. So terms
+    are filed under either half, with the rest in a trie (read backwards for
+    the second half), and the automaton only meets terms that share a half
+    with the word.
+    """
+
+    def __init__(self, terms: dict[str, float]) -> None:
+        self.terms = terms
+        self.heads: dict[str, dict] = {}
+        self.tails: dict[str, dict] = {}
+        for term, weight in terms.items():
             if len(term) >= LEAST_FUZZY_LENGTH:
-                self.heads.add(term[: len(term) // 2])
-                self.tails.add(term[len(term) // 2 :])
+                half = len(term) // 2
+                add_to_trie(self.heads.setdefault(term[:half], {}), term[half:], weight)
+                add_to_trie(self.tails.setdefault(term[half:], {}), term[:half][::-1], weight)
         self.head_lengths = sorted({len(h) for h in self.heads})
         self.tail_lengths = sorted({len(t) for t in self.tails})
 
     def match(self, word: str) -> tuple[float, bool] | None:
-        """Weight of the nearest term, and whether the word is spelled like it; None without a term in reach."""
+        """Weight of the best term in reach, and whether the word is spelled like it; None without one."""
         exact = self.terms.get(word)
         if exact is not None:
             return exact, True
-        # One edit leaves the first or the second half of a term as it is.
-        if len(word) < LEAST_FUZZY_LENGTH - 1 or not (
-            any(word[:n] in self.heads for n in self.head_lengths) or any(word[-n:] in self.tails for n in self.tail_lengths)
-        ):
-            return None
-        automaton = LevenshteinAutomaton(word)
-        best, stack = None, [(self.trie, automaton.start(), 0)]
-        while stack:
-            node, state, depth = stack.pop()
-            for letter, below in node.items():
-                if letter is None:
-                    if depth >= LEAST_FUZZY_LENGTH and automaton.accepted(state) is not None:
-                        best = max(best or 0.0, below)
-                elif after := automaton.step(state, letter):
-                    stack.append((below, after, depth + 1))
+        found = [within_one_edit(self.heads[word[:n]], word[n:]) for n in self.head_lengths if word[:n] in self.heads]
+        found += [within_one_edit(self.tails[word[-n:]], word[:-n][::-1]) for n in self.tail_lengths if word[-n:] in self.tails]
+        best = max((w for w in found if w is not None), default=None)
         return None if best is None else (best, False)
 
 
@@ -167,18 +177,27 @@ def text_features(text: str, matches: WordMatches) -> list[float]:
 
 
 def learn_lexicon(texts: list[str], toxic: list[int]) -> Lexicon:
-    """Words whose share of toxic documents exceeds that of clean ones by far, weighed by the log of the ratio."""
-    bad, good, n_bad = Counter(), Counter(), sum(toxic)
+    """Words far more frequent in toxic texts than in clean ones, weighed by the log of the ratio.
+
+    What counts is in how many different contexts (the words before and after)
+    a word appears, so a text with many copies counts like a single one.
+    """
+    numbers: dict[str, int] = {"": 0}
+    words, labels = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
     for text, label in zip(texts, toxic):
-        (bad if label else good).update({w.strip(EDGES).lower() for w in text.split()})
-    n_good = len(texts) - n_bad
-    weights = {
-        w: math.log((n + 0.5) / (n_bad + 1)) - math.log((good[w] + 0.5) / (n_good + 1))
-        for w, n in bad.items()
-        if n >= LEAST_DOCUMENTS and len(w) > 1
-    }
-    chosen = sorted((w for w, x in weights.items() if x >= LEAST_WEIGHT), key=lambda w: (-bad[w] * weights[w], w))
-    return Lexicon({w: weights[w] for w in chosen[:MAX_TERMS]})
+        found = [numbers.setdefault(w.strip(EDGES).lower(), len(numbers)) for w in text.split()]
+        words.append(np.array([*found, 0], dtype=np.int64))
+        labels.append(np.full(len(found) + 1, label))
+    word, label = np.concatenate(words), np.concatenate(labels)
+    context = (word * 1_000_003 + np.roll(word, 1)) * 1_000_003 + np.roll(word, -1)
+    _, first = np.unique(context * 2 + label, return_index=True)
+    count = np.bincount(word[first] * 2 + label[first], minlength=2 * len(numbers)).reshape(-1, 2)
+    count[0] = 0
+    good, bad = count.T
+    weight = np.log((bad + 0.5) / (bad.sum() + 1)) - np.log((good + 0.5) / (good.sum() + 1))
+    chosen = np.flatnonzero((bad >= LEAST_CONTEXTS) & (weight >= LEAST_WEIGHT))
+    chosen = set(chosen[np.argsort(-bad[chosen] * weight[chosen], kind="stable")][:MAX_TERMS].tolist())
+    return Lexicon({w: float(weight[k]) for w, k in numbers.items() if k in chosen and len(w) > 1})
 
 
 def fit_logistic(features: np.ndarray, label: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> np.ndarray:
