@@ -27,16 +27,19 @@ from customer_value.llm.tables import DOCUMENTS, LABELS, read_table
 from customer_value.llm.toxicity import fit_logistic
 
 THRESHOLD = 0.3
+#: Labelled documents to learn from; each gives all its lines.
+SAMPLE_DOCUMENTS = 3000
 ROUNDS = 150
 PENALTY = 2.0
 LOWER, UPPER, DIGIT, SPACE, MARK, SYMBOL, BREAK = range(7)
 OWN_FEATURES = 10
+GROUP_CHARACTERS = 1_000_000
 
 
 @lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
     """The class of each code point."""
-    classes = np.full(0x110000, SYMBOL, dtype=np.int64)
+    classes = np.full(0x110000, SYMBOL, dtype=np.uint8)
     for c in range(0x110000):
         letter = chr(c)
         if letter.isalpha():
@@ -62,7 +65,18 @@ def word_features(line: str, earlier: set[str]) -> tuple[float, float, float, fl
 
 
 def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of every line, its length in characters, and the number of lines of each text."""
+    """Features of every line, its length in characters, and the number of lines of each text.
+
+    Texts are taken a few at a time, about ``GROUP_CHARACTERS`` together, to bound the memory for single characters.
+    """
+    group = np.cumsum([len(t) for t in texts]) // GROUP_CHARACTERS
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    parts = [group_features(texts[a:b]) for a, b in zip(cuts, cuts[1:])]
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def group_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of :func:`line_features` for one group of texts."""
     points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), dtype="<u4")
     classes = character_classes()[points]
     line = np.cumsum(classes == BREAK) - (classes == BREAK)
@@ -198,7 +212,7 @@ def good_documents(documents: DataFrame, model: QualityModel, threshold: float =
 
 def trained_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """The model fitted on a bounded sample of labelled documents outside the held-out fold."""
-    return train(*labelled_texts(documents, labels, "quality"))
+    return train(*labelled_texts(documents, labels, "quality", SAMPLE_DOCUMENTS))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
