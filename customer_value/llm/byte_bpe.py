@@ -80,6 +80,8 @@ class ByteBpeEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
         before = config.get("pre_tokenizer") or {}
