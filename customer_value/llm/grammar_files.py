@@ -53,10 +53,11 @@ def frequent_pairs(a: np.ndarray, b: np.ndarray, barrier: int, least: int) -> tu
     bucket >>= np.uint32(32 - BUCKET_BITS)
     closed = np.flatnonzero(b == barrier)
     bucket[closed] = bucket[np.minimum(closed + 1, len(bucket) - 1)] = 1 << BUCKET_BITS
+    bucket = bucket.astype(np.intp)
     counts = np.bincount(bucket, minlength=(1 << BUCKET_BITS) + 1)
     counts[-1] = 0
     floor = max(least, int(counts.max(initial=0)) // SPREAD)
-    at = np.flatnonzero((counts >= floor)[bucket])
+    at = np.flatnonzero((counts >= floor).take(bucket))
     keys = a[at].astype(np.uint64) << np.uint64(32) | b[at]
     pairs, inverse, n = np.unique(keys, return_inverse=True, return_counts=True)
     order = np.argsort(-n, kind="stable")
@@ -79,12 +80,12 @@ def compress(ids: np.ndarray, terminals: int, least: int = LEAST_FREQUENT) -> tu
         pairs, at, rank = frequent_pairs(sequence[:-1], sequence[1:], barrier, least)
         if not len(pairs):
             break
-        here = np.full(len(sequence) + 1, len(pairs), dtype=np.int64)
+        here = np.full(len(sequence) + 1, len(pairs), dtype=np.int32)
         here[at] = rank
         same = at[sequence[at] == sequence[at + 1]]
         if len(same):  # in a run of one symbol, every second position can hold its pair
-            starts = np.flatnonzero(np.diff(sequence, prepend=sequence[0] ^ 1))
-            offset = same - starts[np.searchsorted(starts, same, side="right") - 1]
+            opens = np.diff(same, prepend=-2) > 1
+            offset = same - same[opens][np.cumsum(opens) - 1]
             here[same[offset % 2 == 1]] = len(pairs)
             at = at[here[at] < len(pairs)]
         mine = here[at]
