@@ -72,6 +72,7 @@ def upsert_current_accounts(
     ``table``/log holds every distinct change and ``table``/current the
     current row per customer, both partitioned by customer bucket.  Changes
     already in the log are ignored, so re-running a batch changes nothing.
+    Rows are dealt out by bucket before writing, so a bucket gets few files.
     Returns a reader over the current table.
     """
     spark = updates.sparkSession
@@ -86,19 +87,20 @@ def upsert_current_accounts(
     if path_exists(spark, log_path):
         log = spark.read.schema(log_schema).parquet(log_path)
         touched = batch.select("bucket").distinct()
-        known = log.join(F.broadcast(touched), "bucket", "left_semi")
+        known = log.join(touched, "bucket", "left_semi")
         cond = [batch[c].eqNullSafe(known[c]) for c in ["bucket", *ACCOUNT_COLUMNS]]
         fresh = batch.join(known, cond, "left_anti")
     else:
         fresh = batch
-    fresh.write.mode("append").partitionBy("bucket").parquet(log_path)
+    fresh.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(log_path)
 
     log = spark.read.schema(log_schema).parquet(log_path)
     touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
     affected = log.where(F.col("bucket").isin(touched))
     rebuilt = current_accounts(affected).withColumn("bucket", _bucket(F.col("customer_id"), buckets))
     (
-        rebuilt.write.mode("overwrite")
+        rebuilt.hint("rebalance", "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(current_path)
