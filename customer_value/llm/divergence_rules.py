@@ -2,9 +2,9 @@
 
 Each text gets a histogram of character classes and one of common words. The
 references are the average histograms of each language in the corpus. A text
-whose Jensen-Shannon distance to every reference is large is not prose in any
-of the languages. Texts that are too short for a stable histogram are not
-judged by it.
+whose Jensen-Shannon distance is large both to its own language and to every
+widespread one is not prose. Texts that are too short for a stable histogram,
+or that name no language, are not judged by it.
 
 Everything is a DataFrame expression. Histograms are taken in one pass over
 the texts and written down; references and distances come from that small table.
@@ -24,8 +24,8 @@ REPEAT_PERCENT = 50
 LEAST_WORDS_FOR_COMMON = 150
 CHARACTER_DISTANCE = 0.28
 WORD_DISTANCE = 0.25
-#: A language needs this share of the documents for a reference, so there are at most 100.
-LEAST_LANGUAGE_SHARE = 0.01
+#: Languages with this share of the documents, at most 100, are compared with every text; the others with their own.
+WIDESPREAD_SHARE = 0.01
 WORD = r"[^\x20\x09-\x0D]+"
 #: Character classes as regular expressions of what is not in them; all other characters are one more class.
 OUTSIDE_CLASS = {
@@ -116,22 +116,18 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x)))
 
 
-def language_references(statistics: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """The average histograms of each language over all its documents that are long enough; at most 100 pairs."""
-    sizes = (("class_shares", len(OUTSIDE_CLASS) + 1), ("word_shares", len(COMMON_WORDS) + 1))
-    averages = [F.array(*[F.avg(F.col(name)[i]) for i in range(n)]).alias(name) for name, n in sizes]
+def language_references(statistics: DataFrame) -> DataFrame:
+    """``lang, n, class_reference, word_reference``: the average histograms of each language over its documents that are long enough."""
+    sizes = (("class", len(OUTSIDE_CLASS) + 1), ("word", len(COMMON_WORDS) + 1))
+    averages = [F.array(*[F.avg(F.col(f"{name}_shares")[i]) for i in range(n)]).alias(f"{name}_reference") for name, n in sizes]
     usable = statistics.where((F.col("n_words") >= LEAST_WORDS) & F.col("lang").isNotNull())
-    enough = LEAST_LANGUAGE_SHARE * usable.count()
-    rows = usable.groupBy("lang").agg(F.count("*").alias("n"), *averages).where(F.col("n") >= enough).orderBy("lang").collect()
-    return [(r["class_shares"], r["word_shares"]) for r in rows]
+    return usable.groupBy("lang").agg(F.count("*").alias("n"), *averages)
 
 
-def nearest(histogram: str, references: list[list[float]]) -> Column:
-    """The smallest distance to a reference; null without references."""
-    if not references:
-        return F.lit(None).cast("double")
-    distances = [jensen_shannon_distance(F.col(histogram), F.array(*map(F.lit, q))) for q in references]
-    return F.array_min(F.array(*distances))
+def nearest(histogram: str, own: str, widespread: list[list[float]]) -> Column:
+    """The smallest distance to the reference in column ``own`` or a widespread one; null without references."""
+    distances = [jensen_shannon_distance(F.col(histogram), F.array(*map(F.lit, q))) for q in widespread]
+    return F.array_min(F.array(F.when(F.col(own).isNotNull(), jensen_shannon_distance(F.col(histogram), F.col(own))), *distances))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -139,9 +135,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words and texts of which more than
     half the words lie in repeated three-word windows. ``kept`` is false for
-    those, and for texts too far from every language in their characters or,
-    from 150 words on, in their common words. A null text counts as empty. In
-    a table without languages only the base rules decide.
+    those, and for texts too far from their own and every widespread language
+    in their characters or, from 150 words on, in their common words. A null
+    text counts as empty. For texts without a language only the base rules
+    decide, as theirs may be one that has no reference.
     """
     statistics = text_statistics(documents)
     statistics = reliable_checkpoint(
@@ -149,20 +146,26 @@ def judge_quality(documents: DataFrame) -> DataFrame:
             {"class_shares": shares(F.col("classes"), F.col("n_chars")), "word_shares": shares(F.col("common_words"), F.col("n_words"))}
         )
     )
-    references = language_references(statistics)
+    references = reliable_checkpoint(language_references(statistics))
+    enough = WIDESPREAD_SHARE * (references.agg(F.sum("n")).first()[0] or 0)
+    widespread = references.where(F.col("n") >= enough).orderBy("lang").collect()
+    rare = F.col("n") < enough  # the others are compared with every text anyway
+    own = references.select(
+        "lang", F.lit(True).alias("has_reference"), *[F.when(rare, F.col(c)).alias(c) for c in ("class_reference", "word_reference")]
+    )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    measured = statistics.select(
+    measured = statistics.join(F.broadcast(own), "lang", "left").select(
         "doc_id", "n_words", "word_chars", F.col("classes")[0].cast("long").alias("n_symbols"), "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"),
-        nearest("class_shares", [c for c, _ in references]).alias("character_distance"),
-        nearest("word_shares", [w for _, w in references]).alias("word_distance"),
+        failed.alias("base_failed"), "has_reference",
+        nearest("class_shares", "class_reference", [r["class_reference"] for r in widespread]).alias("character_distance"),
+        nearest("word_shares", "word_reference", [r["word_reference"] for r in widespread]).alias("word_distance"),
     )
     far = (F.col("character_distance") > CHARACTER_DISTANCE) | (
         (F.col("n_words") >= LEAST_WORDS_FOR_COMMON) & (F.col("word_distance") > WORD_DISTANCE)
     )
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"), "character_distance", "word_distance",
+        (~F.col("base_failed") & ~F.coalesce(F.col("has_reference") & far, F.lit(False))).alias("kept"), "character_distance", "word_distance",
     )
 
 

@@ -58,6 +58,15 @@ def test_rule_counts_equal_brute_force(spark):
     assert divergence_rules.judge_quality(documents(spark, [])).count() == 0
 
 
+def test_texts_of_a_rare_language_are_compared_with_their_own(spark):
+    draw = np.random.default_rng(5)
+    text = lambda common: " ".join(draw.choice([*common.split() * 8, *prose(1, 40).split()], 200))
+    rows = [(i, text("the of and to in"), "en") for i in range(300)]
+    rows += [(300, text("og det er ikke"), "da"), (301, text("og det er ikke"), "da"), (302, text("og det er ikke"), None), (303, text("% % | #"), "en")]
+    kept = {r.doc_id: r.kept for r in divergence_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [kept[i] for i in (0, 300, 301, 302, 303)] == [True, True, True, True, False]
+
+
 def test_jensen_shannon_distance(spark):
     from pyspark.sql import functions as F
 
