@@ -10,7 +10,6 @@ at most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from customer_value.llm.decontamination import without_benchmark
 from customer_value.llm.line_quality import good_documents, trained_model
@@ -42,9 +41,8 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their places in the training sequences."""
-    pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces)
+    """The pieces of all documents, with their token ids and their places in the training sequences."""
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [

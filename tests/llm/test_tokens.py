@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from customer_value.llm import grammar_files, packing
 from customer_value.llm.byte_bpe import ByteBpeEncoder, default_tokenizer
 from customer_value.llm.token_counts import count_tokens
@@ -90,6 +91,13 @@ def test_packed_pieces_hold_every_id_once(spark, expected):
     assert packing.pack_pieces(packing.token_pieces(documents(spark, []))).count() == 0
 
 
+def test_packed_sequences_hold_the_token_ids(spark):
+    table = documents(spark, [prose(1), None, prose(2, 3000)])
+    want = {(r.doc_id, r.start): r.ids for r in packing.token_pieces(table).collect()}
+    rows = corpus_pipeline.pack_sequences(spark, table, "").collect()
+    assert {(r.doc_id, r.start): r.ids for r in rows} == want and len(rows) == len(want)
+
+
 def test_plan_uses_the_histogram_up_with_little_padding():
     draw = np.random.default_rng(4)
     histogram = np.zeros(257, dtype=np.int64)
