@@ -13,7 +13,7 @@ spares the join rows that can't match.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from customer_value.llm.tables import BENCHMARK, DOCUMENTS, read_table
 from customer_value.session import reliable_checkpoint, work_path
 
-#: 1 hashes a word and 0 ignores it.
-MASKS = ("11101011", "1101100111", "110010110011")
+#: 1 hashes a word and 0 ignores it. Wherever two of 13 words are replaced, one of these misses both.
+MASKS = ("11101011", "1101100111", "110011111")
+#: The same for shorter items, by their least number of words: two replaced words in 10, and one in 8.
+SHORT_MASKS = {10: ("110111", "111000101", "1011101"), 8: ("110111", "1110101")}
 STRETCH_WORDS = 13
 EQUAL_SHARE = 0.8
 BITMAP_BITS = 1 << 24
@@ -40,14 +42,21 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def item_masks(n_words: int, masks: tuple[str, ...] = MASKS) -> tuple[str, ...]:
+    """The masks for an item of so many words; under 8 words it is hashed whole."""
+    if n_words >= STRETCH_WORDS:
+        return masks
+    return next((short for least, short in SHORT_MASKS.items() if n_words >= least), ("1" * n_words,) if n_words else ())
+
+
 def seed_hashes(words: np.ndarray, masks: tuple[str, ...] = MASKS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every mask at every position, and those positions."""
     keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for number, mask in enumerate(masks):
+    for mask in masks:
         count = len(words) - len(mask) + 1
         if count <= 0:
             continue
-        key = np.full(count, number + 1, dtype=np.uint64)
+        key = np.full(count, int("1" + mask, 2), dtype=np.uint64)
         for k, used in enumerate(mask):
             if used == "1":
                 key *= _MIX
@@ -57,10 +66,10 @@ def seed_hashes(words: np.ndarray, masks: tuple[str, ...] = MASKS) -> tuple[np.n
     return np.concatenate(keys).view(np.int64), np.concatenate(places)
 
 
-def seeded(texts: DataFrame, masks: tuple[str, ...], bitmap: np.ndarray | None = None) -> DataFrame:
+def seeded(texts: DataFrame, masks: Callable[[int], tuple[str, ...]], bitmap: np.ndarray | None = None) -> DataFrame:
     """``id, words, keys, places`` of rows ``(id, text)``, only with keys in the bit map if one is given.
 
-    ``words`` holds 32 bits of each word's hash. Rows left without keys are not returned.
+    ``masks`` gives the masks for a number of words. ``words`` holds 32 bits of each word's hash. Rows left without keys are not returned.
     """
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +77,7 @@ def seeded(texts: DataFrame, masks: tuple[str, ...], bitmap: np.ndarray | None =
             ids, words, keys, places = [], [], [], []
             for i, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                 hashes = word_hashes(text.as_py() or b"")
-                key, place = seed_hashes(hashes, masks)
+                key, place = seed_hashes(hashes, masks(len(hashes)))
                 if bitmap is not None:
                     slot = key & (BITMAP_BITS - 1)
                     hit = (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
@@ -128,21 +137,23 @@ def benchmark_overlaps(
     """``doc_id, item_id, start_word, n_words, n_equal, text_hash``: one row for each place where an item shows.
 
     An overlap needs a stretch of ``stretch`` words (the whole item if it is
-    shorter) of which ``share`` agree. Items with fewer words than the shortest
-    mask can't be told from chance and are left out, as are null texts. Items
-    with the same text count as one, under their smallest id. ``text_hash`` is
+    shorter) of which ``share`` agree. Items under 8 words count only word for
+    word, as more would be chance. Null texts are left out. Items with the same
+    text count as one, under their smallest id. ``text_hash`` is
     the xxhash64 of the document's text, by which rows without a doc_id can be
     found too.
     """
     spark = documents.sparkSession
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("id"))
-    items = reliable_checkpoint(seeded(items.select("id", F.col("text").cast("binary")), masks))
+    items = reliable_checkpoint(seeded(items.select("id", F.col("text").cast("binary")), lambda n: item_masks(n, masks)))
+    lengths = items.select(F.least(F.length("words") / 4, F.lit(STRETCH_WORDS)).cast("int")).distinct().collect()
+    used = tuple(sorted({mask for (n,) in lengths for mask in item_masks(n, masks)}))
     item_keys = items.select(F.col("id").alias("item_id"), F.arrays_zip("keys", "places").alias("seeds"))
     item_keys = item_keys.select("item_id", F.inline("seeds").alias("key", "item_place"))
 
     path = work_path(spark, "benchmark-seeds")
     hashed = documents.select(F.xxhash64("text").alias("id"), F.col("text").cast("binary")).where("text is not null")
-    seeded(hashed, masks, hash_bitmap(item_keys)).write.parquet(path)
+    seeded(hashed, lambda n: used, hash_bitmap(item_keys)).write.parquet(path)
     suspects = spark.read.parquet(path).dropDuplicates(["id"])  # copies of a text are compared once
 
     hits = suspects.select("id", F.inline(F.arrays_zip("keys", "places")).alias("key", "place"))

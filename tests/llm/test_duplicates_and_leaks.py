@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 
 from customer_value.llm import near_duplicates as nd
 from customer_value.llm.components import connected_components
-from customer_value.llm.decontamination import benchmark_overlaps, without_benchmark
+from customer_value.llm.decontamination import benchmark_overlaps, item_masks, seed_hashes, without_benchmark
 
 from .corpus import ODD_TEXTS, documents, prose
 
@@ -78,6 +79,25 @@ def test_components_of_a_long_path(spark):
     assert sorted(map(tuple, got)) == [(i, 0) for i in range(41)] + [(100, 100), (101, 100)]
 
 
+def test_masks_miss_every_pattern_of_replaced_words():
+    for n in range(1, 16):
+        size = min(n, 13)
+        item = np.arange(1, n + 1, dtype=np.uint64)
+        keys = set(seed_hashes(item, item_masks(n))[0].tolist())
+        for places in combinations(range(size), size // 5 if n >= 8 else 0):
+            document = item[:size].copy()
+            document[list(places)] += np.uint64(100)
+            assert keys & set(seed_hashes(document, item_masks(n))[0].tolist()), (n, places)
+
+
+def test_short_items_are_found(spark):
+    items = [" ".join(prose(70 + n, n).split()) for n in (3, 7, 8, 10, 12)]
+    replaced = [x if len(x.split()) < 8 else " ".join("edit" if i == 3 else w for i, w in enumerate(x.split())) for x in items]
+    table = documents(spark, [f"{prose(i)} {x} {prose(i + 20)}" for i, x in enumerate(replaced)] + [prose(40)])
+    rows = benchmark_overlaps(table, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(len(items))}
+
+
 def test_passages_with_replaced_words_are_found(spark):
     items = [prose(50 + i, 40) for i in range(4)]
     texts = [
