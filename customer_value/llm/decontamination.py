@@ -139,17 +139,20 @@ def benchmark_overlaps(
     An overlap needs a stretch of ``stretch`` words (the whole item if it is
     shorter) of which ``share`` agree. Items under 8 words count only word for
     word, as more would be chance. Null texts are left out. Items with the same
-    text count as one, under their smallest id. ``text_hash`` is
-    the xxhash64 of the document's text, by which rows without a doc_id can be
-    found too.
+    text count as one, under their smallest id, which is null if none has an id.
+    ``text_hash`` is the xxhash64 of the document's text, by which rows without
+    a doc_id can be found too.
     """
     spark = documents.sparkSession
-    items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").cast("long").alias("id"))
-    items = reliable_checkpoint(seeded(items.select("id", F.col("text").cast("binary")), lambda n: item_masks(n, masks)))
+    named = benchmark.where("text is not null").groupBy(F.xxhash64("text").alias("item")).agg(
+        F.min("item_id").cast("long").alias("item_id"), F.min("text").cast("binary").alias("text")
+    )
+    named = reliable_checkpoint(named)
+    items = reliable_checkpoint(seeded(named.select(F.col("item").alias("id"), "text"), lambda n: item_masks(n, masks)))
     lengths = items.select(F.least(F.length("words") / 4, F.lit(STRETCH_WORDS)).cast("int")).distinct().collect()
     used = tuple(sorted({mask for (n,) in lengths for mask in item_masks(n, masks)}))
-    item_keys = items.select(F.col("id").alias("item_id"), F.arrays_zip("keys", "places").alias("seeds"))
-    item_keys = item_keys.select("item_id", F.inline("seeds").alias("key", "item_place"))
+    item_keys = items.select(F.col("id").alias("item"), F.arrays_zip("keys", "places").alias("seeds"))
+    item_keys = item_keys.select("item", F.inline("seeds").alias("key", "item_place"))
 
     path = work_path(spark, "benchmark-seeds")
     hashed = documents.select(F.xxhash64("text").alias("id"), F.col("text").cast("binary")).where("text is not null")
@@ -157,23 +160,24 @@ def benchmark_overlaps(
     suspects = spark.read.parquet(path).dropDuplicates(["id"])  # copies of a text are compared once
 
     hits = suspects.select("id", F.inline(F.arrays_zip("keys", "places")).alias("key", "place"))
-    aligned = hits.join(item_keys, "key").select("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+    aligned = hits.join(item_keys, "key").select("id", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
     pairs = aligned.join(suspects.select("id", "words"), "id").join(
-        items.select(F.col("id").alias("item_id"), F.col("words").alias("item_words")), "item_id"
+        items.select(F.col("id").alias("item"), F.col("words").alias("item_words")), "item"
     )
 
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([(c, pa.int64()) for c in ("text_hash", "item_id", "start_word", "n_words", "n_equal")])
+        schema = pa.schema([(c, pa.int64()) for c in ("text_hash", "item", "start_word", "n_words", "n_equal")])
         for batch in batches:
             found = []
             for row in batch.to_pylist():
                 words, item = (np.frombuffer(row[c], dtype="<u4") for c in ("words", "item_words"))
                 if place := equal_stretch(words, item, row["shift"], stretch, share):
-                    found.append((row["id"], row["item_id"], *place))
+                    found.append((row["id"], row["item"], *place))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 5, schema=schema)
 
-    shown = pairs.mapInArrow(overlaps, "text_hash long, item_id long, start_word long, n_words long, n_equal long")
+    shown = pairs.mapInArrow(overlaps, "text_hash long, item long, start_word long, n_words long, n_equal long")
     ids = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
+    shown = shown.join(named.select("item", "item_id"), "item")
     return ids.join(shown, "text_hash").select("doc_id", "item_id", "start_word", "n_words", "n_equal", "text_hash")
 
 

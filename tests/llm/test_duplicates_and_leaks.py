@@ -98,6 +98,13 @@ def test_short_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(len(items))}
 
 
+def test_items_without_an_id_are_found(spark):
+    table = documents(spark, [f"{prose(1)} {prose(60, 20)}", f"{prose(2)} {prose(61, 20)}", prose(3)])
+    benchmark = spark.createDataFrame([(None, prose(60, 20)), (None, prose(61, 20))], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_overlaps(table, benchmark).collect()) == [(0, None), (1, None)]
+    assert [r.doc_id for r in without_benchmark(table, benchmark).collect()] == [2]
+
+
 def test_passages_with_replaced_words_are_found(spark):
     items = [prose(50 + i, 40) for i in range(4)]
     texts = [
