@@ -2,7 +2,8 @@
 
 1. A task turns each text into its set of 5-word shingles, the minima of many
    universal hash functions over it, and one key for each band of minima.
-2. Documents with equal sets are one class, represented by its smallest id.
+2. Documents with equal sets are one class, represented by one of its rows. Rows
+   are told apart by a hash of all their columns, as ids may be null or repeat.
 3. Classes that share a band key may be alike. Tying each to the smallest class
    of its key, and not to all of them, gives clusters outside which no link can
    lie; a key that many documents share costs one row each.
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from customer_value.llm.components import connected_components
 from customer_value.llm.tables import DOCUMENTS, read_table
-from customer_value.session import work_path
+from customer_value.session import reliable_checkpoint, work_path
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -89,8 +90,13 @@ class BandKeys:
         return keys.view(np.int64)
 
 
+def hashed_rows(documents: DataFrame) -> DataFrame:
+    """``doc_id, row_hash, text`` of each document; only rows that are equal in all columns share a hash."""
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64(*documents.columns).alias("row_hash"), F.col("text").cast("binary"))
+
+
 def document_signatures(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, bands`` of each document; null and wordless texts have no hash and no bands."""
+    """``doc_id, row_hash, n_shingles, set_hash, bands`` of each document; null and wordless texts have no hash and no bands."""
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = BandKeys()
@@ -102,12 +108,11 @@ def document_signatures(documents: DataFrame, words: int = SHINGLE_WORDS) -> Dat
                 hashes.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 bands.append(make.keys(shingles) if len(shingles) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_hash", "bands"],
+                [batch.column("doc_id"), batch.column("row_hash"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "row_hash", "n_shingles", "set_hash", "bands"],
             )
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(signatures, "doc_id long, n_shingles long, set_hash binary, bands array<long>")
+    return hashed_rows(documents).mapInArrow(signatures, "doc_id long, row_hash long, n_shingles long, set_hash binary, bands array<long>")
 
 
 def confirmed_links(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.ndarray:
@@ -155,7 +160,7 @@ def confirmed_links(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> n
 
 
 def cluster_links(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links ``(a, b)`` among the rows ``(cluster, block, doc_id, text)`` of each cluster and block."""
+    """Confirmed links ``(a, b)`` among the rows ``(cluster, block, row_hash, text)`` of each cluster and block."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets = None, [], []
@@ -167,73 +172,92 @@ def cluster_links(members: DataFrame, words: int, percent: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[root[tied]])], names=["a", "b"])
 
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("cluster", "block", "doc_id", "text")))
-            for cluster, block, doc_id, text in rows:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("cluster", "block", "row_hash", "text")))
+            for cluster, block, row_hash, text in rows:
                 if (cluster, block) != key:
                     if len(ids) > 1:
                         yield found()
                     key, ids, sets = (cluster, block), [], []
-                ids.append(doc_id)
+                if ids and ids[-1] == row_hash:  # a repeated row
+                    continue
+                ids.append(row_hash)
                 sets.append(shingle_set(text, words))
         if len(ids) > 1:
             yield found()
 
-    grouped = members.repartition("cluster", "block").sortWithinPartitions("cluster", "block", "doc_id")
+    grouped = members.repartition("cluster", "block").sortWithinPartitions("cluster", "block", "row_hash")
     return grouped.mapInArrow(links, "a long, b long")
 
 
-def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
-
-    Documents are linked when the shingles they share are at least ``percent``
-    of all their shingles. ``component_id`` is the smallest doc_id that links
-    lead to, and the document of that id is kept. Texts without words are
-    linked with nothing. Rows with a null doc_id are returned with a null
-    component and are kept; rows that repeat a doc_id share its component.
-    """
+def grouped_rows(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, row_hash, n_shingles, component_id, kept`` of each row; see ``near_duplicate_groups``."""
     spark = documents.sparkSession
     path = work_path(spark, "signatures")
-    document_signatures(documents, words).write.parquet(path)
+    document_signatures(documents, words).withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
     signed = spark.read.parquet(path)
-    with_words = signed.where("doc_id is not null and set_hash is not null")
-    classes = with_words.groupBy("set_hash").agg(F.min("doc_id").alias("class_id"), F.max("n_shingles").alias("n"))
+    with_words = signed.where("set_hash is not null")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash", "row_number")
+    classes = with_words.groupBy("set_hash").agg(
+        F.min("row_hash").alias("class_id"), F.max("n_shingles").alias("n"), F.min(order).alias("first")
+    )
 
     keys = (
-        with_words.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .select("doc_id", F.explode("bands").alias("key"))
+        with_words.join(classes.select(F.col("class_id").alias("row_hash")), "row_hash", "left_semi")
+        .select("row_hash", F.explode("bands").alias("key"))
     )
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("hub <> other")
-    candidates = keys.join(shared, "key").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    shared = keys.groupBy("key").agg(F.min("row_hash").alias("hub"), F.max("row_hash").alias("other")).where("hub <> other")
+    candidates = keys.join(shared, "key").where("row_hash <> hub").select(F.col("row_hash").alias("a"), F.col("hub").alias("b"))
+    clusters = connected_components(candidates).select(F.col("node").alias("row_hash"), F.col("component").alias("cluster"))
 
-    sized = clusters.join(classes.select(F.col("class_id").alias("doc_id"), "n"), "doc_id")
+    sized = clusters.join(classes.select(F.col("class_id").alias("row_hash"), "n"), "row_hash")
     blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("row_hash"), F.col("blocks")).cast("int")
     pairs = F.transform(  # every two blocks meet in one comparison, named by both numbers
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.least(own, other).cast("long") * F.col("blocks") + F.greatest(own, other),
     )
-    placed = clusters.join(blocks, "cluster").select("doc_id", "cluster", F.explode(pairs).alias("block"))
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    members = texts.where("text is not null").join(placed, "doc_id")
+    placed = clusters.join(blocks, "cluster").select("row_hash", "cluster", F.explode(pairs).alias("block"))
+    members = hashed_rows(documents).where("text is not null").join(placed, "row_hash")
     groups = connected_components(cluster_links(members, words, percent))
 
     named = classes.join(groups, F.col("class_id") == F.col("node"), "left").select(
-        "set_hash", F.coalesce("component", "class_id").alias("component")
+        "set_hash", "first", F.coalesce("component", "class_id").alias("component")
     )
-    return (
-        signed.join(named, "set_hash", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    firsts = named.groupBy("component").agg(F.min("first").alias("first"))
+    chosen = named.drop("first").join(firsts, "component").select("set_hash", "first")
+    alone = F.col("first").isNull()
+    return signed.join(chosen, "set_hash", "left").select(
+        "doc_id", "row_hash", "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (alone | (F.col("row_number") == F.col("first.row_number"))).alias("kept"),
     )
 
 
+def near_duplicate_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, kept.
+
+    Documents are linked when the shingles they share are at least ``percent``
+    of all their shingles. ``component_id`` is the smallest doc_id that links
+    lead to, null if they all are, and one row of that id is kept. Texts
+    without words are linked with nothing. Every row counts by itself, also if
+    its doc_id is null or repeats.
+    """
+    return grouped_rows(documents, words, percent).drop("row_hash")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents table and the one document of each that training keeps."""
     return near_duplicate_groups(read_table(spark, folder, DOCUMENTS))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents without those that resemble one with a smaller id, with all their columns."""
-    dropped = near_duplicate_groups(documents).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_doc_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped_doc_id"], "left_anti")
+    """One document of each group, the one with the smallest id, with all its columns."""
+    rows = grouped_rows(documents, SHINGLE_WORDS, SIMILAR_PERCENT)
+    counted = rows.groupBy("row_hash").agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+    dropped = reliable_checkpoint(counted.where("not all_stay").select(F.col("row_hash").alias("dropped_row"), "one_stays"))
+    row_hash = F.xxhash64(*documents.columns)
+    rest = documents.join(dropped, row_hash == dropped["dropped_row"], "left_anti")
+    repeated = dropped.where("one_stays")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionByName(documents.join(repeated, row_hash == repeated["dropped_row"], "left_semi").distinct())

@@ -58,7 +58,10 @@ def test_groups_equal_brute_force(spark, monkeypatch):
 def test_null_ids_and_repeated_rows(spark):
     rows = [(None, prose(1)), (3, prose(1)), (3, prose(1)), (5, prose(1))]
     got = nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((str(r.doc_id), r.component_id, r.kept) for r in got) == [("3", 3, True)] * 2 + [("5", 3, False), ("None", None, True)]
+    assert sorted((str(r.doc_id), r.component_id, r.kept) for r in got) == [("3", 3, False), ("3", 3, True), ("5", 3, False), ("None", 3, False)]
+    rows += [(None, prose(2)), (None, prose(2)), (5, prose(3)), (6, ""), (6, "")]  # another text under id 5
+    kept = nd.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, prose(1)), (None, prose(2)), (5, prose(3)), (6, ""), (6, "")], key=str)
     assert nd.near_duplicate_groups(documents(spark, [])).count() == 0
 
 
