@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,10 @@ DOCUMENTS = "documents"
 LABELS = "labels"
 BENCHMARK = "benchmark"
 
+WHITE_SPACE = re.compile(rb"[ \t-\r]")
+#: A long text is worked through in slices of about so many characters or bytes.
+SLICE_SIZE = 1 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -22,3 +29,13 @@ def id_fold(doc_id: Column, folds: int) -> Column:
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document lies in ``fold``; false for a null id."""
     return F.coalesce(id_fold(doc_id, folds) == fold, F.lit(False))
+
+
+def cut_between(text, gap: re.Pattern = WHITE_SPACE, size: int = SLICE_SIZE) -> Iterator:
+    """The whole text in slices of at least ``size`` characters, each cut where ``gap`` matches."""
+    at = 0
+    while at < len(text):
+        found = gap.search(text, at + size)
+        end = found.start() if found else len(text)
+        yield text[at:end]
+        at = end
