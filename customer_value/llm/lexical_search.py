@@ -11,7 +11,9 @@ numbers.
    ball tree: each node knows the centroid and the radius of its documents. No
    score below a node exceeds the query's product with the centroid plus its
    length times the radius, so subtrees are visited best-first until none can
-   reach the best documents found so far. The bound is rounded up.
+   reach the best documents found so far. The bound is rounded up. As texts lie
+   far apart in most terms that a query doesn't ask for, a node also knows how far
+   its documents go in each single term; the lower bound of the two counts.
 4. Each task returns its best documents for each query; the best of those remain.
 
 Queries are taken in blocks, so what a task holds doesn't grow with their number.
@@ -109,11 +111,13 @@ class BallTree:
             rows, above = waiting.pop()
             entries, first = entries_of(rows, begins, lengths)
             row_terms, row_values = terms[entries], values[entries].astype(float)
-            centre = np.bincount(row_terms, row_values, minlength=width) / len(rows)
+            by_term = np.argsort(row_terms, kind="stable")
+            held, begin = np.unique(row_terms[by_term], return_index=True)
+            centre = np.zeros(width)
+            centre[held] = np.add.reduceat(row_values[by_term], begin) / len(rows)
             apart = self._distances(centre, row_terms, row_values, first, squares[rows])
             node = len(self.nodes)
-            held = np.flatnonzero(centre)
-            centres.append((held, centre[held]))
+            centres.append((held, centre[held], np.maximum.reduceat(values[entries][by_term], begin)))
             radii.append(math.sqrt(apart.max()))
             leaf = len(rows) <= LEAF_DOCUMENTS or apart.max() <= 1e-6 * squares[rows].max()
             self.nodes.append([above, len(order), len(order) + len(rows) if leaf else -1])
@@ -130,9 +134,8 @@ class BallTree:
         self.first = np.append(self.first, len(entries))
         self.doc_ids, self.terms, self.values = doc_ids[rows], terms[entries], values[entries]
         self.radii = np.array(radii)
-        self.centre_terms = np.concatenate([t for t, _ in centres])
-        self.centre_values = np.concatenate([v for _, v in centres])
-        self.centre_first = np.cumsum([0] + [len(t) for t, _ in centres])[:-1]
+        self.centre_terms, self.centre_values, self.highest = map(np.concatenate, zip(*centres))
+        self.centre_first = np.cumsum([0] + [len(t) for t, _, _ in centres])[:-1]
         self.below: list[list[int]] = [[] for _ in self.nodes]
         for node, (above, _, _) in enumerate(self.nodes[1:], 1):
             self.below[above].append(node)
@@ -152,8 +155,10 @@ class BallTree:
 
     def search(self, weights: np.ndarray, norm: float, best: BestDocuments) -> None:
         """Offer every document to ``best`` that could belong there; ``weights`` has the query's weight of each term."""
-        products = np.add.reduceat(weights[self.centre_terms] * self.centre_values, self.centre_first)
-        bounds = ((products + norm * self.radii) * (1 + 1e-9) + 1).tolist()
+        asked = weights[self.centre_terms]
+        products = np.add.reduceat(asked * self.centre_values, self.centre_first)
+        apart = np.add.reduceat(asked * self.highest, self.centre_first)
+        bounds = np.minimum((products + norm * self.radii) * (1 + 1e-9) + 1, apart).tolist()
         waiting = [(-bounds[0], 0)]
         while waiting:
             bound, node = heapq.heappop(waiting)

@@ -71,14 +71,21 @@ def test_search_passes_over_subtrees():
     at, terms = np.nonzero(rows)
     tree = ls.BallTree(np.arange(2000), np.bincount(at), terms, rows[at, terms], 400)
     weights = 100 * (rows[0] > 0)
-    best, offered = ls.BestDocuments(3), []
+    best, offered, calls = ls.BestDocuments(3), [], [0]
     keep = best.offer
-    best.offer = lambda scores, doc_ids: (offered.extend(doc_ids), keep(scores, doc_ids))
+
+    def offer(scores, doc_ids):
+        calls[0] += 1
+        offered.extend(doc_ids)
+        keep(scores, doc_ids)
+
+    best.offer = offer
     tree.search(weights, math.sqrt(6) * 100, best)
     want = sorted(((s, -i) for i, s in enumerate((rows @ weights).tolist())), reverse=True)[:3]
     assert sorted(best.heap, reverse=True) == want and tree.radii[0] > tree.radii[-1]
     visited = {i for i in range(2000) if rows[i] @ weights >= want[-1][0]}
     assert visited <= set(offered)
+    assert calls[0] < sum(end >= 0 for _, _, end in tree.nodes) / 2
 
 
 def test_searching_empty_tables(spark):
