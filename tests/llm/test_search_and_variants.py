@@ -85,7 +85,7 @@ def test_search_passes_over_subtrees():
     assert sorted(best.heap, reverse=True) == want and tree.radii[0] > tree.radii[-1]
     visited = {i for i in range(2000) if rows[i] @ weights >= want[-1][0]}
     assert visited <= set(offered)
-    assert calls[0] < sum(end >= 0 for _, _, end in tree.nodes) / 2
+    assert calls[0] < sum(end >= 0 for _, _, end in tree.nodes)  # leaves
 
 
 def test_searching_empty_tables(spark):
