@@ -27,7 +27,6 @@ from customer_value.llm.tables import DOCUMENTS, LABELS, read_table
 #: A term must appear between this many different pairs of words in toxic texts.
 LEAST_CONTEXTS = 4
 LEAST_WEIGHT = 2.0
-MAX_TERMS = 3000
 #: Shorter terms must be spelled right.
 LEAST_FUZZY_LENGTH = 5
 CONTEXT_WORDS = 6
@@ -196,7 +195,7 @@ def learn_lexicon(texts: list[str], toxic: list[int]) -> Lexicon:
     good, bad = count.T
     weight = np.log((bad + 0.5) / (bad.sum() + 1)) - np.log((good + 0.5) / (good.sum() + 1))
     chosen = np.flatnonzero((bad >= LEAST_CONTEXTS) & (weight >= LEAST_WEIGHT))
-    chosen = set(chosen[np.argsort(-bad[chosen] * weight[chosen], kind="stable")][:MAX_TERMS].tolist())
+    chosen = set(chosen.tolist())
     return Lexicon({w: float(weight[k]) for w, k in numbers.items() if k in chosen and len(w) > 1})
 
 
