@@ -13,12 +13,13 @@ spares the join rows that can't match.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from customer_value.llm.tables import BENCHMARK, DOCUMENTS, read_table
@@ -28,6 +29,8 @@ from customer_value.session import reliable_checkpoint, work_path
 MASKS = ("11101011", "1101100111", "110011111")
 #: The same for shorter items, by their least number of words: two replaced words in 10, and one in 8.
 SHORT_MASKS = {10: ("110111", "111000101", "1011101"), 8: ("110111", "1110101")}
+#: Shorter items are hashed whole.
+LEAST_MASKED_WORDS = min(SHORT_MASKS)
 STRETCH_WORDS = 13
 EQUAL_SHARE = 0.8
 BITMAP_BITS = 1 << 24
@@ -181,10 +184,30 @@ def benchmark_overlaps(
     return ids.join(shown, "text_hash").select("doc_id", "item_id", "start_word", "n_words", "n_equal", "text_hash")
 
 
+def bare_words(text: Column) -> Column:
+    """The words of a text in lower case, without ASCII punctuation, with single spaces."""
+    marks = "[" + re.escape(PUNCTUATION.decode()) + "]"
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), marks, ""), r"[\x20\x09-\x0D]+", " "))
+
+
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that show no benchmark item, with all their columns."""
-    leaked = benchmark_overlaps(documents, benchmark).select(F.col("text_hash").alias("leaked_text_hash")).distinct()
-    return documents.join(leaked, F.xxhash64(documents["text"]) == leaked["leaked_text_hash"], "left_anti")
+    """The documents that show no benchmark item, with all their columns.
+
+    An item under 8 words, such as "the", stands in many texts by chance. It
+    takes out only documents in which it fills a line by itself;
+    ``benchmark_overlaps`` lists all places.
+    """
+    spoken = benchmark.withColumn("bare_item", bare_words(F.col("text")))
+    short = F.size(F.split("bare_item", " ")) < LEAST_MASKED_WORDS
+    leaked = benchmark_overlaps(documents, spoken.where(~short)).select(F.col("text_hash").alias("leaked_text_hash"))
+    short_items = reliable_checkpoint(spoken.where(short & (F.col("bare_item") != "")).select(F.xxhash64("bare_item").alias("line_hash")).distinct())
+    if not short_items.isEmpty():
+        lines = documents.select(F.xxhash64("text").alias("leaked_text_hash"), F.explode(F.split("text", "\n")).alias("line"))
+        bare = lines.select("leaked_text_hash", bare_words(F.col("line")).alias("bare_line"))
+        few_words = bare.where((F.col("bare_line") != "") & (F.size(F.split("bare_line", " ")) < LEAST_MASKED_WORDS))
+        alone = few_words.join(short_items, F.xxhash64("bare_line") == F.col("line_hash"), "left_semi")
+        leaked = leaked.unionByName(alone.select("leaked_text_hash"))
+    return documents.join(leaked.distinct(), F.xxhash64(documents["text"]) == leaked["leaked_text_hash"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,6 +101,12 @@ def test_short_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(len(items))}
 
 
+def test_short_items_take_out_only_documents_with_a_line_of_their_own(spark):
+    texts = [prose(1) + " the " + prose(2), "what is the capital of Norway", f"{prose(3)}\nThe!\n{prose(4)}", "\n", None, prose(5) + " what is the capital"]
+    benchmark = spark.createDataFrame([(1, "the"), (2, "What is the capital?"), (3, "..."), (4, None)], "item_id long, text string")
+    assert sorted(r.doc_id for r in without_benchmark(documents(spark, texts), benchmark).collect()) == [0, 1, 3, 4, 5]
+
+
 def test_items_without_an_id_are_found(spark):
     table = documents(spark, [f"{prose(1)} {prose(60, 20)}", f"{prose(2)} {prose(61, 20)}", prose(3)])
     benchmark = spark.createDataFrame([(None, prose(60, 20)), (None, prose(61, 20))], "item_id long, text string")
