@@ -2,9 +2,9 @@
 
 Each text gets a histogram of character classes and one of common words. The
 references are the average histograms of each language in the corpus. A text
-whose Jensen-Shannon distance is large both to its own language and to every
-widespread one is not prose. Texts that are too short for a stable histogram,
-or that name no language, are not judged by it.
+whose Jensen-Shannon distance to the other texts of its language is large is
+not prose. Texts that are too short for a stable histogram, that name no
+language or that are the only one in theirs are not judged by it.
 
 Everything is a DataFrame expression. Histograms are taken in one pass over
 the texts and written down; references and distances come from that small table.
@@ -24,8 +24,8 @@ REPEAT_PERCENT = 50
 LEAST_WORDS_FOR_COMMON = 150
 CHARACTER_DISTANCE = 0.28
 WORD_DISTANCE = 0.25
-#: Languages with this share of the documents, at most 100, are compared with every text; the others with their own.
-WIDESPREAD_SHARE = 0.01
+#: References of so many languages are sent to all tasks; with more, texts are dealt by language.
+MOST_SENT_LANGUAGES = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 #: Character classes as regular expressions of what is not in them; all other characters are one more class.
 OUTSIDE_CLASS = {
@@ -124,10 +124,11 @@ def language_references(statistics: DataFrame) -> DataFrame:
     return usable.groupBy("lang").agg(F.count("*").alias("n"), *averages)
 
 
-def nearest(histogram: str, own: str, widespread: list[list[float]]) -> Column:
-    """The smallest distance to the reference in column ``own`` or a widespread one; null without references."""
-    distances = [jensen_shannon_distance(F.col(histogram), F.array(*map(F.lit, q))) for q in widespread]
-    return F.array_min(F.array(F.when(F.col(own).isNotNull(), jensen_shannon_distance(F.col(histogram), F.col(own))), *distances))
+def distance_to_others(shares: str, reference: str) -> Column:
+    """Distance of a text to the average of the other texts of its language; null without others."""
+    n = F.col("n")
+    others = F.zip_with(shares, reference, lambda own, average: F.greatest(F.lit(0.0), (n * average - own) / (n - 1)))
+    return F.when(n > 1, jensen_shannon_distance(F.col(shares), others))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -135,10 +136,11 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words and texts of which more than
     half the words lie in repeated three-word windows. ``kept`` is false for
-    those, and for texts too far from their own and every widespread language
-    in their characters or, from 150 words on, in their common words. A null
-    text counts as empty. For texts without a language only the base rules
-    decide, as theirs may be one that has no reference.
+    those, and for texts too far from the others of their language in their
+    characters or, from 150 words on, in their common words. What other languages
+    the corpus has doesn't matter. A null text counts as empty. The distances are
+    null, and only the base rules decide, for texts without a language or without
+    others in it, and for texts of under 50 words.
     """
     statistics = text_statistics(documents)
     statistics = reliable_checkpoint(
@@ -147,25 +149,22 @@ def judge_quality(documents: DataFrame) -> DataFrame:
         )
     )
     references = reliable_checkpoint(language_references(statistics))
-    enough = WIDESPREAD_SHARE * (references.agg(F.sum("n")).first()[0] or 0)
-    widespread = references.where(F.col("n") >= enough).orderBy("lang").collect()
-    rare = F.col("n") < enough  # the others are compared with every text anyway
-    own = references.select(
-        "lang", F.lit(True).alias("has_reference"), *[F.when(rare, F.col(c)).alias(c) for c in ("class_reference", "word_reference")]
-    )
+    if references.count() <= MOST_SENT_LANGUAGES:
+        references = F.broadcast(references)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    measured = statistics.join(F.broadcast(own), "lang", "left").select(
+    long_enough = F.col("n_words") >= LEAST_WORDS
+    measured = statistics.join(references, "lang", "left").select(
         "doc_id", "n_words", "word_chars", F.col("classes")[0].cast("long").alias("n_symbols"), "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), "has_reference",
-        nearest("class_shares", "class_reference", [r["class_reference"] for r in widespread]).alias("character_distance"),
-        nearest("word_shares", "word_reference", [r["word_reference"] for r in widespread]).alias("word_distance"),
+        failed.alias("base_failed"),
+        F.when(long_enough, distance_to_others("class_shares", "class_reference")).alias("character_distance"),
+        F.when(long_enough, distance_to_others("word_shares", "word_reference")).alias("word_distance"),
     )
     far = (F.col("character_distance") > CHARACTER_DISTANCE) | (
         (F.col("n_words") >= LEAST_WORDS_FOR_COMMON) & (F.col("word_distance") > WORD_DISTANCE)
     )
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(F.col("has_reference") & far, F.lit(False))).alias("kept"), "character_distance", "word_distance",
+        (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"), "character_distance", "word_distance",
     )
 
 
