@@ -32,9 +32,10 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{5,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
-KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----([A-Za-z0-9+/=\s]{20,})-----END \1-----")
+KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*KEY)-----((?:[^-]|-(?!----)){20,})-----END \1-----")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 LEAST_VALUE = 6
+LEAST_CIPHER_BYTES = 32
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "signed_token", "key_block", "encoded_key")
 BASE_KINDS = KINDS[:3]
@@ -89,6 +90,19 @@ def decoded(text: str) -> bytes:
         return b""
 
 
+def is_key_block(body: str) -> bool:
+    """Whether the lines of a key block, after any header lines, hold a key.
+
+    Line breaks may be written as in a JSON string. An encrypted key shows no
+    structure; its headers name the cipher, and it consists of whole cipher blocks.
+    """
+    lines = body.replace("\\r", "").replace("\\n", "\n").replace("\\/", "/").split("\n")
+    data = decoded("".join(line for line in lines if ":" not in line))
+    if any(line.lstrip().startswith("DEK-Info:") for line in lines):
+        return len(data) >= LEAST_CIPHER_BYTES and len(data) % 8 == 0
+    return is_key_encoding(data)
+
+
 def is_signed_token(text: str) -> bool:
     header = decoded(text.partition(".")[0])
     try:
@@ -109,7 +123,7 @@ def secret_spans(text: str) -> list[Span]:
     if "eyJ" in text:
         found += [Span(m.start(), 3, m.end()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
     if "-----BEGIN" in text:
-        found += [Span(m.start(), 4, m.end()) for m in KEY_BLOCK.finditer(text) if is_key_encoding(decoded(m[2]))]
+        found += [Span(m.start(), 4, m.end()) for m in KEY_BLOCK.finditer(text) if is_key_block(m[2])]
     found += [Span(m.start(), 5, m.end()) for m in ENCODED.finditer(text) if is_key_encoding(decoded(m[0]))]
     return sorted(set(found))
 

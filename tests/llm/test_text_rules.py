@@ -32,6 +32,17 @@ def test_encoded_secrets_need_their_structure():
     assert secrets_scan.redacted(f"a {KEY} b") == "a [secret] b"
 
 
+def test_key_blocks_in_json_and_with_headers():
+    folded = "\n".join(KEY[i : i + 16] for i in range(0, len(KEY), 16))
+    block = f"-----BEGIN RSA PRIVATE KEY-----\n{folded}\n-----END RSA PRIVATE KEY-----"
+    cipher = base64.b64encode(bytes(range(64))).decode()
+    headed = block.replace("KEY-----\n", "KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n", 1).replace(folded, cipher)
+    for text in (block, json.dumps({"key": block}), block.replace("\n", "\r\n"), headed, json.dumps(headed)):
+        assert secrets_scan.redacted(f"a {text} b").count("[secret]") == 1 and "PRIVATE" not in secrets_scan.redacted(text)
+    for text in (block.replace(folded, folded[::-1]), headed.replace(cipher, "no key is here"), block.replace("-----END", "")):
+        assert "PRIVATE" in secrets_scan.redacted(text)
+
+
 def test_secrets_of_odd_texts(spark):
     rows = secrets_scan.find_secrets(documents(spark, [*ODD_TEXTS, "é secret=123456"], extra=True)).collect()
     assert [r.spans for r in sorted(rows)] == [""] * len(ODD_TEXTS) + ["assign:2:15"]
@@ -67,6 +78,20 @@ def test_texts_of_a_rare_language_are_compared_with_their_own(spark):
     assert [kept[i] for i in (0, 300, 301, 302, 303)] == [True, True, True, True, False]
 
 
+def test_verdicts_do_not_depend_on_other_languages(spark):
+    draw = np.random.default_rng(5)
+    text = lambda common: " ".join(draw.choice([*common.split() * 8, *prose(1, 40).split()], 200))
+    english = [(i, text("the of and to in"), "en") for i in range(100)]
+    odd = [(100, text("le et les des est"), "en"), (101, " ".join(["% %%", "| #x"] * 5 + [*map(str, range(300))]), "zz")]
+    french = [(200 + i, text("le et les des est"), "fr") for i in range(40)]
+    verdicts = []
+    for rows in (english + odd, english + odd + french[:1], english + odd + french):
+        judged = divergence_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        verdicts.append({r.doc_id: (r.kept, r.character_distance is None) for r in judged.collect() if r.doc_id < 200})
+    assert verdicts[0] == verdicts[1] == verdicts[2]
+    assert verdicts[0][100] == (False, False) and verdicts[0][101] == (True, True)  # the only text of its language is not judged
+
+
 def test_jensen_shannon_distance(spark):
     from pyspark.sql import functions as F
 
