@@ -199,8 +199,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     ranked = ranked_by_length(pieces)
     nth = F.col("rank") - F.col("first_rank")
-    return (
-        ranked.join(table, "length")
+    return (  # the table's size depends on the window alone, and full windows, often most pieces, share one length
+        ranked.join(F.broadcast(table), "length")
         .where((F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
         .withColumn("sequence_id", F.col("first_window") + F.floor(nth / F.col("copies")).cast("long"))
         .withColumn("offset", F.col("first_offset") + F.pmod(nth, F.col("copies")) * F.col("length"))
