@@ -1,12 +1,11 @@
 """Special functions as Spark Column expressions.
 
-Spark SQL has no log-gamma or digamma.  Both are built here from elementary
-functions so that likelihoods and their gradients evaluate inside
-whole-stage codegen, with no Python in the per-row path.
+Spark SQL has no log-gamma.  It is built here from elementary functions so
+that likelihoods evaluate inside whole-stage codegen, with no Python in the
+per-row path.
 
-For an argument below 8 the recurrences
-``lnG(z) = lnG(z + 8) - ln(z (z+1) ... (z+7))`` and
-``psi(z) = psi(z + 8) - sum 1/(z+i)`` shift it up; at 8 or more the
+For an argument below 8 the recurrence
+``lnG(z) = lnG(z + 8) - ln(z (z+1) ... (z+7))`` shifts it up; at 8 or more the
 asymptotic (Stirling) series is accurate to about 1e-13.
 """
 
@@ -39,20 +38,6 @@ def _stirling_lgamma(w: Column) -> Column:
     return (w - 0.5) * F.log(w) - w + F.lit(HALF_LOG_2PI) + series
 
 
-def _stirling_digamma(w: Column) -> Column:
-    inv = 1.0 / w
-    inv2 = inv * inv
-    series = inv2 * (
-        F.lit(1.0 / 12.0)
-        - inv2
-        * (
-            F.lit(1.0 / 120.0)
-            - inv2 * (F.lit(1.0 / 252.0) - inv2 * (F.lit(1.0 / 240.0) - inv2 * F.lit(5.0 / 660.0)))
-        )
-    )
-    return F.log(w) - 0.5 * inv - series
-
-
 def lgamma(z: Column | float) -> Column:
     """Natural log of the gamma function for z > 0."""
     z = _as_col(z)
@@ -63,20 +48,6 @@ def lgamma(z: Column | float) -> Column:
     return F.when(z >= SHIFT, _stirling_lgamma(z)).otherwise(shifted)
 
 
-def digamma(z: Column | float) -> Column:
-    """Derivative of lgamma for z > 0."""
-    z = _as_col(z)
-    recip = 1.0 / z
-    for i in range(1, SHIFT):
-        recip = recip + 1.0 / (z + i)
-    return F.when(z >= SHIFT, _stirling_digamma(z)).otherwise(_stirling_digamma(z + SHIFT) - recip)
-
-
-def log_beta(a: Column | float, b: Column | float) -> Column:
-    a, b = _as_col(a), _as_col(b)
-    return lgamma(a) + lgamma(b) - lgamma(a + b)
-
-
 def logaddexp(x: Column, y: Column) -> Column:
     """ln(e^x + e^y) without overflow."""
     m = F.greatest(x, y)

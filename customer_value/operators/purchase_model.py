@@ -25,12 +25,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from customer_value.functions.special import digamma, lgamma, logaddexp
+from customer_value.functions.special import lgamma, logaddexp
 from customer_value.operators.optimize import StagedProjection, evaluate_points, minimize_newton
 from customer_value.session import reliable_checkpoint
 
 SERIES_EPS = 1e-17
 MAX_UNROLLED_TERMS = 96
+#: Numerical integration stops where the integrand has fallen by e to this power.
+NODE_RANGE = 36.0
+LEAST_LOG_Q = -650.0
+MOST_PURCHASES = 1e9
 
 
 @dataclass(frozen=True)
@@ -99,24 +103,6 @@ def log_likelihood(frequency: Column, recency: Column, tenure: Column, p: Purcha
     return k + F.when(x > 0, logaddexp(a_term, b_term)).otherwise(a_term)
 
 
-def log_likelihood_gradient(
-    frequency: Column, recency: Column, tenure: Column, p: PurchaseParams
-) -> list[Column]:
-    """d LL / d (r, alpha, a, b) per customer."""
-    x = _x(frequency)
-    r, alpha, a, b = (_c(v) for v in p.as_tuple())
-    a_term, b_term = _a_b_terms(x, recency, tenure, p)
-    w = F.when(x > 0, 1.0 / (1.0 + F.exp(b_term - a_term))).otherwise(F.lit(1.0))
-    rx = r + x
-    d_r = digamma(rx) - digamma(r) + F.log(alpha) - w * F.log(alpha + tenure) - (1.0 - w) * F.log(alpha + recency)
-    d_alpha = r / alpha - rx * (w / (alpha + tenure) + (1.0 - w) / (alpha + recency))
-    psi_ab = digamma(a + b)
-    psi_abx = digamma(a + b + x)
-    d_a = psi_ab - psi_abx + (1.0 - w) / a
-    d_b = psi_ab + digamma(b + x) - digamma(b) - psi_abx - (1.0 - w) / (b + x - 1.0)
-    return [d_r, d_alpha, d_a, d_b]
-
-
 def _digamma(z: float) -> float:
     """Scalar digamma for parameters (driver side, constants of a pass)."""
     shift = 0.0
@@ -128,12 +114,13 @@ def _digamma(z: float) -> float:
     return shift + math.log(z) - 0.5 / z - series
 
 
-def series_terms(p: PurchaseParams, max_t: float, min_frequency: float = 0.0) -> int:
+def series_terms(p: PurchaseParams, max_t: float, min_frequency: float = 0.0) -> int | None:
     """Terms of the hypergeometric series needed for every customer up to ``max_t``.
 
     Bounds each term using the largest ``z = t/(alpha+T+t)`` (T = 0) and the
     smallest ``c = a+b+x-1``; the tail beyond the returned count is below
-    ``SERIES_EPS`` relative to the sum.
+    ``SERIES_EPS`` relative to the sum. None if over ``MAX_UNROLLED_TERMS``
+    would be needed, as for a small ``alpha``.
     """
     if max_t <= 0:
         return 1
@@ -142,73 +129,13 @@ def series_terms(p: PurchaseParams, max_t: float, min_frequency: float = 0.0) ->
     c = p.a + p.b + min_frequency - 1.0
     term = abs(u) * z
     total = term
-    j = 1
-    while True:
+    for j in range(1, MAX_UNROLLED_TERMS + 1):
         ratio = z * abs(u + j) * abs(p.a + j - 1.0) / ((c + j) * (j + 1.0))
         term *= ratio
         total += term
-        j += 1
         if ratio < 1.0 and term <= SERIES_EPS * max(1.0, total) and term * ratio / (1.0 - ratio) <= SERIES_EPS * max(1.0, total):
-            return j
-
-
-def _series_sum(u: float, a: float, c: Column, z: Column, n: int) -> Column:
-    """sum_{j=1..n} s_j with s_1 = u z and s_{j+1} = s_j (u+j)(a+j-1) z / ((c+j)(j+1))."""
-    if n <= MAX_UNROLLED_TERMS:
-        inner = F.lit(1.0)
-        for j in range(n - 1, 0, -1):
-            ratio = F.lit((u + j) * (a + j - 1.0) / (j + 1.0)) * z / (c + float(j))
-            inner = 1.0 + ratio * inner
-        return F.lit(u) * z * inner
-    # Long series: a JVM-side fold over the term index.
-    first = F.lit(u) * z
-
-    def step(acc, j):
-        nxt = acc["s"] * (F.lit(u) + j) * (F.lit(a - 1.0) + j) * z / ((c + j) * (j + 1.0))
-        return F.struct(nxt.alias("s"), (acc["total"] + nxt).alias("total"))
-
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(n - 1)),
-        F.struct(first.alias("s"), first.alias("total")),
-        step,
-        lambda acc: acc["total"],
-    )
-
-
-def expected_purchases(
-    frequency: Column,
-    recency: Column,
-    tenure: Column,
-    t: float,
-    p: PurchaseParams,
-    terms: int | None = None,
-) -> Column:
-    """Expected purchases in the next ``t`` weeks (``t >= 0``).
-
-    Uses Euler's transformation of the Gauss hypergeometric function, which
-    stays finite for any x and has a limit at a = 1:
-
-        u = a+b-1-r,  c = a+b+x-1,  z = t/(alpha+T+t),  L = ln(1-z)
-        g = -expm1((a-1) L)/(a-1)    (-L when a = 1)
-        E = alive * (c g - e^((a-1) L) * sum_j s_j)
-    """
-    if t < 0:
-        raise ValueError("horizon t must be >= 0")
-    if t == 0:
-        return F.lit(0.0)
-    x = _x(frequency)
-    u = p.a + p.b - 1.0 - p.r
-    c = F.lit(p.a + p.b - 1.0) + x
-    z = F.lit(float(t)) / (F.lit(p.alpha) + tenure + F.lit(float(t)))
-    log1mz = F.log1p(-z)
-    if abs(p.a - 1.0) < 1e-12:
-        g = -log1mz
-    else:
-        g = -F.expm1(F.lit(p.a - 1.0) * log1mz) / F.lit(p.a - 1.0)
-    n = terms if terms is not None else series_terms(p, t)
-    total = _series_sum(u, p.a, c, z, n)
-    alive = probability_alive(frequency, recency, tenure, p)
-    return alive * (c * g - F.exp(F.lit(p.a - 1.0) * log1mz) * total)
+            return j + 1
+    return None
 
 
 def _sql_double(value: float) -> str:
@@ -216,6 +143,15 @@ def _sql_double(value: float) -> str:
     return f"({float(value)!r}D)".replace("e", "E")
 
 
+def _series_sum(u: float, a: float, c: Column, z: Column, n: int) -> Column:
+    """sum_{j=1..n} s_j with s_1 = u z and s_{j+1} = s_j (u+j)(a+j-1) z / ((c+j)(j+1))."""
+    inner = F.lit(1.0)
+    for j in range(n - 1, 0, -1):
+        ratio = F.lit((u + j) * (a + j - 1.0) / (j + 1.0)) * z / (c + float(j))
+        inner = 1.0 + ratio * inner
+    return F.lit(u) * z * inner
+
+
 def _series_sum_of_columns(u: float, a: float, c_name: str, z_name: str, n: int) -> Column:
     """:func:`_series_sum` over the columns ``c_name`` and ``z_name``, as one SQL expression.
 
@@ -223,8 +159,6 @@ def _series_sum_of_columns(u: float, a: float, c_name: str, z_name: str, n: int)
     string is a single call into the JVM, where building it from Column
     objects costs a call per operator; the expression tree is the same.
     """
-    if n > MAX_UNROLLED_TERMS:
-        return _series_sum(u, a, F.col(c_name), F.col(z_name), n)
     z, c = f"`{z_name}`", f"`{c_name}`"
     inner = "1.0D"
     for j in range(n - 1, 0, -1):
@@ -233,52 +167,124 @@ def _series_sum_of_columns(u: float, a: float, c_name: str, z_name: str, n: int)
     return F.expr(f"{_sql_double(u)} * {z} * {inner}")
 
 
-def _expected_from_parts(alive: Column, c_name: str, z_name: str, p: PurchaseParams, n: int) -> Column:
+def quadrature_nodes(p: PurchaseParams, max_t: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """Step and nodes (ln q, ln(1-q)) with ``q = 1/(1+e^-v)`` for the integral in ``_integral_forecast``.
+
+    On the whole line of v the trapezoidal rule converges exponentially: the
+    integrand is small within pi/2 of the real line, and its peak is at least
+    ``1/sqrt(a)`` wide. At both ends it has fallen by ``e^-NODE_RANGE`` for
+    every customer with up to ``MOST_PURCHASES`` purchases, so the number of
+    nodes grows with ln(1/alpha), not with 1/alpha.
+    """
+    step = min(0.25, 0.8 / math.sqrt(p.a))
+    low = -(math.log1p(max_t / p.alpha) + math.log(MOST_PURCHASES) + NODE_RANGE / p.a)
+    high = NODE_RANGE / p.b + max(0.0, math.log(p.a / p.b)) + 3.0
+    v = np.arange(low, high, step)
+    return step, -np.logaddexp(0.0, -v), -np.logaddexp(0.0, v)
+
+
+def _integral_forecast(c: Column, k: Column, p: PurchaseParams, max_t: float) -> Column:
+    """Expected purchases of an active customer by numerical integration.
+
+    The buying rate of an active customer is distributed as Gamma(r+x, alpha+T)
+    and the chance q to stop after a purchase as Beta(a, b+x), which makes
+
+        E = integral over q of Beta(q; a, b+x) (1 - (1 + k q)^-(r+x)) / q,   k = t/(alpha+T)
+
+    The last factor no longer changes where q is next to nothing, so q stops
+    there at a number that can be divided by.
+    """
+    step, log_q, log_rest = quadrature_nodes(p, max_t)
+    parts = zip((p.a * log_q).tolist(), log_rest.tolist(), np.exp(np.maximum(log_q, LEAST_LOG_Q)).tolist())
+    nodes = ", ".join(f"struct({_sql_double(w)} AS w, {_sql_double(rest)} AS rest, {_sql_double(q)} AS q)" for w, rest, q in parts)
+
+    def integral(of: Column) -> Column:
+        def added(total: Column, node: Column) -> Column:
+            bought = F.expm1(-of["s"] * F.log1p(of["k"] * node["q"])) / node["q"]
+            return total - F.exp(node["w"] + of["b"] * node["rest"] - of["log_beta"]) * bought
+
+        return F.lit(step) * F.aggregate(F.expr(f"array({nodes})"), F.lit(0.0), added)
+
+    b = c + F.lit(1.0 - p.a)  # b + x
+    log_beta = F.lit(math.lgamma(p.a)) + lgamma(b) - lgamma(b + F.lit(p.a))
+    # What doesn't change from node to node is worked out once, as the single element of an array.
+    of = F.struct(b.alias("b"), (b + F.lit(p.r - p.b)).alias("s"), k.alias("k"), log_beta.alias("log_beta"))
+    return F.transform(F.array(of), integral)[0]
+
+
+def _horizon_ratio(t: float | Column, tenure: Column, p: PurchaseParams, max_t: float) -> Column:
+    """``t/(alpha+T+t)`` for the series or ``t/(alpha+T)`` for the integral, whichever ``max_t`` calls for."""
+    t = _c(t)
+    before = F.lit(p.alpha) + tenure
+    return t / (before if series_terms(p, max_t) is None else before + t)
+
+
+def _active_forecast(c: Column, ratio: Column, p: PurchaseParams, max_t: float, names: tuple[str, str] | None = None) -> Column:
+    """Expected purchases of an active customer in the next t weeks, t up to ``max_t``, from its ``_horizon_ratio``.
+
+    Uses Euler's transformation of the Gauss hypergeometric function, which
+    stays finite for any x and has a limit at a = 1:
+
+        u = a+b-1-r,  c = a+b+x-1,  z = t/(alpha+T+t),  L = ln(1-z)
+        g = -expm1((a-1) L)/(a-1)    (-L when a = 1)
+        E = c g - e^((a-1) L) * sum_j s_j
+
+    Where the series converges slowly, the integral takes its place. ``names``
+    gives the names of c and the ratio if they are plain columns.
+    """
+    n = series_terms(p, max_t)
+    if n is None:
+        return _integral_forecast(c, ratio, p, max_t)
+    z = ratio
     u = p.a + p.b - 1.0 - p.r
-    c, z = F.col(c_name), F.col(z_name)
     log1mz = F.log1p(-z)
     if abs(p.a - 1.0) < 1e-12:
         g = -log1mz
     else:
         g = -F.expm1(F.lit(p.a - 1.0) * log1mz) / F.lit(p.a - 1.0)
-    series = _series_sum_of_columns(u, p.a, c_name, z_name, n)
-    return alive * (c * g - F.exp(F.lit(p.a - 1.0) * log1mz) * series)
+    series = _series_sum_of_columns(u, p.a, *names, n) if names else _series_sum(u, p.a, c, z, n)
+    return c * g - F.exp(F.lit(p.a - 1.0) * log1mz) * series
+
+
+def expected_purchases(frequency: Column, recency: Column, tenure: Column, t: float, p: PurchaseParams) -> Column:
+    """Expected purchases in the next ``t`` weeks (``t >= 0``)."""
+    if t < 0:
+        raise ValueError("horizon t must be >= 0")
+    if t == 0:
+        return F.lit(0.0)
+    c = F.lit(p.a + p.b - 1.0) + _x(frequency)
+    ratio = _horizon_ratio(t, tenure, p, t)
+    return probability_alive(frequency, recency, tenure, p) * _active_forecast(c, ratio, p, t)
 
 
 def with_expected_purchases(
-    summary: DataFrame, horizons: dict[str, float], p: PurchaseParams
+    summary: DataFrame, horizons: dict[str, float | Column], p: PurchaseParams, max_t: float | None = None
 ) -> DataFrame:
-    """Add one expected-purchases column per named horizon (weeks).
+    """Add one column per named horizon: expected purchases in the next t weeks.
 
-    Staged projections: alive, c and each horizon's z become columns first,
-    so the long series refers to plain columns and the generated code stays
-    small however many terms it needs.
+    A horizon is a number or a column of the summary; for columns, ``max_t``
+    says how far they go at most.  Staged projections: alive, c and each
+    horizon's ratio become columns first, so the long series refers to plain columns
+    and the generated code stays small however many terms it needs.
     """
-    if any(t < 0 for t in horizons.values()):
+    numbers = [t for t in horizons.values() if not isinstance(t, Column)]
+    if any(t < 0 for t in numbers):
         raise ValueError("horizons must be >= 0")
-    x = _x(F.col("frequency"))
+    longest = max([float(t) for t in numbers] + ([float(max_t)] if max_t else []), default=0.0)
     staged = summary.withColumns(
         {
             "_ep_alive": probability_alive(F.col("frequency"), F.col("recency"), F.col("tenure"), p),
-            "_ep_c": F.lit(p.a + p.b - 1.0) + x,
+            "_ep_c": F.lit(p.a + p.b - 1.0) + _x(F.col("frequency")),
         }
     )
-    positive = {name: t for name, t in horizons.items() if t > 0}
     staged = staged.withColumns(
-        {
-            f"_ep_z{i}": F.lit(float(t)) / (F.lit(p.alpha) + F.col("tenure") + F.lit(float(t)))
-            for i, t in enumerate(positive.values())
-        }
+        {f"_ep_z{i}": _horizon_ratio(t, F.col("tenure"), p, longest) for i, t in enumerate(horizons.values())}
     )
-    n = series_terms(p, max(positive.values())) if positive else 1
-    cols = {}
-    for i, name in enumerate(positive):
-        cols[name] = _expected_from_parts(F.col("_ep_alive"), "_ep_c", f"_ep_z{i}", p, n)
-    for name, t in horizons.items():
-        if t == 0:
-            cols[name] = F.lit(0.0)
-    temp = ["_ep_alive", "_ep_c", *[f"_ep_z{i}" for i in range(len(positive))]]
-    return staged.withColumns(cols).drop(*temp)
+    forecasts = {
+        name: F.col("_ep_alive") * _active_forecast(F.col("_ep_c"), F.col(f"_ep_z{i}"), p, longest, ("_ep_c", f"_ep_z{i}"))
+        for i, name in enumerate(horizons)
+    }
+    return staged.withColumns(forecasts).drop("_ep_alive", "_ep_c", *[f"_ep_z{i}" for i in range(len(horizons))])
 
 
 def purchase_log_likelihood(summary: DataFrame, p: PurchaseParams) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from customer_value.functions.special import digamma, lgamma
+from customer_value.functions.special import lgamma
 from customer_value.operators.purchase_model import _digamma as digamma_value
 from customer_value.operators.optimize import StagedProjection, evaluate_points, minimize_newton
 from customer_value.session import reliable_checkpoint
@@ -66,18 +66,6 @@ def log_likelihood(frequency: Column, monetary: Column, s: SpendParams) -> Colum
     )
 
 
-def log_likelihood_gradient(frequency: Column, monetary: Column, s: SpendParams) -> list[Column]:
-    x = frequency.cast("double")
-    p, q, v = (_c(z) for z in s.as_tuple())
-    px = p * x
-    log_vxm = F.log(v + x * monetary)
-    psi_pxq = digamma(px + q)
-    d_p = x * (psi_pxq - digamma(px) + F.log(monetary) + F.log(x) - log_vxm)
-    d_q = psi_pxq - digamma(q) + F.log(v) - log_vxm
-    d_v = q / v - (px + q) / (v + x * monetary)
-    return [d_p, d_q, d_v]
-
-
 def expected_spend(frequency: Column, monetary: Column, s: SpendParams) -> Column:
     """Expected spend per future purchase; fails the job where p x + q <= 1."""
     x = frequency.cast("double")

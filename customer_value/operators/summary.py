@@ -35,11 +35,6 @@ def prepared_lines(lines: DataFrame) -> DataFrame:
     return line_total(cap_outliers(clean, outlier_fences(clean)))
 
 
-def with_days_to(lines: DataFrame, as_of) -> DataFrame:
-    """Add ``days_to_as_of``: whole elapsed days from invoice time to ``as_of``."""
-    return lines.withColumn("days_to_as_of", elapsed_days(F.col("invoice_ts"), ts_literal(as_of)))
-
-
 def customer_history(priced: DataFrame) -> DataFrame:
     """(customer_id, first_ts, last_ts, frequency, total_spend) for every customer.
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from customer_value.operators.purchase_model import (
     PurchaseParams,
     expected_purchases,
-    series_terms,
     with_expected_purchases,
 )
 from customer_value.operators.quantiles import approx_quantiles, exact_quantiles
@@ -51,12 +50,11 @@ def lifetime_value(
 ) -> Column:
     if months < 1:
         raise ValueError("months must be at least 1")
-    terms = series_terms(purchase, months * weeks_per_month)
     spend_col = expected_spend(frequency, monetary, spend)
     previous: Column = F.lit(0.0)
     total: Column = F.lit(0.0)
     for k in range(1, months + 1):
-        current = expected_purchases(frequency, recency, tenure, k * weeks_per_month, purchase, terms)
+        current = expected_purchases(frequency, recency, tenure, k * weeks_per_month, purchase)
         total = total + (current - previous) / F.lit((1.0 + discount_rate) ** k)
         previous = current
     return spend_col * total

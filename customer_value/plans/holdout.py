@@ -13,10 +13,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from customer_value.functions.time import as_timestamp, ts_literal
+from customer_value.functions.time import as_timestamp, elapsed_days, ts_literal
 from customer_value.operators.cleaning import clean_transactions
-from customer_value.operators.purchase_model import expected_purchases, fit_purchase_model
+from customer_value.operators.purchase_model import (
+    expected_purchases,
+    fit_purchase_model,
+    with_expected_purchases,
+)
 from customer_value.operators.outliers import cap_outliers, outlier_fences
 from customer_value.operators.spend_model import expected_spend, fit_spend_model
 from customer_value.operators.summary import (
@@ -32,6 +37,7 @@ from customer_value.plans.scoring import warn_if_unconverged
 from customer_value.session import reliable_checkpoint
 
 DEFAULT_CUTOFF = dt.datetime(2011, 6, 1)
+WEEK = dt.timedelta(weeks=1)
 
 
 def holdout_weeks(cutoff, as_of) -> float:
@@ -76,6 +82,42 @@ def holdout_purchase_check(
     )
 
 
+def weekly_forecast_backtest(
+    lines: DataFrame, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF, penalty: float = 0.001
+) -> DataFrame:
+    """``week, week_end, predicted, actual``: running totals of purchases by the calibration customers after the cutoff.
+
+    The purchase model is fitted once, on the history before ``cutoff``. Every
+    customer then gets a row for each week, whose forecasts are added up in the
+    same pass; the model's expression stands in the plan once, however many
+    weeks there are. An actual purchase counts from the week in which its
+    invoice first appears. Weeks without purchases keep their row.
+    """
+    weeks = int(holdout_weeks(cutoff, as_of))
+    spark = lines.sparkSession
+    calibration = reliable_checkpoint(customer_summary(lines.where(F.col("invoice_ts") < ts_literal(cutoff)), cutoff))
+    fit = fit_purchase_model(calibration, penalty)
+    warn_if_unconverged(purchase=fit)
+    each_week = F.explode(F.sequence(F.lit(1), F.lit(weeks))) if weeks > 0 else F.explode(F.array().cast("array<int>"))
+    ahead = calibration.select("frequency", "recency", "tenure", each_week.alias("week"))
+    forecasts = with_expected_purchases(ahead, {"expected": F.col("week").cast("double")}, fit.params, max_t=weeks)
+    predicted = forecasts.groupBy("week").agg(F.sum("expected").alias("predicted"))
+
+    after = clean_transactions(lines).where(
+        (F.col("invoice_ts") >= ts_literal(cutoff)) & (F.col("invoice_ts") < ts_literal(as_timestamp(cutoff) + weeks * WEEK))
+    )
+    invoices = after.groupBy("customer_id", "invoice").agg(F.min("invoice_ts").alias("first_ts"))
+    known = invoices.join(calibration.select("customer_id"), "customer_id", "left_semi")
+    week = F.floor(elapsed_days(ts_literal(cutoff), F.col("first_ts")) / 7).cast("int") + 1
+    made = known.groupBy(week.alias("week")).agg(F.count("*").alias("made"))
+    so_far = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, 0)  # one row per week of the calendar
+    return (
+        predicted.join(made, "week", "left")
+        .withColumn("actual", F.coalesce(F.sum("made").over(so_far), F.lit(0)))
+        .select("week", (ts_literal(cutoff) + F.make_dt_interval(7 * F.col("week"))).alias("week_end"), "predicted", "actual")
+    )
+
+
 def holdout_error_summary(checks: DataFrame) -> DataFrame:
     diff = F.col("predicted") - F.col("actual")
     return checks.agg(
@@ -128,6 +170,12 @@ def holdout_purchase_check_job(
     return holdout_purchase_check(invoice_lines(spark, folder), cutoff, as_of)
 
 
+def weekly_forecast_backtest_job(
+    spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    return weekly_forecast_backtest(invoice_lines(spark, folder), cutoff, as_of)
+
+
 def holdout_error_summary_job(
     spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF
 ) -> DataFrame:

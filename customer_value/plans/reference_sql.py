@@ -274,3 +274,25 @@ kept AS (
 SELECT CAST(invoice_ts AS DATE) AS day, count(*) AS lines, count(DISTINCT invoice) AS invoices,
        sum(quantity * price) AS revenue
 FROM kept GROUP BY 1"""
+
+# One row per customer of the capped lines, with the month of its first purchase.
+_BUYERS = _FENCES + """,
+buyers AS (
+  SELECT customer_id, CAST(date_trunc('month', min(invoice_ts)) AS DATE) AS cohort_month,
+         count(DISTINCT invoice) AS invoices, sum(quantity * price) AS revenue
+  FROM capped GROUP BY customer_id)"""
+
+CUSTOMER_COHORTS_SQL = "WITH " + _BUYERS + """
+SELECT cohort_month, count(*) AS customers, count(*) FILTER (invoices >= 2) AS repeat_customers,
+       sum(revenue) AS revenue, coalesce(sum(revenue) FILTER (invoices >= 2), 0) AS repeat_revenue
+FROM buyers GROUP BY cohort_month"""
+
+COHORT_RETENTION_SQL = "WITH " + _BUYERS + """,
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM buyers GROUP BY cohort_month),
+active AS (
+  SELECT cohort_month, datediff('month', cohort_month, CAST(invoice_ts AS DATE)) AS months_since,
+         count(DISTINCT customer_id) AS active_customers, sum(quantity * price) AS revenue
+  FROM capped JOIN buyers USING (customer_id) GROUP BY ALL)
+SELECT cohort_month, months_since, cohort_customers, active_customers,
+       active_customers / cohort_customers AS retention, active.revenue
+FROM active JOIN sizes USING (cohort_month)"""

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from customer_value.operators.optimize import minimize_newton
-from customer_value.operators.purchase_model import PurchaseFit, PurchaseParams, expected_purchases
+from customer_value.operators.purchase_model import (
+    DEFAULT_PURCHASE_PARAMS,
+    PurchaseFit,
+    PurchaseParams,
+    expected_purchases,
+    series_terms,
+    with_expected_purchases,
+)
 from customer_value.plans import customer_jobs, holdout, ingest_jobs, ledger_jobs, model_jobs, workbook_jobs
 from customer_value.plans.scoring import UnconvergedFit, score_customers, warn_if_unconverged
 from customer_value.sources.ledger import read_invoice_lines
@@ -188,9 +197,36 @@ def test_a_fit_that_runs_away_stops_and_is_reported():
         warn_if_unconverged(purchase=fit)
 
 
-def test_long_series_for_a_small_rate_parameter(spark):
-    from pyspark.sql import functions as F
-
-    params = (2.0, 0.0005, 0.6, 3.0)
-    e = expected_purchases(F.lit(3.0), F.lit(10.0), F.lit(12.0), 1.0, PurchaseParams(*params))
-    assert spark.range(1).select(e).first()[0] == pytest.approx(brute_expected(3, 10.0, 12.0, 1.0, *params), rel=1e-8)
+def expected_by_integration(x, tx, t_age, t, r, alpha, a, b):
+    """The forecast as an integral over the chance to stop, by Gauss-Legendre rules on many short pieces of its logit."""
+    at, weight = np.polynomial.legendre.leggauss(20)
+    log_beta = math.lgamma(a) + math.lgamma(b + x) - math.lgamma(a + b + x)
+    k = t / (alpha + t_age)
+    edges = np.linspace(-(60 - log_beta) / min(a, 1) - np.log1p(k), (60 - log_beta) / min(b + x, 1), 9000)
+    v = (edges[:-1, None] + edges[1:, None] + np.diff(edges)[:, None] * at) / 2
+    log_q, log_rest = -np.logaddexp(0, -v), -np.logaddexp(0, v)
+    q = np.exp(np.maximum(log_q, -600))
+    value = np.exp(a * log_q + (b + x) * log_rest - log_beta) * -np.expm1(-(r + x) * np.log1p(k * q)) / q
+    stopped = a / (b + x - 1) * ((alpha + t_age) / (alpha + tx)) ** (r + x) if x else 0.0
+    return float((value * weight * np.diff(edges)[:, None] / 2).sum()) / (1 + stopped)
+
+
+@pytest.mark.parametrize("params", [(2.0, 0.0005, 0.6, 3.0), (7.0, 1e-5, 0.54, 4.8), (0.3, 1e-9, 1.0, 0.4), (4.0, 1e-3, 40.0, 30.0), (1.0, 0.01, 0.05, 1.0)])
+def test_forecasts_for_a_small_rate_parameter(spark, params):
+    p = PurchaseParams(*params)
+    assert series_terms(p, 13.0) is None
+    rows = [(2, 0.0, 0.0), (2, 0.0, 1 / 7), (3, 10.0, 12.0), (400, 50.0, 50.0), (0, 0.0, 5.0)]
+    summary = spark.createDataFrame(rows, "frequency long, recency double, tenure double")
+    got = with_expected_purchases(summary, {"week": 1.0, "quarter": 13.0}, p)
+    got = got.withColumn("alone", expected_purchases(F.col("frequency"), F.col("recency"), F.col("tenure"), 13.0, p))
+    for row in got.collect():
+        for t, value in ((1.0, row.week), (13.0, row.quarter), (13.0, row.alone)):
+            assert value == pytest.approx(expected_by_integration(*row[:3], t, *params), rel=1e-8)
+    if p.a != 1.0:  # the closed form has no value there
+        assert expected_by_integration(3, 10.0, 12.0, 1.0, *params) == pytest.approx(brute_expected(3, 10.0, 12.0, 1.0, *params), rel=1e-6)
+
+
+def test_horizons_may_be_columns(spark):
+    summary = spark.createDataFrame([(3, 10.0, 12.0, t) for t in (0.0, 1.0, 4.0)], "frequency long, recency double, tenure double, weeks double")
+    rows = with_expected_purchases(summary, {"e": F.col("weeks")}, DEFAULT_PURCHASE_PARAMS, max_t=4.0).collect()
+    assert [r.e for r in rows] == pytest.approx([brute_expected(3, 10.0, 12.0, r.weeks, *DEFAULT_PURCHASE_PARAMS.as_tuple()) for r in rows], rel=1e-9)
