@@ -20,6 +20,7 @@ from customer_value.operators.value import (
 )
 from customer_value.plans.customer_jobs import ranked
 from customer_value.plans.inputs import account_updates, invoice_lines
+from customer_value.plans.customer_tables import attach_scores, new_table_name, write_by_customer
 from customer_value.plans.scoring import (
     PURCHASE_HORIZONS,
     SCORE_COLUMNS,
@@ -151,8 +152,15 @@ def score_with_fixed_parameters_job(
     return score_with_parameters(invoice_lines(spark, folder), purchase, spend, as_of, months)
 
 
-def value_segments_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    scores = score_with_parameters(invoice_lines(spark, folder), as_of=as_of, refuse_later=False)
+def value_segments_job(
+    spark: SparkSession,
+    folder: str,
+    purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
+    spend: SpendParams = DEFAULT_SPEND_PARAMS,
+    months: int = 3,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    scores = score_with_parameters(invoice_lines(spark, folder), purchase, spend, as_of, months, refuse_later=False)
     return scores.select("customer_id", "clv", "segment")
 
 
@@ -171,14 +179,24 @@ def approx_value_segments_job(
     return valued.select("customer_id", "clv", segment_label(F.col("clv"), edges).alias("segment"))
 
 
-def attach_scores_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Left join of separately computed lifetime values onto the summary.
+def attach_scores_job(
+    spark: SparkSession,
+    folder: str,
+    purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
+    spend: SpendParams = DEFAULT_SPEND_PARAMS,
+    months: int = 3,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    """Lifetime values, stored apart from the summary, joined to it one to one.
 
-    The summary is built once and read twice, as two stored tables would be.
+    Both tables are written in the same buckets of customer_id, so the join moves
+    no rows, however often it is repeated.
     """
-    summary = reliable_checkpoint(_summary(spark, folder, as_of))
-    values = with_lifetime_value(summary, DEFAULT_PURCHASE_PARAMS, DEFAULT_SPEND_PARAMS).select("customer_id", "clv")
-    return summary.join(values, "customer_id", "left")
+    summary_table, values_table = new_table_name("customer_summary"), new_table_name("lifetime_values")
+    write_by_customer(_summary(spark, folder, as_of), summary_table)
+    summary = spark.table(summary_table)
+    write_by_customer(with_lifetime_value(summary, purchase, spend, months).select("customer_id", "clv"), values_table)
+    return attach_scores(summary, spark.table(values_table))
 
 
 def top_expected_purchases_job(
@@ -194,14 +212,30 @@ def top_expected_purchases_job(
     return parts[0].unionByName(parts[1])
 
 
-def top_expected_spend_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    scores = score_with_fixed_parameters_job(spark, folder)
+def top_expected_spend_job(
+    spark: SparkSession,
+    folder: str,
+    k: int = 10,
+    purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
+    spend: SpendParams = DEFAULT_SPEND_PARAMS,
+    months: int = 3,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    scores = score_with_fixed_parameters_job(spark, folder, purchase, spend, months, as_of)
     top = ranked(scores, [F.col("expected_average_profit").desc(), F.col("customer_id").asc()], k)
     return top.select("rank", "customer_id", "frequency", "monetary", "expected_average_profit")
 
 
-def top_lifetime_value_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    scores = score_with_fixed_parameters_job(spark, folder)
+def top_lifetime_value_job(
+    spark: SparkSession,
+    folder: str,
+    k: int = 10,
+    purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
+    spend: SpendParams = DEFAULT_SPEND_PARAMS,
+    months: int = 3,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    scores = score_with_fixed_parameters_job(spark, folder, purchase, spend, months, as_of)
     top = ranked(scores, [F.col("clv").desc(), F.col("customer_id").asc()], k)
     return top.select("rank", *SCORE_COLUMNS)
 
@@ -217,13 +251,27 @@ def forecast_by_segment(scores: DataFrame) -> DataFrame:
     )
 
 
-def forecast_by_segment_job(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast_by_segment(score_with_fixed_parameters_job(spark, folder))
+def forecast_by_segment_job(
+    spark: SparkSession,
+    folder: str,
+    purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
+    spend: SpendParams = DEFAULT_SPEND_PARAMS,
+    months: int = 3,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    return forecast_by_segment(score_with_fixed_parameters_job(spark, folder, purchase, spend, months, as_of))
 
 
-def forecast_by_channel_job(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_by_channel_job(
+    spark: SparkSession,
+    folder: str,
+    purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
+    spend: SpendParams = DEFAULT_SPEND_PARAMS,
+    months: int = 3,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
     """Forecasts totalled by the sales channel of each customer's current account."""
-    scores = score_with_fixed_parameters_job(spark, folder)
+    scores = score_with_fixed_parameters_job(spark, folder, purchase, spend, months, as_of)
     channels = current_channel(account_updates(spark, folder))
     joined = scores.join(channels, "customer_id", "left")
     return joined.groupBy("channel").agg(
@@ -240,16 +288,23 @@ def segment_summary(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("segment").isNotNull()).groupBy("segment").agg(*aggs)
 
 
-def segment_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return segment_summary(score_with_fixed_parameters_job(spark, folder))
+def segment_summary_job(
+    spark: SparkSession,
+    folder: str,
+    purchase: PurchaseParams = DEFAULT_PURCHASE_PARAMS,
+    spend: SpendParams = DEFAULT_SPEND_PARAMS,
+    months: int = 3,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    return segment_summary(score_with_fixed_parameters_job(spark, folder, purchase, spend, months, as_of))
 
 
 def score_customers_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, months: int = 3) -> DataFrame:
     return score_customers(invoice_lines(spark, folder), as_of, months).scores
 
 
-def segment_valuation_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    report = segment_summary(score_customers_job(spark, folder))
+def segment_valuation_report_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, months: int = 3) -> DataFrame:
+    report = segment_summary(score_customers_job(spark, folder, as_of, months))
     return report.withColumn("frequency_sum", F.col("frequency_sum").cast("double"))
 
 
@@ -266,8 +321,11 @@ def export_customer_scores(
     return read_scores_csv(spark, output)
 
 
-def export_customer_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    return export_customer_scores(spark, folder, work_path(spark, "customer-scores"))
+def export_customer_scores_job(
+    spark: SparkSession, folder: str, output: str | None = None, as_of=DEFAULT_AS_OF, months: int = 3
+) -> DataFrame:
+    """Export to ``output``, by default a new folder under the session's checkpoint folder."""
+    return export_customer_scores(spark, folder, output or work_path(spark, "customer-scores"), as_of, months)
 
 
 def write_scores_csv_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A workbook cannot be split, so the unit of parallelism is the file: the table
 of files is spread over tasks by file name and each task parses its own
-workbooks inside ``mapInPandas``.  Parsing reads cell values only (shared and
+workbooks inside ``mapInPandas``.  A sheet is parsed as it is read and handed
+on in batches, so its length doesn't matter for memory.  Parsing reads cell values only (shared and
 inline strings, numbers, booleans, blanks) with the standard library's zip
 and XML readers; styles are not needed because every column's meaning comes
 from its header.
@@ -17,6 +18,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -61,6 +63,8 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Day zero of the 1900 date system as spreadsheets count it.
 SERIAL_EPOCH = dt.datetime(1899, 12, 30)
+#: Rows of a sheet that a task holds before it hands them on.
+ROWS_AT_A_TIME = 5000
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 # The parser needs only the standard library and pandas, so its functions are
@@ -96,11 +100,23 @@ def _sheet_part(z: zipfile.ZipFile, sheet: str) -> str | None:
     return None
 
 
+def _elements(z: zipfile.ZipFile, part: str, within: str, name: str) -> Iterator[ET.Element]:
+    """The elements ``name`` directly within ``within``, each parsed when its turn comes and dropped afterwards."""
+    with z.open(part) as stream:
+        parent = None
+        for event, element in ET.iterparse(stream, ("start", "end")):
+            if event == "start" and element.tag == _MAIN + within:
+                parent = element
+            elif event == "end" and element.tag == _MAIN + name:
+                yield element
+                parent.clear()
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{_MAIN}t")) for si in root.iter(f"{_MAIN}si")]
+    items = _elements(z, "xl/sharedStrings.xml", "sst", "si")
+    return ["".join(t.text or "" for t in item.iter(f"{_MAIN}t")) for item in items]
 
 
 def _cell_value(cell: ET.Element, shared: list[str]):
@@ -120,17 +136,17 @@ def _cell_value(cell: ET.Element, shared: list[str]):
     return float(v.text), False
 
 
-def sheet_rows(content: bytes, sheet: str) -> list[dict] | None:
-    """Rows below the header of ``sheet`` as dicts of ledger columns; None without that sheet."""
+def sheet_rows(content: bytes, sheet: str) -> Iterator[dict]:
+    """Rows below the header of ``sheet`` as dicts of ledger columns, one at a time; none without that sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         part = _sheet_part(z, sheet)
-        if part is None or part not in z.namelist():
-            return None
-        shared = _shared_strings(z)
-        root = ET.fromstring(z.read(part))
+        if part is not None and part in z.namelist():
+            yield from _ledger_rows(_elements(z, part, "sheetData", "row"), _shared_strings(z), sheet)
+
+
+def _ledger_rows(rows: Iterator[ET.Element], shared: list[str], sheet: str) -> Iterator[dict]:
     header: dict[int, str] | None = None
-    out = []
-    for row in root.iter(f"{_MAIN}row"):
+    for row in rows:
         cells = {}
         at = -1
         for cell in row.iter(f"{_MAIN}c"):
@@ -150,8 +166,7 @@ def sheet_rows(content: bytes, sheet: str) -> list[dict] | None:
         for i, name in header.items():
             if i in cells:
                 record[name] = _convert(name, *cells[i])
-        out.append(record)
-    return out
+        yield record
 
 
 def _digits(value: float) -> str:
@@ -190,15 +205,14 @@ def _parse_batches(sheet: str):
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
                 rows = sheet_rows(bytes(content), sheet)
-                if not rows:
-                    continue
-                frame = pd.DataFrame(rows)
-                frame.insert(0, "file_name", name)
-                frame["customer_id"] = frame["customer_id"].astype("Int64")
-                frame["quantity"] = frame["quantity"].astype("float64")
-                frame["price"] = frame["price"].astype("float64")
-                frame["invoice_ts"] = pd.to_datetime(frame["invoice_ts"])
-                yield frame[columns]
+                while some := list(islice(rows, ROWS_AT_A_TIME)):
+                    frame = pd.DataFrame(some)
+                    frame.insert(0, "file_name", name)
+                    frame["customer_id"] = frame["customer_id"].astype("Int64")
+                    frame["quantity"] = frame["quantity"].astype("float64")
+                    frame["price"] = frame["price"].astype("float64")
+                    frame["invoice_ts"] = pd.to_datetime(frame["invoice_ts"])
+                    yield frame[columns]
 
     return parse
 

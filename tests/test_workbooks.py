@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
-from customer_value.sources.workbooks import read_workbooks
+from customer_value.sources.workbooks import ROWS_AT_A_TIME, read_workbooks, sheet_rows
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -93,3 +94,21 @@ def test_reads_named_sheet_of_every_workbook(spark):
         key=lambda r: (r[1], r[7] or 0),
     )
     assert [tuple(r) for r in got] == expected
+
+
+def test_memory_does_not_grow_with_the_rows_of_a_sheet():
+    peaks = []
+    for n in (2_000, 40_000):
+        content = make_workbook({"Data": [HEADER, *([float(i), 1.0, ("inline", f"thing {i}"), 1.0, SERIAL, 1.0, 2.0, None] for i in range(n))]})
+        tracemalloc.start()
+        assert sum(1 for _ in sheet_rows(content, "Data")) == n
+        peaks.append(tracemalloc.get_traced_memory()[1] - len(content))
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_long_sheets_arrive_whole(spark):
+    n = 2 * ROWS_AT_A_TIME + 1
+    content = make_workbook({"Data": [HEADER, *([float(i), 1.0, ("inline", "x"), 1.0, SERIAL, 1.0, 2.0, None] for i in range(n))]})
+    files = spark.createDataFrame([("a.xlsx", content)], "file_name string, content binary")
+    assert sorted(int(r.invoice) for r in read_workbooks(files, "Data").collect()) == [*range(n)]
