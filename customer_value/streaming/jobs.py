@@ -9,11 +9,11 @@ off.
 * :func:`stream_invoice_feed` merges each batch into a ledger table without
   copies (an anti-join against the ledger months the batch touches), so a
   replayed batch adds nothing.
-* :func:`stream_customer_summary` keeps two compact state tables (invoices
-  per customer, and line counts per customer, quantity and price) from which
-  the summary, fences included, is recomputed exactly after every batch.
-* :func:`stream_daily_revenue` drops late lines by a rule that depends only
-  on received_at order, and keeps (day, invoice) totals as state.
+* :func:`stream_customer_summary` and :func:`stream_daily_revenue` add up each
+  batch by itself and store these subtotals in a folder named for the batch.
+  Counts, sums, minima and maxima of batches combine in any order, so no batch
+  reads or rewrites what earlier ones stored, and a replayed batch replaces its
+  own folder. Results are read from all subtotals.
 """
 
 from __future__ import annotations
@@ -23,16 +23,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from customer_value.functions.time import epoch_micros, ts_literal
-from customer_value.operators.cleaning import clean_transactions
+from customer_value.operators.cleaning import clean_transactions, is_clean
 from customer_value.operators.ingest import merge_invoice_batch, read_ledger
 from customer_value.operators.outliers import clamp, outlier_fences
 from customer_value.operators.summary import DEFAULT_AS_OF, summary_from_history
 from customer_value.sources.ledger import INVOICE_LINE_SCHEMA
-from customer_value.streaming.state import VersionedState
 
 LATE_ALLOWANCE = dt.timedelta(days=7)
 
@@ -71,55 +68,45 @@ def read_streamed_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return read_ledger(spark, ledger)
 
 
+# Subtotals of batches ------------------------------------------------------
+
+
+def _store_subtotals(subtotals: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's subtotals to its own folder, in place of those of an interrupted attempt."""
+    subtotals.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+
 # Customer summary --------------------------------------------------------
 
-INVOICE_STATE = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("invoice", T.StringType()),
-        T.StructField("first_ts", T.TimestampNTZType()),
-        T.StructField("last_ts", T.TimestampNTZType()),
-    ]
-)
-PRICE_STATE = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("quantity", T.DoubleType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-SUMMARY_STATE = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("recency", T.DoubleType()),
-        T.StructField("tenure", T.DoubleType()),
-        T.StructField("frequency", T.LongType()),
-        T.StructField("monetary", T.DoubleType()),
-    ]
+PURCHASE_SUBTOTALS = (
+    "customer_id long, invoice string, quantity double, price double, n long, first_ts timestamp_ntz, last_ts timestamp_ntz"
 )
+SUMMARY_SCHEMA = "customer_id long, recency double, tenure double, frequency long, monetary double"
 
 
-def summary_from_state(invoices: DataFrame, prices: DataFrame, as_of) -> DataFrame:
-    """The repeat-customer summary from the two state tables, fences included.
+def purchase_subtotals(lines: DataFrame) -> DataFrame:
+    """Clean lines counted by customer, invoice, quantity and price."""
+    return clean_transactions(lines).groupBy("customer_id", "invoice", "quantity", "price").agg(
+        F.count("*").alias("n"), F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts")
+    )
+
+
+def summary_from_subtotals(subtotals: DataFrame, as_of) -> DataFrame:
+    """The repeat-customer summary of all lines that the subtotals count, fences included.
 
-    Fences are exact weighted quantiles over the (quantity, price, n) groups,
-    which hold every clean line; spend applies the fences to each group.
+    Fences are exact weighted quantiles; spend applies them to each quantity
+    and price, however many lines have them.
     """
-    fences = outlier_fences(prices, weight="n")
-    spend = prices.groupBy("customer_id").agg(
-        F.sum(F.col("n") * clamp("quantity", fences["quantity"]) * clamp("price", fences["price"])).alias(
-            "total_spend"
-        )
+    fences = outlier_fences(subtotals, weight="n")
+    spend = F.col("n") * clamp("quantity", fences["quantity"]) * clamp("price", fences["price"])
+    invoices = subtotals.groupBy("customer_id", "invoice").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum(spend).alias("spend")
     )
-    history = (
-        invoices.groupBy("customer_id")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.count("*").alias("frequency"),
-        )
-        .join(spend, "customer_id")
+    history = invoices.groupBy("customer_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count("*").alias("frequency"),
+        F.sum("spend").alias("total_spend"),
     )
     return summary_from_history(history, as_of)
 
@@ -127,160 +114,92 @@ def summary_from_state(invoices: DataFrame, prices: DataFrame, as_of) -> DataFra
 def stream_customer_summary(
     spark: SparkSession,
     source: str,
-    state_root: str,
+    root: str,
     checkpoint: str,
     as_of=DEFAULT_AS_OF,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the state tables and the summary table current as lines arrive.
+    """Keep the summary table under ``root`` current as lines arrive, late ones included.
 
-    Late lines count like any other: nothing is dropped.  Each batch folds
-    its clean lines into the state (one grouped aggregate per table) and
-    rewrites the summary from the state.
+    Each batch stores its subtotals, and then the summary of all subtotals: one
+    row per repeat customer. Any line can move the fences and with them every
+    customer's spend, so the summary is worked out anew.
     """
-    state = VersionedState(
-        spark, state_root, {"invoices": INVOICE_STATE, "prices": PRICE_STATE, "summary": SUMMARY_STATE}
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = state.latest_before(batch_id)
-        clean = clean_transactions(batch)
-        invoices = (
-            clean.select("customer_id", "invoice", F.col("invoice_ts").alias("first_ts"), F.col("invoice_ts").alias("last_ts"))
-            .unionByName(state.read(previous, "invoices"))
-            .groupBy("customer_id", "invoice")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-        )
-        prices = (
-            clean.select("customer_id", "quantity", "price", F.lit(1).cast("long").alias("n"))
-            .unionByName(state.read(previous, "prices"))
-            .groupBy("customer_id", "quantity", "price")
-            .agg(F.sum("n").alias("n"))
-        )
-        state.write(batch_id, {"invoices": invoices, "prices": prices}, commit=False)
-        written_invoices = state.read(batch_id, "invoices")
-        written_prices = state.read(batch_id, "prices")
-        if not written_prices.isEmpty():
-            summary = summary_from_state(written_invoices, written_prices, as_of)
-        else:
-            summary = spark.createDataFrame([], SUMMARY_STATE)
-        state.write(batch_id, {"summary": summary})
+        subtotals = os.path.join(root, "purchases")
+        _store_subtotals(purchase_subtotals(batch), subtotals, batch_id)
+        so_far = spark.read.schema(PURCHASE_SUBTOTALS).parquet(subtotals)
+        summary = spark.createDataFrame([], SUMMARY_SCHEMA) if so_far.isEmpty() else summary_from_subtotals(so_far, as_of)
+        _store_subtotals(summary, os.path.join(root, "summary"), batch_id)
 
     return _run(read_feed(spark, source), handle, checkpoint, available_now)
 
 
-def read_streamed_summary(spark: SparkSession, state_root: str) -> DataFrame:
-    state = VersionedState(spark, state_root, {"summary": SUMMARY_STATE})
-    return state.read(state.latest(), "summary")
+def read_streamed_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The summary as the latest batch left it."""
+    summaries = spark.read.schema(f"{SUMMARY_SCHEMA}, batch long").parquet(os.path.join(root, "summary"))
+    latest = summaries.select("batch").agg(F.max("batch")).first()[0]
+    return summaries.where(F.col("batch") == latest).drop("batch")
 
 
 # Daily revenue -----------------------------------------------------------
 
-DAY_STATE = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("invoice", T.StringType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("revenue", T.DoubleType()),
-    ]
-)
-MAX_STATE = T.StructType([T.StructField(c, T.TimestampNTZType()) for c in ("max_ts", "last_received", "max_before_last")])
-
-
-def mark_late(batch: DataFrame, carried: tuple = (None, None, None), allowance: dt.timedelta = LATE_ALLOWANCE) -> DataFrame:
-    """Add ``late``: the line's invoice time is more than ``allowance`` before the
-    greatest invoice time among lines received strictly earlier.
-
-    ``carried`` holds what earlier batches leave: the greatest invoice time,
-    the last receive time, and the greatest invoice time received before that.
-    Lines with one receive time may so be split over batches.  The running maximum
-    depends only on the receive time, so lines first collapse to one row per
-    distinct received_at (an aggregate that combines map-side, so a burst of
-    lines received together costs one row).  Over those rows the maximum is
-    taken per hour of received_at (a window partitioned by hour) and combined
-    with the maxima of earlier hours, so no window spans the whole batch and
-    none sorts lines.  The result joins back to the lines on received_at.
+ARRIVAL_SUBTOTALS = "received_at timestamp_ntz, invoice_ts timestamp_ntz, invoice string, lines long, revenue double"
+
+
+def arrival_subtotals(lines: DataFrame) -> DataFrame:
+    """Clean lines and their revenue by receive time, invoice time and invoice.
+
+    Groups without a clean line stay, as their invoice time counts in
+    :func:`without_late`.
     """
-    rows = batch.withColumn("_recv", epoch_micros(F.col("received_at")))
-    times = (
-        rows.groupBy("_recv")
-        .agg(F.max("invoice_ts").alias("_at_max"))
-        .withColumn("_hour", F.floor(F.col("_recv") / F.lit(3_600_000_000)))
+    kept = is_clean()
+    return lines.groupBy("received_at", "invoice_ts", "invoice").agg(
+        F.count_if(kept).alias("lines"), F.sum(F.when(kept, F.col("quantity") * F.col("price"))).alias("revenue")
     )
-    in_hour = Window.partitionBy("_hour").orderBy("_recv").rowsBetween(Window.unboundedPreceding, -1)
-    times = times.withColumn("_prefix", F.max("_at_max").over(in_hour))
-    hourly = times.groupBy("_hour").agg(F.max("_at_max").alias("_hour_max"))
-    # One row per hour of the batch: a small table, ordered on one task.
-    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hourly = hourly.withColumn("_before", F.max("_hour_max").over(earlier)).select("_hour", "_before")
-    none = F.lit(None).cast("timestamp_ntz")
-    latest, last_received, before_last = (none if v is None else ts_literal(v) for v in carried)
-    same_time = F.coalesce(F.col("_recv") == epoch_micros(last_received), F.lit(False))
-    carried_max = F.when(same_time, before_last).otherwise(latest)
+
+
+def without_late(arrivals: DataFrame, allowance: dt.timedelta = LATE_ALLOWANCE) -> DataFrame:
+    """Drop what has an invoice time more than ``allowance`` before the greatest one received strictly earlier.
+
+    The running maximum needs one row per receive time. It is taken within each
+    hour and combined with the maxima of earlier hours, so no window spans more
+    than an hour of arrivals or one row per hour.
+    """
+    times = arrivals.groupBy("received_at").agg(F.max("invoice_ts").alias("greatest")).withColumn("hour", F.date_trunc("hour", "received_at"))
+    in_hour = Window.partitionBy("hour").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = times.groupBy("hour").agg(F.max("greatest").alias("greatest")).select("hour", F.max("greatest").over(earlier_hours).alias("before"))
     seen = (
-        times.join(hourly, "_hour")
-        .select("_recv", F.greatest(carried_max, F.col("_before"), F.col("_prefix")).alias("_seen"))
-    )
-    rows = rows.join(seen, rows["_recv"].eqNullSafe(seen["_recv"])).drop(seen["_recv"])
-    late = F.coalesce(
-        F.col("invoice_ts") < F.col("_seen") - F.lit(allowance),
-        F.lit(False),
-    )
-    return rows.withColumn("late", late).drop("_recv", "_seen")
-
-
-def carry_on(batch: DataFrame, carried: tuple) -> tuple:
-    """What the next batch needs to know of all lines received so far; see :func:`mark_late`."""
-    latest, last_received, before_last = carried
-    batch_last = batch.agg(F.max("received_at")).first()[0]
-    if batch_last is None:
-        return carried
-    earlier = F.max(F.when(F.col("received_at") < ts_literal(batch_last), F.col("invoice_ts")))
-    batch_max, batch_earlier = batch.agg(F.max("invoice_ts"), earlier).first()
-    before = before_last if last_received == batch_last else latest
-    greatest = [max((v for v in pair if v is not None), default=None) for pair in ((latest, batch_max), (before, batch_earlier))]
-    return greatest[0], batch_last, greatest[1]
-
-
-def daily_revenue_from_state(days: DataFrame) -> DataFrame:
-    return days.groupBy("day").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.count("*").cast("bigint").alias("invoices"),
-        F.sum("revenue").alias("revenue"),
+        times.withColumn("within", F.max("greatest").over(in_hour))
+        .join(hours, "hour")
+        .select("received_at", F.greatest("before", "within").alias("seen"))
     )
+    late = F.coalesce(F.col("invoice_ts") < F.col("seen") - F.lit(allowance), F.lit(False))
+    return arrivals.join(seen, "received_at").where(~late).drop("seen")
 
 
 def stream_daily_revenue(
-    spark: SparkSession, source: str, state_root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Daily lines, invoices and revenue of clean, not-late lines, kept as (day, invoice) state."""
-    state = VersionedState(spark, state_root, {"days": DAY_STATE, "max": MAX_STATE})
+    """Store each batch's subtotals by arrival under ``root``; see :func:`read_daily_revenue`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = state.latest_before(batch_id)
-        carried_row = state.read(previous, "max").first() if previous is not None else None
-        carried = tuple(carried_row) if carried_row else (None, None, None)
-        marked = mark_late(batch, carried)
-        kept = clean_transactions(marked.where(~F.col("late")))
-        per_invoice = kept.groupBy(F.to_date("invoice_ts").alias("day"), "invoice").agg(
-            F.count("*").alias("lines"), F.sum(F.col("quantity") * F.col("price")).alias("revenue")
-        )
-        days = (
-            per_invoice.unionByName(state.read(previous, "days"))
-            .groupBy("day", "invoice")
-            .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
-        )
-        state.write(
-            batch_id,
-            {"days": days, "max": spark.createDataFrame([carry_on(batch, carried)], MAX_STATE)},
-        )
+        _store_subtotals(arrival_subtotals(batch), root, batch_id)
 
     return _run(read_feed(spark, source), handle, checkpoint, available_now)
 
 
-def read_daily_revenue(spark: SparkSession, state_root: str) -> DataFrame:
-    state = VersionedState(spark, state_root, {"days": DAY_STATE})
-    return daily_revenue_from_state(state.read(state.latest(), "days"))
+def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily lines, invoices and revenue of the clean lines so far that were not late."""
+    arrivals = without_late(spark.read.schema(ARRIVAL_SUBTOTALS).parquet(root)).where("lines > 0")
+    invoices = arrivals.groupBy(F.to_date("invoice_ts").alias("day"), "invoice").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+    )
+    return invoices.groupBy("day").agg(
+        F.sum("lines").alias("lines"), F.count("*").alias("invoices"), F.sum("revenue").alias("revenue")
+    )
 
 
 def run_to_end(query: StreamingQuery) -> None:

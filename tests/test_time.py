@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from customer_value.functions.time import elapsed_days, epoch_micros
 from customer_value.operators.summary import customer_history, summary_from_history
-from customer_value.streaming.jobs import carry_on, mark_late
+from customer_value.streaming.jobs import arrival_subtotals, without_late
 
 TIMES = "a timestamp_ntz, b timestamp_ntz"
 
@@ -39,23 +39,34 @@ def test_summary_does_not_depend_on_the_time_zone(spark, zone):
 
 
 def feed(spark, rows):
-    return spark.createDataFrame([(dt.datetime(2011, 1, 1 + d, h), dt.datetime(2011, 2, r)) for d, h, r in rows], "invoice_ts timestamp_ntz, received_at timestamp_ntz")
+    times = [(dt.datetime(2011, 1, 1 + d, h), dt.datetime(2011, 2, r)) for d, h, r in rows]
+    lines = spark.createDataFrame(times, "invoice_ts timestamp_ntz, received_at timestamp_ntz")
+    return lines.selectExpr(
+        "*", "'1' invoice", "'A' stock_code", "'thing' description", "1D quantity", "2D price", "1L customer_id", "'UK' country"
+    )
 
 
-def late_flags(marked):
-    return sorted((r.received_at, r.invoice_ts, r.late) for r in marked.collect())
+def on_time(subtotals, **allowance):
+    kept = without_late(subtotals, **allowance).where("lines > 0").groupBy("received_at", "invoice_ts").agg(F.sum("lines").alias("n"), F.sum("revenue").alias("revenue"))
+    assert all(r.revenue == 2 * r.n for r in kept.collect())
+    return sorted((r.received_at.day, r.invoice_ts.day - 1, r.n) for r in kept.collect())
 
 
-def test_lateness_does_not_depend_on_where_batches_are_cut(spark):
+def test_lateness_does_not_depend_on_where_batches_are_cut(spark, zone):
     rows = [(0, 0, 1), (20, 0, 2), (2, 0, 2), (3, 0, 2), (21, 0, 3), (4, 0, 3), (15, 0, 3)]
-    whole = late_flags(mark_late(feed(spark, rows)))
-    assert [x[2] for x in whole].count(True) == 1
+    whole = on_time(arrival_subtotals(feed(spark, rows)))
+    assert whole == sorted((r, d, 1) for d, _, r in rows if (d, r) != (4, 3))
     for cut in range(1, len(rows)):
         first, second = feed(spark, rows[:cut]), feed(spark, rows[cut:])
-        state = carry_on(first, (None, None, None))
-        assert sorted(late_flags(mark_late(first)) + late_flags(mark_late(second, state))) == whole
+        assert on_time(arrival_subtotals(first).unionByName(arrival_subtotals(second))) == whole
 
 
 def test_allowance_in_hours(spark):
-    rows = feed(spark, [(5, 20, 1), (5, 9, 2), (5, 7, 3)])
-    assert [x[2] for x in late_flags(mark_late(rows, allowance=dt.timedelta(hours=12)))] == [False, False, True]
+    rows = arrival_subtotals(feed(spark, [(5, 20, 1), (5, 9, 2), (5, 7, 3)]))
+    assert [r for r, _, _ in on_time(rows, allowance=dt.timedelta(hours=12))] == [1, 2]
+
+
+def test_lines_that_cleaning_drops_still_show_how_late_others_are(spark):
+    lines = feed(spark, [(20, 0, 1), (2, 0, 2)]).withColumn("quantity", F.when(F.dayofmonth("received_at") == 1, -1.0).otherwise(1.0))
+    assert on_time(arrival_subtotals(lines)) == []
+    assert on_time(arrival_subtotals(lines.where("quantity > 0"))) == [(2, 2, 1)]
