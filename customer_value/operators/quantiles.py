@@ -246,18 +246,29 @@ def approx_quantiles(
     probs: Sequence[float],
     accuracy: int = APPROX_ACCURACY,
 ) -> dict[str, list[float | None]]:
-    """``percentile_approx`` of each column in one pass; rank error <= n/accuracy."""
-    named = named_columns(columns)
-    aggs = [
-        F.percentile_approx(F.when(_valid(e.cast("double")), e.cast("double")), list(probs), accuracy).alias(
-            f"q{i}"
-        )
-        for i, e in enumerate(named.values())
-    ]
-    row = df.agg(*aggs).first()
+    """Approximate quantiles, interpolated between neighbouring values as the exact ones are.
+
+    Two light passes: one counts the values of each column, the other takes
+    ``percentile_approx`` at the two ranks around each quantile. The rank error
+    is at most n/accuracy, so few values give exact results. Nulls and NaN are
+    ignored; a column without values gives None.
+    """
+    named = {name: F.when(_valid(e.cast("double")), e.cast("double")) for name, e in named_columns(columns).items()}
+    sizes = df.agg(*[F.count(e).alias(f"n{i}") for i, e in enumerate(named.values())]).first()
+    places = {name: [p * (n - 1) for p in probs] for name, n in zip(named, sizes) if n}
+    if not places:
+        return {name: [None] * len(probs) for name in named}
+    sizes = dict(zip(named, sizes))
+    aggs = []
+    for name, at in places.items():
+        ranks = [min(int(place) + k, sizes[name] - 1) for place in at for k in (0, 1)]
+        aggs.append(F.percentile_approx(named[name], [(rank + 0.5) / sizes[name] for rank in ranks], accuracy))
+    around = dict(zip(places, df.agg(*aggs).first()))
     return {
-        name: (list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs))
-        for i, name in enumerate(named)
+        name: [low + (at - int(at)) * (high - low) for at, low, high in zip(places[name], around[name][::2], around[name][1::2])]
+        if name in places
+        else [None] * len(probs)
+        for name in named
     }
 
 

@@ -94,15 +94,12 @@ def segment_edges(scored: DataFrame, column: str = "clv") -> tuple[float, float,
     return q[1], q[2], q[3]
 
 
-def approx_segment_edges(scored: DataFrame, column: str = "clv", accuracy: int = 10_000):
-    """Quartile edges interpolated between the two approximate order statistics around each."""
-    n = scored.where(F.col(column).isNotNull()).count()
-    if not n:
+def approx_segment_edges(scored: DataFrame, column: str = "clv", accuracy: int = 10_000) -> tuple[float, float, float]:
+    """Approximate quartile edges of ``column``, interpolated as the exact ones are."""
+    edges = approx_quantiles(scored, [column], SEGMENT_PROBS, accuracy)[column]
+    if edges[0] is None:
         raise ValueError(f"no {column} values to segment")
-    places = [p * (n - 1) for p in SEGMENT_PROBS]
-    ranks = [min(int(at) + k, n - 1) for at in places for k in (0, 1)]
-    q = approx_quantiles(scored, [column], [(k + 0.5) / n for k in ranks], accuracy)[column]
-    return tuple(q[2 * i] + (at - int(at)) * (q[2 * i + 1] - q[2 * i]) for i, at in enumerate(places))
+    return tuple(edges)
 
 
 def segment_label(column: Column, edges: tuple[float, float, float]) -> Column:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from customer_value.operators.optimize import minimize_newton
+from customer_value.operators.quantiles import approx_quantiles, exact_quantiles
 from customer_value.operators.purchase_model import (
     DEFAULT_PURCHASE_PARAMS,
     PurchaseFit,
@@ -126,6 +127,18 @@ def test_approximate_fences_and_percentiles(spark, folder, clean):
     assert len(profile) > 0 and profile.notna().all(axis=None)
 
 
+def test_quantiles_of_few_and_of_many_values(spark):
+    probs = [0.01, 0.25, 0.5, 0.99]
+    for n in (1, 2, 100, 500):
+        few = spark.range(n).selectExpr("double(id) x", "if(id < 1, 7D, double('NaN')) y", "double(null) z")
+        got = approx_quantiles(few, ["x", "y", "z"], probs)
+        assert got["x"] == pytest.approx(np.quantile(np.arange(n), probs)) and got["y"] == [7.0] * 4 and got["z"] == [None] * 4
+    values = np.random.default_rng(1).lognormal(3, 2, 20_000).round(2)
+    many = spark.createDataFrame(pd.DataFrame({"x": values}))
+    for group, fanout in ((50, 4), (3000, 16)):  # far fewer than there are distinct values
+        assert exact_quantiles(many, ["x"], probs, max_group=group, fanout=fanout)["x"] == pytest.approx(np.quantile(values, probs))
+
+
 def test_cleaning_audit(spark, folder, clean):
     got = {r.step: (r.rows, r.customers) for r in ledger_jobs.cleaning_counts_job(spark, folder).collect()}
     want = [(len(x), x.customer_id.nunique()) for x in clean]
