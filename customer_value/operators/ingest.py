@@ -76,7 +76,7 @@ def ingest_invoice_feed(lines: DataFrame, path: str) -> tuple[DataFrame, IngestR
     fresh = drop_copies(lines.observe(read, F.count(F.lit(1)).alias("n"))).observe(written, F.count(F.lit(1)).alias("n"))
     _by_month(fresh).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
     report = IngestReport(read.get["n"], written.get["n"])
-    LOG.info("ledger %s: %d rows read, %d copies dropped", path, report.rows_read, report.copies_dropped)
+    LOG.warning("ledger %s: %d rows read, %d copies dropped", path, report.rows_read, report.copies_dropped)
     return read_ledger(lines.sparkSession, path), report
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from customer_value.functions.time import as_timestamp, elapsed_days, ts_literal
+from customer_value.functions.time import as_timestamp, elapsed_days, epoch_micros, ts_literal
 from customer_value.operators.cleaning import clean_transactions
 from customer_value.operators.purchase_model import (
     expected_purchases,
@@ -32,9 +32,10 @@ from customer_value.operators.summary import (
     line_total,
     summary_from_history,
 )
+from customer_value.operators.value import MONTHLY_DISCOUNT_RATE, WEEKS_PER_MONTH
 from customer_value.plans.inputs import invoice_lines
-from customer_value.plans.scoring import warn_if_unconverged
-from customer_value.session import reliable_checkpoint
+from customer_value.plans.scoring import scores_at, warn_if_unconverged
+from customer_value.session import reliable_checkpoint, work_path
 
 DEFAULT_CUTOFF = dt.datetime(2011, 6, 1)
 WEEK = dt.timedelta(weeks=1)
@@ -158,6 +159,39 @@ def holdout_spend_check(
     return calibration.select("customer_id", "frequency", "monetary", predicted.alias("predicted")).join(actual, "customer_id")
 
 
+def lifetime_value_backtest(lines: DataFrame, cutoff=DEFAULT_CUTOFF, months: int = 6) -> DataFrame:
+    """``customer_id, segment, clv, actual``: lifetime values at the cutoff against the revenue that followed.
+
+    Customers are scored from the lines before ``cutoff`` alone. ``actual`` is
+    what they spent in the same ``months`` after it, capped at the fences of the
+    earlier lines and discounted month by month as the lifetime value is.
+    """
+    scores = scores_at(lines, cutoff, months).select("customer_id", "segment", "clv")
+    fences = outlier_fences(clean_transactions(lines.where(F.col("invoice_ts") < ts_literal(cutoff))))
+    micros_per_month = round(WEEKS_PER_MONTH * WEEK / dt.timedelta(microseconds=1))
+    month = F.floor((epoch_micros(F.col("invoice_ts")) - epoch_micros(ts_literal(cutoff))) / micros_per_month) + 1
+    after = clean_transactions(lines).where(F.col("invoice_ts") >= ts_literal(cutoff)).withColumn("month", month)
+    priced = line_total(cap_outliers(after.where(F.col("month") <= months), fences))
+    discounted = F.col("total_price") / F.pow(F.lit(1.0 + MONTHLY_DISCOUNT_RATE), F.col("month"))
+    spent = priced.groupBy("customer_id").agg(F.sum(discounted).alias("actual"))
+    return scores.join(spent, "customer_id", "left").fillna({"actual": 0.0})
+
+
+def lifetime_value_backtest_job(
+    spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, months: int = 6, output: str | None = None
+) -> DataFrame:
+    """Write each customer's row and the totals per segment under ``output``; returns the customers.
+
+    ``output`` is by default a new folder under the session's checkpoint folder.
+    """
+    output = output or work_path(spark, "value-backtest")
+    lifetime_value_backtest(invoice_lines(spark, folder), cutoff, months).write.parquet(f"{output}/customers")
+    customers = spark.read.parquet(f"{output}/customers")
+    totals = customers.groupBy("segment").agg(F.count("*").alias("customers"), F.sum("clv").alias("clv"), F.sum("actual").alias("actual"))
+    totals.coalesce(1).write.parquet(f"{output}/segments")  # four rows at most
+    return customers
+
+
 def calibration_holdout_split_job(
     spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF, as_of=DEFAULT_AS_OF
 ) -> DataFrame:

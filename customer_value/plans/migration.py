@@ -7,20 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from customer_value.functions.time import as_timestamp, ts_literal
+from customer_value.functions.time import as_timestamp
 from customer_value.operators.summary import DEFAULT_AS_OF
 from customer_value.plans.inputs import invoice_lines
-from customer_value.plans.scoring import score_customers
+from customer_value.plans.scoring import scores_at
 from customer_value.session import work_path
 
 DEFAULT_FROM_DATE = dt.datetime(2011, 6, 1)
 
 
-def scores_at(lines: DataFrame, date, months: int = 3) -> DataFrame:
-    """Scores as they would have been on ``date``: later lines count for nothing, not even for the fences."""
-    return score_customers(lines.where(F.col("invoice_ts") < ts_literal(date)), date, months).scores
-
-
 def segment_migration(lines: DataFrame, from_date=DEFAULT_FROM_DATE, to_date=DEFAULT_AS_OF, months: int = 3) -> DataFrame:
     """``customer_id, segment_before, segment_after, clv_before, clv_after`` of everyone scored at ``to_date``.
 

@@ -296,3 +296,11 @@ active AS (
 SELECT cohort_month, months_since, cohort_customers, active_customers,
        active_customers / cohort_customers AS retention, active.revenue
 FROM active JOIN sizes USING (cohort_month)"""
+
+REVENUE_BY_CHANNEL_SQL = "WITH " + _FENCES + """,
+entries AS (
+  SELECT customer_id, updated_at, min(lower(trim(channel))) AS channel FROM account_updates GROUP BY ALL)
+SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, e.channel, count(DISTINCT c.customer_id) AS customers,
+       count(DISTINCT invoice) AS invoices, sum(quantity * price) AS revenue
+FROM capped c ASOF LEFT JOIN entries e ON c.customer_id = e.customer_id AND c.invoice_ts >= e.updated_at
+GROUP BY ALL"""

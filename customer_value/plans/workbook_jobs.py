@@ -26,5 +26,8 @@ def score_workbook_sheet(
     return read_scores_csv(spark, output)
 
 
-def score_workbook_sheet_job(spark: SparkSession, folder: str) -> DataFrame:
-    return score_workbook_sheet(spark, folder, work_path(spark, "workbook-scores"))
+def score_workbook_sheet_job(
+    spark: SparkSession, folder: str, output: str | None = None, sheet: str = DEFAULT_SHEET, as_of=DEFAULT_AS_OF, months: int = 3
+) -> DataFrame:
+    """Score to ``output``, by default a new folder under the session's checkpoint folder."""
+    return score_workbook_sheet(spark, folder, output or work_path(spark, "workbook-scores"), sheet, as_of, months)

@@ -9,11 +9,12 @@ import pytest
 
 from customer_value.operators.saved_models import load_models, models_frame
 from customer_value.operators import purchase_model, spend_model
-from customer_value.plans import cohorts, customer_jobs, holdout, model_jobs, saved_scoring
+from customer_value.plans import cohorts, customer_jobs, holdout, model_jobs, sales_reports, saved_scoring
 from customer_value.plans.inputs import invoice_lines
+from customer_value.plans.scoring import scores_at
 from tests.compare import assert_same_rows
 from tests.test_models import brute_expected, brute_segments
-from tests.test_reports import clean, folder, same
+from tests.test_reports import clean, fences, folder, same
 
 __all__ = ["clean", "folder"]
 CUTOFF, AS_OF = pd.Timestamp(2011, 6, 1), pd.Timestamp(2011, 12, 11)
@@ -93,3 +94,28 @@ def test_cohort_months_are_calendar_months(spark):
     month = dt.date(2010, 12, 1)
     assert [tuple(r) for r in cohorts.customer_cohorts(priced).collect()] == [(month, 2, 1, 15.0, 7.0)]
     assert sorted(map(tuple, cohorts.cohort_retention(priced).collect())) == [(month, 0, 2, 2, 1.0, 9.0), (month, 1, 2, 1, 0.5, 2.0), (month, 2, 2, 1, 0.5, 4.0)]
+
+
+def test_lifetime_values_against_later_revenue(spark, folder, clean, tmp_path):
+    got = holdout.lifetime_value_backtest_job(spark, folder, months=4, output=str(tmp_path / "out")).toPandas()
+    before, after = clean[4][clean[4].invoice_ts < CUTOFF], clean[4][clean[4].invoice_ts >= CUTOFF]
+    month = (after.invoice_ts - CUTOFF) // pd.Timedelta(seconds=2_627_856) + 1
+    spent = after.quantity.clip(*fences(before, "quantity")) * after.price.clip(*fences(before, "price")) / 1.01**month
+    want = spent[month <= 4].groupby(after.customer_id).sum().reindex(got.customer_id, fill_value=0.0)
+    assert got.actual.tolist() == pytest.approx(want.tolist()) and (got.actual == 0).any()
+    same(got, scores_at(invoice_lines(spark, folder), CUTOFF, 4).toPandas()[["customer_id", "segment", "clv"]], "customer_id")
+    totals = spark.read.parquet(str(tmp_path / "out" / "segments")).toPandas()
+    same(totals, got.groupby("segment")[["clv", "actual"]].sum().reset_index(), "segment")
+
+
+def test_products_by_segment(spark, folder, clean):
+    got = sales_reports.segment_products_job(spark, folder).toPandas()
+    scores = model_jobs.score_with_fixed_parameters_job(spark, folder).toPandas()
+    lines = clean[4].merge(scores[["customer_id", "segment"]], on="customer_id")
+    lines["revenue"] = lines.quantity.clip(*fences(clean[4], "quantity")) * lines.price.clip(*fences(clean[4], "price"))
+    want = lines.groupby(["segment", "stock_code"]).agg(customers=("customer_id", "nunique"), revenue=("revenue", "sum")).reset_index()
+    want["share"] = want.revenue / want.groupby("segment").revenue.transform("sum")
+    want["lift"] = want.share / (want.groupby("stock_code").revenue.transform("sum") / want.revenue.sum())
+    same(got, want, ["segment", "stock_code"])
+    assert got.revenue.sum() == pytest.approx((scores.frequency * scores.monetary).sum())
+    assert set(zip(got.stock_code, got.description)) <= set(zip(lines.stock_code, lines.description))

@@ -12,6 +12,7 @@ from customer_value.operators.spend_model import SpendParams
 from customer_value.plans import migration, model_jobs
 from customer_value.plans.customer_tables import attach_scores, write_by_customer
 from customer_value.plans.inputs import invoice_lines
+from customer_value.plans.scoring import scores_at
 from tests.test_reports import folder, same
 
 __all__ = ["folder"]
@@ -59,7 +60,7 @@ def test_segment_migration(spark, folder, tmp_path):
     moves = migration.segment_migration_job(spark, folder, output=str(tmp_path / "moves")).toPandas()
     lines = invoice_lines(spark, folder)
     for date, when in ((migration.DEFAULT_FROM_DATE, "before"), (dt.datetime(2011, 12, 11), "after")):
-        scores = migration.scores_at(lines, date).toPandas()
+        scores = scores_at(lines, date).toPandas()
         there = moves[moves[f"clv_{when}"].notna()]
         same(there, scores[["customer_id", "segment", "clv"]].rename(columns={"segment": f"segment_{when}", "clv": f"clv_{when}"}), "customer_id")
     table = spark.read.parquet(str(tmp_path / "moves" / "segments")).toPandas()

@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from customer_value.plans import cohorts, customer_jobs, holdout, ingest_jobs, ledger_jobs, model_jobs
+from customer_value.plans import cohorts, customer_jobs, holdout, ingest_jobs, ledger_jobs, model_jobs, sales_reports
 from customer_value.plans import reference_sql as sql
 from tests.compare import assert_same_rows
 
@@ -50,6 +50,7 @@ CASES = {
     "purchase_log_likelihood": (model_jobs.purchase_log_likelihood_job, sql.PURCHASE_LOG_LIKELIHOOD_SQL, None),
     "spend_log_likelihood": (model_jobs.spend_log_likelihood_job, sql.SPEND_LOG_LIKELIHOOD_SQL, None),
     "expected_spend": (model_jobs.expected_spend_job, sql.EXPECTED_SPEND_SQL, 1),
+    "revenue_by_channel": (sales_reports.revenue_by_channel_job, sql.REVENUE_BY_CHANNEL_SQL, 2),
     "customer_cohorts": (cohorts.customer_cohorts_job, sql.CUSTOMER_COHORTS_SQL, 1),
     "cohort_retention": (cohorts.cohort_retention_job, sql.COHORT_RETENTION_SQL, 2),
     "frequency_fit_table": (model_jobs.frequency_fit_table_job, sql.FREQUENCY_FIT_TABLE_SQL, 1),
