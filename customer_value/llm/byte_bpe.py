@@ -19,7 +19,9 @@ from functools import lru_cache
 import numpy as np
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+#: What a task keeps before it starts anew: pieces, and characters in them (without spaces, a paragraph is one piece).
 MAX_PIECES = 800_000
+MAX_CHARACTERS = 16_000_000
 SPACE_SYMBOL = "Ġ"
 #: Marks the piece that opens a text; any other begins with a line feed or follows a space.
 OPENING = "\v"
@@ -101,6 +103,7 @@ class ByteBpeEncoder:
 
     def forget(self) -> None:
         self.pieces = PieceIndex()
+        self.characters = 0
         self.ends.clear()
         self.ids = np.empty(1 << 20, dtype=np.uint32)
         self.used = 0
@@ -116,7 +119,7 @@ class ByteBpeEncoder:
         ]
         if whole:
             return self._encode_mixed(texts, whole)
-        if len(self.pieces) > MAX_PIECES:
+        if len(self.pieces) > MAX_PIECES or self.characters > MAX_CHARACTERS:
             self.forget()
         words: list[str] = []
         ends = np.empty(len(texts), dtype=np.int64)
@@ -156,6 +159,7 @@ class ByteBpeEncoder:
         if not new:
             return
         first = len(self.pieces) - len(new)
+        self.characters += sum(map(len, new))
         tokenize, known = self.tokenizer.model.tokenize, self.pieces.get
         lengths, found, rest = [0] * len(new), [], []
         for i, piece in enumerate(new):

@@ -24,6 +24,8 @@ from customer_value.llm.tables import DOCUMENTS, read_table
 
 TOKEN_LIMIT = 512
 MAX_WORDS = 2_000_000
+#: Longer pieces, such as whole paragraphs without spaces, hardly come again.
+LONGEST_KEPT = 100
 #: How byte-level BPE vocabularies of this family cut a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,7 +45,9 @@ class MergeCounter(dict):
         self.added = regex.compile("|".join(added)) if added else None
 
     def __missing__(self, piece: str) -> int:
-        count = self[piece] = sum(map(self.merged_length, self.words.findall(piece_text(piece))))
+        count = sum(map(self.merged_length, self.words.findall(piece_text(piece))))
+        if len(piece) <= LONGEST_KEPT:
+            self[piece] = count
         return count
 
     def merged_length(self, word: str) -> int:

@@ -9,9 +9,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from customer_value.llm import grammar_files, packing
+from customer_value.llm import byte_bpe, grammar_files, packing
 from customer_value.llm.byte_bpe import ByteBpeEncoder, default_tokenizer
-from customer_value.llm.token_counts import count_tokens
+from customer_value.llm.token_counts import MergeCounter, count_tokens
 
 from .corpus import ODD_TEXTS, documents, prose
 
@@ -41,6 +41,17 @@ def test_pieces_give_the_ids_of_whole_texts(expected):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_long_pieces_do_not_pile_up(monkeypatch):
+    """Texts without spaces: every paragraph is one piece, and none comes again."""
+    monkeypatch.setattr(byte_bpe, "MAX_CHARACTERS", 20_000)
+    library, encode, counts = Tokenizer.from_file(default_tokenizer()), ByteBpeEncoder(default_tokenizer()), MergeCounter(default_tokenizer())
+    for seed in range(12):
+        text = "".join(chr(0x4E00 + (seed * 7919 + i * i) % 5000) for i in range(3000))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encode.encode([text])[0].tolist() == ids and counts.count(text) == len(ids)
+        assert encode.characters <= 24_000 and not counts
+
+
 def test_counts_equal_the_library(spark, expected):
     rows = count_tokens(documents(spark, TEXTS, extra=True), limit=100).collect()
     assert {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in rows} == {
