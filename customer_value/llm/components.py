@@ -9,6 +9,9 @@ nothing is gathered in one task or on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +48,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def connecting_pairs(n: int, linked: Callable[[int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer than ``n`` pairs that connect all members connected by links; ``linked(i)`` lists those linked with i.
+
+    A member needs no look-up of its own while it belongs to the largest group:
+    a link from there to a member outside shows when that one is looked up.
+    """
+    root = np.arange(n)
+    looked_up = np.zeros(n, dtype=bool)
+    ones, others = [root[:0]], [root[:0]]
+    largest = 0
+    while len(waiting := np.flatnonzero(~looked_up & (root != largest))):
+        for i in waiting.tolist():
+            if root[i] == largest:
+                continue
+            looked_up[i] = True
+            found = linked(i)
+            roots, at = np.unique(root[found], return_index=True)
+            new = roots != root[i]
+            if new.any():
+                ones.append(np.full(int(new.sum()), i))
+                others.append(found[at[new]])
+                roots = np.append(roots, root[i])
+                root[np.isin(root, roots)] = roots[0]
+                if largest in roots:
+                    largest = roots[0]
+        largest = np.bincount(root).argmax()
+    return np.concatenate(ones), np.concatenate(others)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from customer_value.llm.components import connected_components
+from customer_value.llm.components import connected_components, connecting_pairs
 from customer_value.llm.tables import DOCUMENTS, cut_between, read_table
 from customer_value.session import work_path
 
@@ -123,36 +123,6 @@ def near(one: np.uint64, others: np.ndarray, segment: int) -> np.ndarray:
     return left
 
 
-def connecting_links(members: np.ndarray, segment: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between members that connect all that the chains of a segment connect.
-
-    A member needs no look-up of its own while it belongs to the largest group:
-    a link from there to a member outside shows when that one is looked up.
-    """
-    root = np.arange(len(members))
-    looked_up = np.zeros(len(members), dtype=bool)
-    ones, others = [], []
-    largest = 0
-    while len(waiting := np.flatnonzero(~looked_up & (root != largest))):
-        for i in waiting.tolist():
-            if root[i] == largest:
-                continue
-            looked_up[i] = True
-            linked = near(members[i], members, segment)
-            roots, at = np.unique(root[linked], return_index=True)
-            new = roots != root[i]
-            if new.any():
-                ones.append(np.full(int(new.sum()), members[i]))
-                others.append(members[linked[at[new]]])
-                root[np.isin(root, roots)] = roots[0]
-                if largest in roots:
-                    largest = roots[0]
-        largest = np.bincount(root).argmax()
-    if not ones:
-        return members[:0], members[:0]
-    return np.concatenate(ones), np.concatenate(others)
-
-
 def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct ``fingerprint`` values with three differing bits or fewer."""
     keys = fingerprints.select("fingerprint", F.explode(chain_keys(F.col("fingerprint"))).alias("key"))
@@ -169,8 +139,9 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
         key, parts = None, []
 
         def found() -> pa.RecordBatch:
-            ends = connecting_links(np.concatenate(parts).view(np.uint64), key[0] >> 2 * SEGMENT_BITS + 2)
-            return pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in ends], schema=schema)
+            members, segment = np.concatenate(parts).view(np.uint64), key[0] >> 2 * SEGMENT_BITS + 2
+            ends = connecting_pairs(len(members), lambda i: near(members[i], members, segment))
+            return pa.RecordBatch.from_arrays([pa.array(members[e].view(np.int64)) for e in ends], schema=schema)
 
         for batch in batches:
             named = np.stack([batch.column(c).to_numpy() for c in ("key", "block")])

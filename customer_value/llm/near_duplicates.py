@@ -4,9 +4,11 @@
    universal hash functions over it, and one key for each band of minima.
 2. Documents with equal sets are one class, represented by one of its rows. Rows
    are told apart by a hash of all their columns, as ids may be null or repeat.
-3. Classes that share a band key may be alike. Tying each to the smallest class
-   of its key, and not to all of them, gives clusters outside which no link can
-   lie; a key that many documents share costs one row each.
+3. Classes that share a band key may be alike. A part of their minima, the
+   signature, estimates how alike they are, and those clearly apart, which met
+   by chance, are parted again. What remains connected is a cluster, outside
+   which no link can lie. A key that many classes share is compared in pairs of
+   blocks, and gives only as many links as connect them.
 4. Within a cluster, full shingle sets confirm the links. A large cluster is
    cut into blocks and every two blocks are compared in a task of their own, so
    memory is bounded and no link is lost.
@@ -23,10 +25,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from customer_value.llm.components import connected_components
+from customer_value.llm.components import connected_components, connecting_pairs
 from customer_value.llm.tables import DOCUMENTS, read_table
 from customer_value.session import reliable_checkpoint, work_path
 
@@ -34,6 +36,12 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS = 70
 BAND_MINIMA = 6
+#: Bytes of a signature, one for each of as many minima, and the least share of equal bytes for a candidate.
+#: At a similarity of 0.75, a share of half lies over six standard deviations below the expected one.
+SIGNATURE_BYTES = 128
+CANDIDATE_SHARE = 0.5
+#: Signatures of one key that a task compares at a time.
+BLOCK_SIGNATURES = 1 << 14
 #: Shingles that one comparison holds in memory, about.
 BLOCK_SHINGLES = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -82,8 +90,8 @@ class BandKeys:
             np.minimum(least, products.min(axis=1), out=least)
         return least
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        least = self.minima(shingles).reshape(self.shape).astype(np.uint64)
+    def keys(self, minima: np.ndarray) -> np.ndarray:
+        least = minima.reshape(self.shape).astype(np.uint64)
         keys = self.band.copy()
         for k in range(self.shape[1]):
             keys = mixed(keys * _MIX + least[:, k])
@@ -96,23 +104,28 @@ def hashed_rows(documents: DataFrame) -> DataFrame:
 
 
 def document_signatures(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, row_hash, n_shingles, set_hash, bands`` of each document; null and wordless texts have no hash and no bands."""
+    """``doc_id, row_hash, n_shingles, set_hash, bands, signature`` of each document.
+
+    Null and wordless texts have no hash, no bands and no signature.
+    """
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = BandKeys()
         for batch in batches:
-            sizes, hashes, bands = [], [], []
+            sizes, hashes, bands, marks = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py() or b"", words)
                 sizes.append(len(shingles))
                 hashes.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                bands.append(make.keys(shingles) if len(shingles) else [])
+                minima = make.minima(shingles) if len(shingles) else None
+                bands.append([] if minima is None else make.keys(minima))
+                marks.append(None if minima is None else minima[:SIGNATURE_BYTES].astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row_hash"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "row_hash", "n_shingles", "set_hash", "bands"],
+                [batch.column("doc_id"), batch.column("row_hash"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
+                names=["doc_id", "row_hash", "n_shingles", "set_hash", "bands", "signature"],
             )
 
-    return hashed_rows(documents).mapInArrow(signatures, "doc_id long, row_hash long, n_shingles long, set_hash binary, bands array<long>")
+    return hashed_rows(documents).mapInArrow(signatures, "doc_id long, row_hash long, n_shingles long, set_hash binary, bands array<long>, signature binary")
 
 
 def confirmed_links(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> np.ndarray:
@@ -159,6 +172,44 @@ def confirmed_links(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> n
                     largest = roots[0]
 
 
+def candidate_links(keys: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all rows ``(row_hash, key)`` with one key and signatures that are near enough."""
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int")
+    members = keys.join(shared, "key").select("row_hash", "key", F.explode(block_pairs(F.col("row_hash"), blocks)).alias("block"))
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, ids, marks = None, [], []
+
+        def found() -> pa.RecordBatch:
+            rows, signature = np.array(ids), np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), -1)
+            least = CANDIDATE_SHARE * signature.shape[1]
+            ends = connecting_pairs(len(ids), lambda i: np.flatnonzero((signature == signature[i]).sum(axis=1) >= least))
+            return pa.RecordBatch.from_arrays([pa.array(rows[e], pa.int64()) for e in ends], names=["a", "b"])
+
+        for batch in batches:
+            for key, block, row_hash, mark in zip(*(batch.column(c).to_pylist() for c in ("key", "block", "row_hash", "signature"))):
+                if (key, block) != name:
+                    if len(ids) > 1:
+                        yield found()
+                    name, ids, marks = (key, block), [], []
+                ids.append(row_hash)
+                marks.append(mark)
+        if len(ids) > 1:
+            yield found()
+
+    grouped = members.join(signatures, "row_hash").repartition("key", "block").sortWithinPartitions("key", "block")
+    return grouped.mapInArrow(links, "a long, b long")
+
+
+def block_pairs(row_hash: Column, blocks: Column) -> Column:
+    """The comparisons that a row takes part in when every two blocks meet in one, named by both their numbers."""
+    own = F.pmod(F.xxhash64(row_hash), blocks).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), blocks - 1), lambda other: F.least(own, other).cast("long") * blocks + F.greatest(own, other)
+    )
+
+
 def cluster_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Confirmed links ``(a, b)`` among the rows ``(cluster, block, row_hash, text)`` of each cluster and block."""
 
@@ -201,21 +252,14 @@ def grouped_rows(documents: DataFrame, words: int, percent: int) -> DataFrame:
         F.min("row_hash").alias("class_id"), F.max("n_shingles").alias("n"), F.min(order).alias("first")
     )
 
-    keys = (
-        with_words.join(classes.select(F.col("class_id").alias("row_hash")), "row_hash", "left_semi")
-        .select("row_hash", F.explode("bands").alias("key"))
-    )
-    shared = keys.groupBy("key").agg(F.min("row_hash").alias("hub"), F.max("row_hash").alias("other")).where("hub <> other")
-    candidates = keys.join(shared, "key").where("row_hash <> hub").select(F.col("row_hash").alias("a"), F.col("hub").alias("b"))
+    chosen_rows = with_words.join(classes.select(F.col("class_id").alias("row_hash")), "row_hash", "left_semi").dropDuplicates(["row_hash"])
+    keys = chosen_rows.select("row_hash", F.explode("bands").alias("key"))
+    candidates = candidate_links(keys, chosen_rows.select("row_hash", "signature"))
     clusters = connected_components(candidates).select(F.col("node").alias("row_hash"), F.col("component").alias("cluster"))
 
     sized = clusters.join(classes.select(F.col("class_id").alias("row_hash"), "n"), "row_hash")
     blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("row_hash"), F.col("blocks")).cast("int")
-    pairs = F.transform(  # every two blocks meet in one comparison, named by both numbers
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.least(own, other).cast("long") * F.col("blocks") + F.greatest(own, other),
-    )
+    pairs = block_pairs(F.col("row_hash"), F.col("blocks"))
     placed = clusters.join(blocks, "cluster").select("row_hash", "cluster", F.explode(pairs).alias("block"))
     members = hashed_rows(documents).where("text is not null").join(placed, "row_hash")
     groups = connected_components(cluster_links(members, words, percent))
