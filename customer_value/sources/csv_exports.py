@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 from customer_value.sources.ledger import INVOICE_LINE_SCHEMA, LEDGER_COLUMNS
 from customer_value.sources.workbooks import HEADER_TO_COLUMN
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 #: Stands for quoted empty text while Spark reads, so that it stays distinct from an empty cell.
-EMPTY_TEXT = ""
+EMPTY_TEXT = "\ue000"
 LONGEST_HEADER = 1 << 16
 HEADERS_AT_A_TIME = 32
 
