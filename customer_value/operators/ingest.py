@@ -50,9 +50,14 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.date_format(F.col("invoice_ts"), "yyyy-MM"))
 
 
-def _by_month(df: DataFrame) -> DataFrame:
-    """Rows with their month, dealt out so that a task writes few months and a large month has several tasks."""
-    return _with_month(df).hint("rebalance", MONTH)
+def _by_time(lines: DataFrame) -> DataFrame:
+    """Lines dealt out by ranges of invoice time.
+
+    Copies meet in one task, which :func:`drop_copies` then needs no further
+    shuffle for; and a task writes few months, while a large month has
+    several tasks.
+    """
+    return lines.repartitionByRange("invoice_ts", "invoice", "line_no")
 
 
 LEDGER_TABLE_SCHEMA = T.StructType([*INVOICE_LINE_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
@@ -73,8 +78,10 @@ def ingest_invoice_feed(lines: DataFrame, path: str) -> tuple[DataFrame, IngestR
     Returns a reader over the table and counts of rows read and written.
     """
     read, written = Observation(), Observation()
-    fresh = drop_copies(lines.observe(read, F.count(F.lit(1)).alias("n"))).observe(written, F.count(F.lit(1)).alias("n"))
-    _by_month(fresh).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+    # Counted after the shuffle, as finding the ranges reads the lines once more.
+    arrived = _by_time(lines).observe(read, F.count(F.lit(1)).alias("n"))
+    fresh = drop_copies(arrived).observe(written, F.count(F.lit(1)).alias("n"))
+    _with_month(fresh).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
     report = IngestReport(read.get["n"], written.get["n"])
     LOG.warning("ledger %s: %d rows read, %d copies dropped", path, report.rows_read, report.copies_dropped)
     return read_ledger(lines.sparkSession, path), report
