@@ -87,6 +87,13 @@ def ingest_invoice_feed(lines: DataFrame, path: str) -> tuple[DataFrame, IngestR
     return read_ledger(lines.sparkSession, path), report
 
 
+def lines_not_held(batch: DataFrame, held: DataFrame) -> DataFrame:
+    """Lines of ``batch`` without copies and without those that ``held`` has, in one shuffle of both."""
+    lines = batch.select(*LINE_COLUMNS, F.lit(False).alias("held")).union(held.select(*LINE_COLUMNS, F.lit(True)))
+    groups = _by_time(lines).groupBy(*LINE_KEY).agg(F.min("received_at").alias("received_at"), F.max("held").alias("held"))
+    return groups.where(~F.col("held")).select(*LINE_COLUMNS)
+
+
 def merge_invoice_batch(batch: DataFrame, path: str) -> DataFrame:
     """Append the lines of ``batch`` that the ledger at ``path`` does not hold yet.
 
@@ -96,13 +103,13 @@ def merge_invoice_batch(batch: DataFrame, path: str) -> DataFrame:
     batch touches are read.
     """
     spark = batch.sparkSession
-    fresh = _with_month(drop_copies(batch))
     if path_exists(spark, path):
         stored = _stored(spark, path)
-        months = [r[MONTH] for r in fresh.select(MONTH).distinct().collect()]
+        months = [r[MONTH] for r in _with_month(batch).select(MONTH).distinct().collect()]
         known_months = [m for m in months if m is not None]
         held = stored.where(F.col(MONTH).isin(known_months) | (F.col(MONTH).isNull() if None in months else F.lit(False)))
-        cond = [fresh[c].eqNullSafe(held[c]) for c in [MONTH, *LINE_KEY]]
-        fresh = fresh.join(held, cond, "left_anti")
-    fresh.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(path)
+        fresh = lines_not_held(batch, held)
+    else:
+        fresh = drop_copies(_by_time(batch))
+    _with_month(fresh).write.mode("append").partitionBy(MONTH).parquet(path)
     return read_ledger(spark, path)

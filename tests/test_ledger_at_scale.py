@@ -21,3 +21,9 @@ def shuffles(df):
 
 def test_ingest_shuffles_lines_once(lines):
     assert shuffles(ingest.drop_copies(ingest._by_time(lines))) == 1
+
+
+def test_merge_shuffles_batch_and_ledger_once(lines):
+    fresh = ingest.lines_not_held(lines, lines.where("line_no = 1"))
+    assert shuffles(fresh) == 1
+    assert_same_rows(fresh.collect(), ingest.drop_copies(lines.where("line_no > 1")).collect())
