@@ -54,14 +54,14 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
 
 
 def stream_invoice_feed(
-    spark: SparkSession, source: str, ledger: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, ledger: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Append each micro-batch's new lines to the ledger table at ``ledger``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_invoice_batch(batch, ledger)
 
-    return _run(read_feed(spark, source), handle, checkpoint, available_now)
+    return _run(read_feed(spark, source, files_per_batch), handle, checkpoint, available_now)
 
 
 def read_streamed_ledger(spark: SparkSession, ledger: str) -> DataFrame:
