@@ -118,6 +118,7 @@ def stream_customer_summary(
     checkpoint: str,
     as_of=DEFAULT_AS_OF,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep the summary table under ``root`` current as lines arrive, late ones included.
 
@@ -133,7 +134,7 @@ def stream_customer_summary(
         summary = spark.createDataFrame([], SUMMARY_SCHEMA) if so_far.isEmpty() else summary_from_subtotals(so_far, as_of)
         _store_subtotals(summary, os.path.join(root, "summary"), batch_id)
 
-    return _run(read_feed(spark, source), handle, checkpoint, available_now)
+    return _run(read_feed(spark, source, files_per_batch), handle, checkpoint, available_now)
 
 
 def read_streamed_summary(spark: SparkSession, root: str) -> DataFrame:
