@@ -182,14 +182,14 @@ def without_late(arrivals: DataFrame, allowance: dt.timedelta = LATE_ALLOWANCE)
 
 
 def stream_daily_revenue(
-    spark: SparkSession, source: str, root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, root: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Store each batch's subtotals by arrival under ``root``; see :func:`read_daily_revenue`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _store_subtotals(arrival_subtotals(batch), root, batch_id)
 
-    return _run(read_feed(spark, source), handle, checkpoint, available_now)
+    return _run(read_feed(spark, source, files_per_batch), handle, checkpoint, available_now)
 
 
 def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
