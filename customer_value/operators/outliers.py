@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from customer_value.operators.quantiles import approx_quantiles, exact_quantiles
@@ -49,7 +49,7 @@ class Fence:
 
 
 def outlier_fences(
-    lines: DataFrame, columns: Sequence[str] = CAPPED_COLUMNS, weight: str | None = None
+    lines: DataFrame, columns: Sequence[str] | dict[str, Column] = CAPPED_COLUMNS, weight: str | None = None
 ) -> dict[str, Fence]:
     """Exact fences of each column, all columns in one distributed quantile job."""
     q = exact_quantiles(lines, columns, [LOWER_PROB, UPPER_PROB], weight=weight)
@@ -71,9 +71,9 @@ def fences_frame(spark: SparkSession, fences: dict[str, Fence]) -> DataFrame:
     )
 
 
-def clamp(column: str, fence: Fence):
+def clamp(column: str | Column, fence: Fence) -> Column:
     """``column`` clamped to the fence; null stays null."""
-    c = F.col(column)
+    c = F.col(column) if isinstance(column, str) else column
     if fence.lower is None:
         return c
     return (

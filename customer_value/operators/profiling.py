@@ -24,21 +24,37 @@ def _valid_value(expr: Column) -> Column:
     return F.when(v.isNotNull() & ~F.isnan(v), v)
 
 
+def _weighted_moments(df: DataFrame, values: list[Column], weight: str) -> list[tuple[Column, Column, Column]]:
+    """Count, mean and standard deviation of each value; deviations are taken from means found in a first pass."""
+    w = F.col(weight)
+    counts = [F.coalesce(F.sum(F.when(v.isNotNull(), w)), F.lit(0)) for v in values]
+    means = df.agg(*[(F.sum(v * w) / F.sum(F.when(v.isNotNull(), w))).alias(f"m{i}") for i, v in enumerate(values)]).first()
+    return [
+        (n, F.lit(mean).cast("double"), F.when(n > 1, F.sqrt(F.sum(w * (v - F.lit(mean)) * (v - F.lit(mean))) / (n - 1))))
+        for v, n, mean in zip(values, counts, means)
+    ]
+
+
 def profile(
-    df: DataFrame, columns: Sequence[str] | dict[str, Column], key: str = "column"
+    df: DataFrame, columns: Sequence[str] | dict[str, Column], key: str = "column", weight: str | None = None
 ) -> DataFrame:
     """One row per column: count, mean, std (n-1), min, p25, p50, p75, max.
 
     ``columns`` are names or a mapping of output names to expressions.
+    ``weight`` names an optional column that tells how many equal rows a row
+    stands for.
     """
     named = {k: _valid_value(v) for k, v in named_columns(columns).items()}
-    quart = exact_quantiles(df, named, QUARTILES)
+    quart = exact_quantiles(df, named, QUARTILES, weight=weight)
+    moments = _weighted_moments(df, list(named.values()), weight) if weight else [
+        (F.count(expr), F.avg(expr), F.stddev_samp(expr)) for expr in named.values()
+    ]
     aggs = []
-    for i, expr in enumerate(named.values()):
+    for i, (expr, (count, mean, std)) in enumerate(zip(named.values(), moments)):
         aggs += [
-            F.count(expr).alias(f"count_{i}"),
-            F.avg(expr).alias(f"mean_{i}"),
-            F.stddev_samp(expr).alias(f"std_{i}"),
+            count.alias(f"count_{i}"),
+            mean.alias(f"mean_{i}"),
+            std.alias(f"std_{i}"),
             F.min(expr).alias(f"min_{i}"),
             F.max(expr).alias(f"max_{i}"),
         ]

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from customer_value.functions.time import elapsed_days, ts_literal
 from customer_value.operators import cleaning, profiling
 from customer_value.operators.outliers import (
+    CAPPED_COLUMNS,
     approx_outlier_fences,
     cap_outliers,
+    clamp,
     fences_frame,
     outlier_fences,
 )
 from customer_value.operators.quantiles import approx_quantiles, exact_quantiles, quantile_frame
 from customer_value.operators.summary import DEFAULT_AS_OF, line_total
 from customer_value.plans.inputs import invoice_lines
-from customer_value.session import work_path
+from customer_value.session import reliable_checkpoint, work_path
 from customer_value.sources.ledger import scan_transactions
 
 QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -119,30 +121,33 @@ PROFILE_STEPS = ("raw", "complete", "not_cancelled", "positive", "capped")
 
 
 def cleaning_step_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quantity and price profiled after each cleaning step, all steps in one pass.
+    """Quantity and price profiled after each cleaning step, all steps from one count of values.
 
-    Each line is tagged with how far it gets through the filters; a step's
-    profile takes the lines that reach it, so every (step, column) pair is a
-    conditional expression over a single scan.
+    Each line is tagged with how far it gets through the filters, and equal
+    values that get equally far are counted once. A step's profile takes the
+    values that reach it, so fences and profiles read this small table instead
+    of the lines.
     """
-    lines = invoice_lines(spark, folder)
-    fences = outlier_fences(cleaning.clean_transactions(lines))
-    passed = cleaning.steps_passed()
-    thresholds = {"raw": 0, "complete": 1, "not_cancelled": 2, "positive": 4}
+    values = reliable_checkpoint(value_counts_by_step(invoice_lines(spark, folder)))
+    reached = lambda column, least: F.when((F.col("column") == column) & (F.col("passed") >= least), F.col("value"))
+    fences = outlier_fences(values, {c: reached(c, 4) for c in CAPPED_COLUMNS}, weight="n")
+    thresholds = {"raw": 0, "complete": 1, "not_cancelled": 2, "positive": 4, "capped": 4}
     named = {}
     for step in PROFILE_STEPS:
-        for column in ("quantity", "price"):
-            if step == "capped":
-                f = fences[column]
-                c = F.col(column)
-                value = F.when(c < F.lit(f.lower), F.lit(f.lower)).when(c > F.lit(f.upper), F.lit(f.upper)).otherwise(c)
-                named[f"{step}|{column}"] = F.when(passed >= 4, value)
-            else:
-                named[f"{step}|{column}"] = F.when(passed >= thresholds[step], F.col(column))
-    prof = profiling.profile(lines, named, key="name")
+        for column in CAPPED_COLUMNS:
+            value = reached(column, thresholds[step])
+            named[f"{step}|{column}"] = clamp(value, fences[column]) if step == "capped" else value
+    prof = profiling.profile(values, named, key="name", weight="n")
     parts = F.split(F.col("name"), r"\|")
     return prof.select(
         parts.getItem(0).alias("step"),
         parts.getItem(1).alias("column"),
         *profiling.PROFILE_FIELDS,
     )
+
+
+def value_counts_by_step(lines: DataFrame) -> DataFrame:
+    """(column, value, passed, n): lines by quantity and by price, and by how many filters they pass."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CAPPED_COLUMNS]))
+    counted = lines.select(cleaning.steps_passed().alias("passed"), pairs.alias("pair")).select("pair.*", "passed")
+    return counted.where(F.col("value").isNotNull()).groupBy("column", "value", "passed").agg(F.count("*").alias("n"))

@@ -27,3 +27,18 @@ def test_merge_shuffles_batch_and_ledger_once(lines):
     fresh = ingest.lines_not_held(lines, lines.where("line_no = 1"))
     assert shuffles(fresh) == 1
     assert_same_rows(fresh.collect(), ingest.drop_copies(lines.where("line_no > 1")).collect())
+
+
+def test_profile_of_counted_values_equals_profile_of_lines(lines):
+    values = value_counts_by_step(lines)
+    assert values.count() == values.select("column", "value", "passed").distinct().count() < lines.count()
+    prices = values.where("column = 'price'").withColumnRenamed("value", "price")
+    assert_same_rows(profiling.profile(prices, ["price"], weight="n").collect(), profiling.profile(lines, ["price"]).collect())
+
+
+def test_profile_of_counted_values_when_few(spark):
+    few = spark.createDataFrame([(1.0, None, 1), (1.0, 5.0, 1)], "none_left double, one double, n long").where("n = 1")
+    few = few.selectExpr("if(none_left > 1, none_left, null) AS none_left", "one", "n")
+    assert_same_rows(
+        profiling.profile(few, ["none_left", "one"], weight="n").collect(), profiling.profile(few, ["none_left", "one"]).collect()
+    )
