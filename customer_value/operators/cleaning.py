@@ -8,6 +8,7 @@ numeric predicate carries an explicit ``isnan`` guard.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -102,27 +103,22 @@ def quarantine_invalid_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
-CLEAN_TAG = "clean"
-
-
 def write_clean_and_quarantine(
     lines: DataFrame, path: str, mode: str = "errorifexists"
 ) -> tuple[DataFrame, DataFrame]:
-    """Write clean and rejected lines in one pass, as one table partitioned by outcome.
+    """Write clean and rejected lines as two tables under ``path``.
 
-    Each line is tagged ``clean`` or with the first rule it breaks and written
-    once, partitioned by that tag.  The clean table is the ``clean`` partition
-    and the quarantine table the others; partition pruning means each reader
-    touches only its own files.  Returns (clean lines, quarantined lines).
+    Each table is filtered and written as it is read, so a task holds no more
+    than the row group it writes, however many lines it has.  (A single table
+    partitioned by outcome would sort all lines of a task first.)  Returns
+    (clean lines, quarantined lines).
     """
-    spark = lines.sparkSession
-    cols = lines.columns
-    tagged = lines.withColumn("reason", F.coalesce(rejection_reason(), F.lit(CLEAN_TAG)))
-    tagged.write.mode(mode).partitionBy("reason").parquet(path)
-    stored = spark.read.schema(tagged.schema).parquet(path)
-    clean = stored.where(F.col("reason") == CLEAN_TAG).select(*cols)
-    quarantined = stored.where(F.col("reason") != CLEAN_TAG).select(*cols, "reason")
-    return clean, quarantined
+    outcomes = []
+    for name, kept in (("clean", clean_transactions(lines)), ("quarantine", quarantine_invalid_lines(lines))):
+        table = os.path.join(path, name)
+        kept.write.mode(mode).parquet(table)
+        outcomes.append(lines.sparkSession.read.schema(kept.schema).parquet(table))
+    return tuple(outcomes)
 
 
 CLEANING_STEPS = (

@@ -29,6 +29,13 @@ def test_merge_shuffles_batch_and_ledger_once(lines):
     assert_same_rows(fresh.collect(), ingest.drop_copies(lines.where("line_no > 1")).collect())
 
 
+def test_quarantine_is_a_table_of_its_own(spark, lines, tmp_path):
+    clean, rejected = cleaning.write_clean_and_quarantine(lines, str(tmp_path / "outcomes"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "outcomes" / "quarantine")).collect(), rejected.collect())
+    assert_same_rows(rejected.collect(), cleaning.quarantine_invalid_lines(lines).collect())
+    assert_same_rows(clean.unionByName(rejected.drop("reason")).collect(), lines.collect())
+
+
 def test_profile_of_counted_values_equals_profile_of_lines(lines):
     values = value_counts_by_step(lines)
     assert values.count() == values.select("column", "value", "passed").distinct().count() < lines.count()
