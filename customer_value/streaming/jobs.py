@@ -7,8 +7,8 @@ stream checkpoint records progress, so a stopped job restarts where it left
 off.
 
 * :func:`stream_invoice_feed` merges each batch into a ledger table without
-  copies (an anti-join against the ledger months the batch touches), so a
-  replayed batch adds nothing.
+  copies (compared with the ledger months the batch touches), so a replayed
+  batch adds nothing.
 * :func:`stream_customer_summary` and :func:`stream_daily_revenue` add up each
   batch by itself and store these subtotals in a folder named for the batch.
   Counts, sums, minima and maxima of batches combine in any order, so no batch
