@@ -57,7 +57,7 @@ def clean_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected lines with their first broken rule, written in one pass with the clean ones."""
+    """Rejected lines with their first broken rule, written as a table beside the clean ones."""
     _, quarantined = cleaning.write_clean_and_quarantine(
         invoice_lines(spark, folder), work_path(spark, "lines-by-outcome")
     )
