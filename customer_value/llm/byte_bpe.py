@@ -4,7 +4,8 @@ A byte-level BPE tokenizer never builds a token across a boundary before a
 space that a visible character follows, so a text's ids are those of its
 space-separated pieces in order. Natural text repeats its words, so a task
 keeps the ids of the pieces it has met (a bounded memory) and calls the
-tokenizers library only for new ones. Texts where the rule can't be relied on
+tokenizers library only for new ones. Marks behind a word are kept apart from
+it, so that a word is encoded once whatever follows it. Texts where the rule can't be relied on
 (they hold an added token's own string) go to the library whole, as do all
 texts of a tokenizer file of another kind.
 """
@@ -17,6 +18,8 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: What a task keeps before it starts anew: pieces, and characters in them (without spaces, a paragraph is one piece).
@@ -25,9 +28,13 @@ MAX_CHARACTERS = 16_000_000
 SPACE_SYMBOL = "Ġ"
 #: Marks the piece that opens a text; any other begins with a line feed or follows a space.
 OPENING = "\v"
+#: Opens what is kept for the marks that directly follow a word.
+FOLLOWING = "\f"
 #: Marks that can follow a word in its piece; an apostrophe would take letters with it.
 WORD_ENDS = ".,;:!?#$%&*|()<>/\"-"
 _TWO_SPACES = re.compile(r"\s\s")
+#: The same for Arrow, whose own white space is ASCII only.
+_ARROW_TWO_SPACES = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]{2}"
 _PIECE_START = re.compile(r" (?=\S)")
 
 
@@ -69,9 +76,22 @@ def split_pieces(text: str) -> list[str]:
     return pieces
 
 
+def pieces_of_texts(texts: list[str]) -> pa.Array:
+    """The pieces of each text as ``split_pieces`` gives them, for many texts at once."""
+    marked = pa.array([OPENING + t for t in texts], pa.large_string())
+    pieces = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
+    in_a_row = np.flatnonzero(pc.match_substring_regex(marked, _ARROW_TWO_SPACES))
+    if len(in_a_row):
+        order = np.arange(len(texts))
+        order[in_a_row] = np.arange(len(texts), len(texts) + len(in_a_row))
+        apart = pa.array([split_pieces(texts[i]) for i in in_a_row], pieces.type)
+        pieces = pa.concat_arrays([pieces, apart]).take(pa.array(order))
+    return pieces
+
+
 def piece_text(piece: str) -> str:
     """What a piece stands for in its text."""
-    if piece[:1] == OPENING:
+    if piece[:1] in (OPENING, FOLLOWING):
         return piece[1:]
     return piece if piece[:1] == "\n" else " " + piece
 
@@ -98,13 +118,12 @@ class ByteBpeEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.vocabulary_size = max(vocabulary.values(), default=0) + 1
         self.symbols = dict(enumerate(byte_symbols()))
-        self.ends: dict[str, list[int]] = {}
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
         self.pieces = PieceIndex()
         self.characters = 0
-        self.ends.clear()
         self.ids = np.empty(1 << 20, dtype=np.uint32)
         self.used = 0
         self.begin = np.empty(1 << 18, dtype=np.int64)
@@ -121,12 +140,10 @@ class ByteBpeEncoder:
             return self._encode_mixed(texts, whole)
         if len(self.pieces) > MAX_PIECES or self.characters > MAX_CHARACTERS:
             self.forget()
-        words: list[str] = []
-        ends = np.empty(len(texts), dtype=np.int64)
-        for i, text in enumerate(texts):
-            words += split_pieces(text)
-            ends[i] = len(words)
-        numbers = np.fromiter(map(self.pieces.__getitem__, words), np.int64, len(words))
+        pieces = pieces_of_texts(texts)
+        ends = 2 * np.cumsum(pc.list_value_length(pieces))
+        coded = pieces.flatten().dictionary_encode()
+        numbers = self._numbers(coded.dictionary)[coded.indices.to_numpy()].ravel()
         self._learn()
         lengths = self.length[numbers]
         after = np.cumsum(lengths)
@@ -135,6 +152,25 @@ class ByteBpeEncoder:
         totals = np.concatenate([[0], after])[np.concatenate([[0], ends])]
         return self.ids[source], np.diff(totals)
 
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """Two numbers for each piece: of its word, and of the marks behind it (or of nothing).
+
+        Words are kept apart from marks, as the same word comes with many endings.
+        """
+        words = pc.ascii_rtrim(pieces, WORD_ENDS)
+        marked = np.flatnonzero(pc.not_equal(pc.binary_length(words), pc.binary_length(pieces)))
+        number = self.pieces.__getitem__
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.full((len(texts), 2), number(FOLLOWING))
+        for i, piece in zip(marked.tolist(), pieces.take(pa.array(marked)).to_numpy(zero_copy_only=False)):
+            word = texts[i]
+            if word[-1:].isalnum():
+                numbers[i, 1] = number(FOLLOWING + piece[len(word) :])
+            else:  # the marks may belong to what stands before them
+                texts[i] = piece
+        numbers[:, 0] = np.fromiter(map(number, texts), np.int64, len(texts))
+        return numbers
+
     def _encode_mixed(self, texts: list[str], whole: list[int]) -> tuple[np.ndarray, np.ndarray]:
         apart = set(whole)
         rest = [i for i in range(len(texts)) if i not in apart]
@@ -150,40 +186,28 @@ class ByteBpeEncoder:
     def _learn(self) -> None:
         """Encode the pieces met for the first time and keep their ids.
 
-        Most pieces are a word with marks behind it. Such a word is one unit of
-        merging, so it goes straight to the library's model, or is taken from a
-        piece that has it with another ending; the rest take the library's
-        whole path.
+        Most pieces are a word. It is one unit of merging, so it goes straight to
+        the library's model; the rest take the library's whole path.
         """
         new, self.pieces.new = self.pieces.new, []
         if not new:
             return
         first = len(self.pieces) - len(new)
         self.characters += sum(map(len, new))
-        tokenize, known = self.tokenizer.model.tokenize, self.pieces.get
+        tokenize = self.tokenizer.model.tokenize
         lengths, found, rest = [0] * len(new), [], []
         for i, piece in enumerate(new):
-            bare = piece.rstrip(WORD_ENDS)
-            spaced = bare[:1] != OPENING and bare[:1] != "\n"
-            word = bare if spaced else bare[1:]
-            if not word.isalpha():
-                rest.append(i)
-                continue
-            before = len(found)
-            for end in ("", ",", "."):
-                number = known(bare + end, first)
-                if number < first:
-                    at, size = int(self.begin[number]), int(self.length[number]) - len(end)
-                    found += self.ids[at : at + size].tolist()
-                    break
-            else:
-                if bare[:1] == "\n":
-                    found += self._end_ids("\n")
-                if not word.isascii():
-                    word = word.encode().decode("latin-1").translate(self.symbols)
-                found += [t.id for t in tokenize(SPACE_SYMBOL + word if spaced else word)]
-            if len(bare) < len(piece):
-                found += self._end_ids(piece[len(bare) :])
+            before, word, space = len(found), piece, SPACE_SYMBOL
+            if not piece.isalpha():
+                word, space = piece[1:], ""
+                if piece[:1] not in (OPENING, "\n") or not word.isalpha():
+                    rest.append(i)
+                    continue
+                if piece[0] == "\n":
+                    found += self.line_feed
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(self.symbols)
+            found += [t.id for t in tokenize(space + word)]
             lengths[i] = len(found) - before
         lengths = np.array(lengths, dtype=np.int64)
         begins = np.cumsum(lengths) - lengths + self._store(np.array(found, dtype=np.uint32))
@@ -197,11 +221,6 @@ class ByteBpeEncoder:
         self.begin[first : len(self.pieces)] = begins
         self.length[first : len(self.pieces)] = lengths
 
-    def _end_ids(self, marks: str) -> list[int]:
-        if marks not in self.ends:
-            self.ends[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
-        return self.ends[marks]
-
     def _store(self, ids: np.ndarray) -> int:
         at = self.used
         while at + len(ids) > len(self.ids):

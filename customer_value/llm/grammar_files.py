@@ -8,7 +8,9 @@ decoded from its own stretch of the sequence and the rules alone.
 
 Frequent pairs are replaced in passes: one pass takes all pairs down to an
 eighth of the highest frequency, the more frequent pair first where two
-overlap. That needs tens of passes over a shard instead of one per rule.
+overlap. That needs tens of passes over a shard instead of one per rule. A pair
+that is too rare once can never become frequent, so a pass looks only at places
+whose pair was frequent enough before or has a new symbol.
 
 Shards are rows of a Parquet table, so that Spark writes and reads them on any
 file system and a lost task is simply run again.
@@ -35,6 +37,12 @@ LEAST_FREQUENT = 16
 BUCKET_BITS = 18
 #: One pass takes pairs down to this part of the highest frequency.
 SPREAD = 8
+#: Rows that join a shard together.
+SLICE_ROWS = 256
+#: Texts are encoded up to MOST_ROWS at once, as their repeated words are looked up once; of long texts
+#: only as many as make ENCODED_BYTES, but SLICE_ROWS at least.
+MOST_ROWS = 1024
+ENCODED_BYTES = 4_000_000
 #: Column names and types of a shard; binary columns hold little-endian numbers.
 SHARD_SCHEMA = (
     "part int, shard int, n_tokens long, terminals long, width int, doc_ids array<long>, "
@@ -42,68 +50,93 @@ SHARD_SCHEMA = (
 )
 
 
-def frequent_pairs(a: np.ndarray, b: np.ndarray, barrier: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs near the highest frequency: keys by frequency, and where they stand with which rank.
+def frequent_pairs(a: np.ndarray, b: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs near the highest frequency, by frequency; where they stand with which rank; and where rare pairs stand.
 
-    Counts by hash bucket first, so that only pairs of full buckets are sorted.
+    Counts by hash bucket first. One pair of each full bucket is told by the
+    bucket; only other pairs that share it are sorted.
     """
+    bits = max(10, min(BUCKET_BITS, len(a).bit_length()))
     bucket = a * np.uint32(0x9E3779B1)
     bucket += b
     bucket *= np.uint32(0x85EBCA77)
-    bucket >>= np.uint32(32 - BUCKET_BITS)
-    closed = np.flatnonzero(b == barrier)
-    bucket[closed] = bucket[np.minimum(closed + 1, len(bucket) - 1)] = 1 << BUCKET_BITS
+    bucket >>= np.uint32(32 - bits)
     bucket = bucket.astype(np.intp)
-    counts = np.bincount(bucket, minlength=(1 << BUCKET_BITS) + 1)
-    counts[-1] = 0
-    floor = max(least, int(counts.max(initial=0)) // SPREAD)
-    at = np.flatnonzero((counts >= floor).take(bucket))
-    keys = a[at].astype(np.uint64) << np.uint64(32) | b[at]
-    pairs, inverse, n = np.unique(keys, return_inverse=True, return_counts=True)
-    order = np.argsort(-n, kind="stable")
+    counts = np.bincount(bucket, minlength=1 << bits)
+    rare = np.flatnonzero((counts < least)[bucket])
+    full = counts >= max(least, int(counts.max()) // SPREAD)
+    at = np.flatnonzero(full[bucket])
+    bucket = bucket[at]
+    keys = a[at].astype(np.uint64)
+    keys <<= np.uint64(32)
+    keys |= b[at]
+    owner = np.zeros(1 << bits, dtype=np.uint64)
+    owner[bucket] = keys
+    number = (np.cumsum(full) - 1)[bucket]
+    other = np.flatnonzero(owner[bucket] != keys)
+    rest, inverse = np.unique(keys[other], return_inverse=True)
+    pairs = owner[full]
+    number[other] = len(pairs) + inverse
+    pairs = np.concatenate([pairs, rest])
+    n = np.bincount(number, minlength=len(pairs))
+    order = np.lexsort((pairs, -n))
     order = order[n[order] >= max(least, int(n.max(initial=0)) // SPREAD)]
-    rank = np.full(len(pairs), len(pairs), dtype=np.int64)
+    rank = np.full(len(pairs), len(pairs))
     rank[order] = np.arange(len(order))
-    rank = rank[inverse]
-    chosen = rank < len(order)
-    return pairs[order], at[chosen], rank[chosen]
+    rank = rank[number]
+    chosen = np.flatnonzero(rank < len(order))
+    pairs = np.stack([pairs[order] >> np.uint64(32), pairs[order] & np.uint64(0xFFFFFFFF)], axis=1)
+    return pairs.astype(np.uint32), at[chosen], rank[chosen], rare
 
 
 def compress(ids: np.ndarray, terminals: int, least: int = LEAST_FREQUENT) -> tuple[np.ndarray, np.ndarray]:
     """The rules (pairs of symbols; rule k stands for ``terminals + k``) and the sequence left.
 
-    Symbol ``terminals - 1`` is a barrier that no rule contains.
+    Symbol ``terminals - 1`` is a barrier that no rule contains. Symbols keep
+    their places; ``after`` and ``before`` lead past those that were replaced.
     """
-    sequence, rules, barrier = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)], terminals - 1
-    symbols = terminals
-    while len(sequence) > 1:
-        pairs, at, rank = frequent_pairs(sequence[:-1], sequence[1:], barrier, least)
+    barrier, end, unranked = terminals - 1, len(ids), np.iinfo(np.int32).max
+    sequence = np.append(ids, barrier).astype(np.uint32)
+    after, before = np.arange(1, end + 2), np.arange(-1, end)
+    here = np.full(end + 1, unranked, dtype=np.int32)
+    left = np.arange(end + 1) < end
+    watched = np.zeros(end + 1, dtype=bool)
+    watched[:-1] = (sequence[:-1] != barrier) & (sequence[1:] != barrier)
+    rules, symbols = [np.empty((0, 2), np.uint32)], terminals
+    while len(places := np.flatnonzero(watched)):
+        pairs, at, rank, rare = frequent_pairs(sequence[places], sequence[after[places]], least)
         if not len(pairs):
             break
-        here = np.full(len(sequence) + 1, len(pairs), dtype=np.int32)
+        watched[places[rare]] = False
+        at = places[at]
         here[at] = rank
-        same = at[sequence[at] == sequence[at + 1]]
-        if len(same):  # in a run of one symbol, every second position can hold its pair
-            opens = np.diff(same, prepend=-2) > 1
-            offset = same - same[opens][np.cumsum(opens) - 1]
-            here[same[offset % 2 == 1]] = len(pairs)
-            at = at[here[at] < len(pairs)]
+        twins = pairs[:, 0] == pairs[:, 1]
+        if twins.any():  # in a run of one symbol, every second position can hold its pair
+            run = at[np.flatnonzero(twins[rank])]
+            opens = before[run] != np.concatenate([[-2], run[:-1]])
+            nth = np.arange(len(run))
+            here[run[(nth - nth[opens][np.cumsum(opens) - 1]) % 2 == 1]] = unranked
         mine = here[at]
-        at = at[(mine < here[at + 1]) & (mine < np.where(at > 0, here[at - 1], len(pairs)))]
-        used = np.bincount(here[at], minlength=len(pairs))
-        good = used >= 2
-        at = at[good[here[at]]]
+        chosen = np.flatnonzero((mine < here[after[at]]) & (mine < here[before[at]]))
+        here[at] = unranked
+        at, rank = at[chosen], rank[chosen]
+        good = np.bincount(rank, minlength=len(pairs)) >= 2
+        chosen = np.flatnonzero(good[rank])
+        at, rank = at[chosen], rank[chosen]
         if not len(at):
             break
-        number = np.cumsum(good) - 1 + symbols
-        sequence[at] = number[here[at]]
-        keep = np.ones(len(sequence), dtype=bool)
-        keep[at + 1] = False
-        sequence = sequence[keep]
-        taken = pairs[good]
-        rules.append(np.stack([taken >> np.uint64(32), taken & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
-        symbols += len(taken)
-    return np.concatenate(rules), sequence
+        sequence[at] = (np.cumsum(good) - 1 + symbols)[rank]
+        second = after[at]
+        left[second] = watched[second] = False
+        follows = after[second]
+        after[at] = follows
+        before[follows] = at
+        watched[at] = sequence[follows] != barrier
+        ahead = before[at]
+        watched[ahead] = sequence[ahead] != barrier
+        rules.append(pairs[good])
+        symbols += len(rules[-1])
+    return np.concatenate(rules), sequence[np.flatnonzero(left)]
 
 
 def rule_lengths(rules: np.ndarray, terminals: int) -> np.ndarray:
@@ -192,12 +225,18 @@ def write_token_shards(
             row = shard_row(part, shard, doc_ids, np.concatenate([x for _, x, _ in held]), np.concatenate([c for _, _, c in held]), vocabulary)
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
-        for doc_ids, texts in text_slices(batches, ("doc_id", "text")):
-            ids, counts = encode.encode([t or "" for t in texts])
-            held.append((doc_ids, np.insert(ids, np.cumsum(counts), end_id), counts + 1))
-            if sum(len(x) for _, x, _ in held) >= shard_tokens:
-                yield closed()
-                shard, held = shard + 1, []
+        for batch in batches:
+            rows = max(SLICE_ROWS, min(MOST_ROWS, ENCODED_BYTES * batch.num_rows // max(1, batch.nbytes)))
+            for doc_ids, texts in text_slices([batch], ("doc_id", "text"), rows):
+                ids, counts = encode.encode([t or "" for t in texts])
+                ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+                ends = np.concatenate([[0], np.cumsum(counts)])
+                for at in range(0, len(texts), SLICE_ROWS):
+                    to = min(at + SLICE_ROWS, len(texts))
+                    held.append((doc_ids[at:to], ids[ends[at] : ends[to]], counts[at:to]))
+                    if sum(len(x) for _, x, _ in held) >= shard_tokens:
+                        yield closed()
+                        shard, held = shard + 1, []
         if held:
             yield closed()
 

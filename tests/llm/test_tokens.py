@@ -83,6 +83,24 @@ def test_one_document_is_decoded_from_its_own_stretch():
         assert got.tolist() == ids.tolist()
 
 
+def test_late_passes_look_only_at_places_that_can_still_change(monkeypatch):
+    looked, find = [], grammar_files.frequent_pairs
+    monkeypatch.setattr(grammar_files, "frequent_pairs", lambda a, *rest: looked.append(len(a)) or find(a, *rest))
+    draw = np.random.default_rng(2)
+    ids = draw.integers(0, 5000, 60_000).astype(np.uint32)  # nearly all pairs are rare
+    ids[:6000] = np.tile(draw.integers(0, 5000, 60), 100)
+    rules, sequence = grammar_files.compress(ids, 5001)
+    assert grammar_files.expand(sequence, rules, 5001).tolist() == ids.tolist()
+    assert len(sequence) < 54_200 and len(looked) > 2 and max(looked[1:]) < 10_000
+
+
+def test_words_are_learnt_once_whatever_marks_follow():
+    library, encode = Tokenizer.from_file(default_tokenizer()), ByteBpeEncoder(default_tokenizer())
+    text = "a word, word. word word!? word), word') 12, 12 (word) größe, größe... größe"
+    assert encode.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sorted(p for p in encode.pieces if p.startswith(("word", "größe", "12"))) == ["12", "größe", "word", "word')"]
+
+
 def test_empty_table_gives_no_shards(spark, tmp_path):
     path = str(tmp_path / "none")
     grammar_files.write_token_shards(documents(spark, []), path)
