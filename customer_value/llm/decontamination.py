@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from customer_value.llm.tables import BENCHMARK, DOCUMENTS, read_table
+from customer_value.llm.tables import BENCHMARK, DOCUMENTS, memory_returned, read_table
 from customer_value.session import reliable_checkpoint, work_path
 
 #: 1 hashes a word and 0 ignores it. Wherever two of 13 words are replaced, one of these misses both.
@@ -75,6 +75,7 @@ def seeded(texts: DataFrame, masks: Callable[[int], tuple[str, ...]], bitmap: np
     ``masks`` gives the masks for a number of words. ``words`` holds 32 bits of each word's hash. Rows left without keys are not returned.
     """
 
+    @memory_returned
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, words, keys, places = [], [], [], []
@@ -168,6 +169,7 @@ def benchmark_overlaps(
         items.select(F.col("id").alias("item"), F.col("words").alias("item_words")), "item"
     )
 
+    @memory_returned
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(c, pa.int64()) for c in ("text_hash", "item", "start_word", "n_words", "n_equal")])
         for batch in batches:

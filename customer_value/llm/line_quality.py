@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from customer_value.llm.byte_bpe import text_slices
 from customer_value.llm.label_samples import held_out, labelled_texts
-from customer_value.llm.tables import DOCUMENTS, LABELS, read_table
+from customer_value.llm.tables import DOCUMENTS, LABELS, memory_returned, read_table
 from customer_value.llm.toxicity import fit_logistic
 
 THRESHOLD = 0.3
@@ -188,6 +188,7 @@ def train(texts: list[str], quality: list[int], rounds: int = ROUNDS) -> Quality
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id, score`` of each document, from its whole text alone; a null text scores as an empty one."""
 
+    @memory_returned
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in text_slices(batches, ("doc_id", "text"), 1000):
             yield pa.RecordBatch.from_arrays(
@@ -202,6 +203,7 @@ def good_documents(documents: DataFrame, model: QualityModel, threshold: float =
     """The documents whose text scores at least ``threshold``, with all their columns; null texts are judged as empty."""
 
     @F.pandas_udf("double")
+    @memory_returned
     def quality(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
             whole = texts.fillna("").tolist()

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from customer_value.llm.components import connected_components, connecting_pairs
-from customer_value.llm.tables import DOCUMENTS, read_table
+from customer_value.llm.tables import DOCUMENTS, memory_returned, read_table
 from customer_value.session import reliable_checkpoint, work_path
 
 SHINGLE_WORDS = 5
@@ -109,6 +109,7 @@ def document_signatures(documents: DataFrame, words: int = SHINGLE_WORDS) -> Dat
     Null and wordless texts have no hash, no bands and no signature.
     """
 
+    @memory_returned
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = BandKeys()
         for batch in batches:
@@ -178,6 +179,7 @@ def candidate_links(keys: DataFrame, signatures: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int")
     members = keys.join(shared, "key").select("row_hash", "key", F.explode(block_pairs(F.col("row_hash"), blocks)).alias("block"))
 
+    @memory_returned
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, ids, marks = None, [], []
 
@@ -213,6 +215,7 @@ def block_pairs(row_hash: Column, blocks: Column) -> Column:
 def cluster_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Confirmed links ``(a, b)`` among the rows ``(cluster, block, row_hash, text)`` of each cluster and block."""
 
+    @memory_returned
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets = None, [], []
 

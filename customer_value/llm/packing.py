@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from customer_value.llm.byte_bpe import default_tokenizer, encoder, text_slices
-from customer_value.llm.tables import DOCUMENTS, read_table
+from customer_value.llm.tables import DOCUMENTS, memory_returned, read_table
 from customer_value.session import reliable_checkpoint
 
 WINDOW = 2048
@@ -40,6 +40,7 @@ def token_pieces(
     """
     tokenizer = tokenizer or default_tokenizer()
 
+    @memory_returned
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         for doc_ids, texts in text_slices(batches, ("doc_id", "text")):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from customer_value.llm.byte_bpe import text_slices
-from customer_value.llm.tables import DOCUMENTS, read_table
+from customer_value.llm.tables import DOCUMENTS, memory_returned, read_table
 
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -151,6 +151,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     has those found by pattern alone. A null text is empty.
     """
 
+    @memory_returned
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in text_slices(batches, ("doc_id", "text")):
             spans = [secret_spans(t or "") for t in texts]
@@ -170,6 +171,7 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
     """The documents with secrets replaced in ``text``; other columns stay, but ``n_chars`` follows the text."""
 
     @F.pandas_udf("string")
+    @memory_returned
     def clean(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
             yield texts.map(redacted, na_action="ignore")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def memory_returned(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same task over batches, which at its end gives the memory it has freed back to the system.
+
+    A Python worker stays for later tasks, and its allocators would keep the
+    space of whole batches of texts for them, beside what the executor needs.
+    """
+
+    @wraps(task)
+    def returning(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):  # only Linux's usual C library has it
+            trim(0)
+
+    return returning
+
+
 def id_fold(doc_id: Column, folds: int) -> Column:
     """A fixed fold of a document: the crc32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -140,3 +142,39 @@ def test_plan_uses_the_histogram_up_with_little_padding():
     assert (used == histogram).all()
     windows = sum(n for _, n in plan)
     assert (histogram * np.arange(257)).sum() > 0.99 * 256 * windows
+
+
+WORKER = """
+from unittest import mock
+import pyarrow as pa
+from customer_value.llm import packing
+
+def held():  # MB
+    with open("/proc/self/smaps_rollup") as f:
+        return next(int(line.split()[1]) for line in f if line.startswith("Private_Dirty")) / 1024
+
+def batch():
+    return pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["a text"])], names=["doc_id", "text"])
+
+kept = []
+def batches():
+    values = [b"x" * (3000 + i % 2) for i in range(30_000)]
+    kept.extend(values[::1000])  # without these, the system would get the rest back by itself
+    del values
+    yield batch()
+
+with mock.patch.object(packing, "F"):  # the task alone, without Spark
+    table = mock.Mock()
+    packing.token_pieces(table)
+task = table.select().mapInArrow.call_args.args[0]
+list(task(iter([batch()])))
+before = held()
+list(task(batches()))
+print(held() - before)
+"""
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="memory is read from /proc")
+def test_a_worker_gives_back_what_its_task_has_freed():
+    run = subprocess.run([sys.executable, "-c", WORKER], capture_output=True, text=True, check=True)
+    assert float(run.stdout) < 30
